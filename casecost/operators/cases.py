@@ -36,13 +36,16 @@ def with_physician(surgeries: DataFrame, providers: DataFrame) -> DataFrame:
     The one provider catalogue is joined in two roles. An empty short name is
     a value and is kept as is.
     """
-    req = providers.select(F.col("provider_id").alias("requester_id"), F.col("short_name").alias("_req_name"))
-    perf = providers.select(F.col("provider_id").alias("performer_id"), F.col("short_name").alias("_perf_name"))
+    names = providers.select("provider_id", "short_name")
+    req, perf = names.alias("_req"), names.alias("_perf")
     return (
-        surgeries.join(req, "requester_id", "left")
-        .join(perf, "performer_id", "left")
-        .withColumn("physician", first_present("_req_name", "_perf_name", default=NO_PHYSICIAN))
-        .drop("_req_name", "_perf_name")
+        surgeries.alias("_s")
+        .join(req, F.col("_s.requester_id") == F.col("_req.provider_id"), "left")
+        .join(perf, F.col("_s.performer_id") == F.col("_perf.provider_id"), "left")
+        .select(
+            "_s.*",
+            first_present("_req.short_name", "_perf.short_name", default=NO_PHYSICIAN).alias("physician"),
+        )
     )
 
 

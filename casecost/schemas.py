@@ -87,6 +87,7 @@ KEYS: dict[str, tuple[str, ...]] = {
 # into them may be broadcast once their row count is checked.
 CATALOGUES = ("services", "materials", "payers", "providers")
 CATALOGUE_MAX_ROWS = 2_000_000
+CATALOGUE_MAX_BYTES = 64 * 1024 * 1024
 
 # Tables whose key identifies a row (catalogues and headers).
 KEYED_TABLES = (

@@ -22,7 +22,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from casecost.schemas import CATALOGUE_MAX_ROWS, CATALOGUES, SCHEMAS
+from casecost.schemas import CATALOGUE_MAX_BYTES, CATALOGUE_MAX_ROWS, CATALOGUES, SCHEMAS
+from casecost.sources.workspace import stored_bytes
 
 
 class SchemaMismatch(ValueError):
@@ -99,9 +100,11 @@ class SourceTables:
     ``casecost.sources.jdbc``.
     """
 
-    def __init__(self, spark: SparkSession, loader: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, loader: Callable[[str], DataFrame],
+                 stored_bytes: Callable[[str], int | None] | None = None):
         self.spark = spark
         self._loader = loader
+        self._stored_bytes = stored_bytes
         self._frames: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
 
@@ -115,25 +118,42 @@ class SourceTables:
             self._frames[name] = conform(self._loader(name), SCHEMAS[name], name)
         return self._frames[name]
 
+    def is_small(self, name: str) -> bool:
+        """Whether a catalogue is within the broadcast bound.
+
+        Stored files are measured from file-system metadata (no job runs);
+        other sources are counted once.
+        """
+        if name not in self._small:
+            size = self._stored_bytes(name) if self._stored_bytes else None
+            if size is not None:
+                self._small[name] = size <= CATALOGUE_MAX_BYTES
+            else:
+                self._small[name] = self.table(name).count() <= CATALOGUE_MAX_ROWS
+        return self._small[name]
+
     def lookup(self, name: str) -> DataFrame:
         """A catalogue for joining onto a large table.
 
         Catalogues have a fixed size, so they are broadcast to every task,
         which keeps the large side where it is (no shuffle, no skew on hot
-        codes). The row count is checked once; past ``CATALOGUE_MAX_ROWS`` the
-        table is joined like any other and the planner decides.
+        codes). The size is checked once; past the bound the table is joined
+        like any other and the planner decides.
         """
         df = self.table(name)
         if name not in CATALOGUES:
             return df
-        if name not in self._small:
-            self._small[name] = df.count() <= CATALOGUE_MAX_ROWS
-        return F.broadcast(df) if self._small[name] else df
+        return F.broadcast(df) if self.is_small(name) else df
 
 
 def parquet_tables(spark: SparkSession, source: str) -> SourceTables:
     """Source tables stored as ``<source>/<name>.parquet``."""
-    return SourceTables(spark, lambda name: spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet"))
+    root = source.rstrip("/")
+    return SourceTables(
+        spark,
+        lambda name: spark.read.parquet(f"{root}/{name}.parquet"),
+        lambda name: stored_bytes(spark, f"{root}/{name}.parquet"),
+    )
 
 
 def frames(spark: SparkSession, tables: Mapping[str, DataFrame]) -> SourceTables:

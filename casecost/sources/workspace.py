@@ -45,3 +45,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int | None:
+    """Bytes stored under ``path`` from file-system metadata, None if absent."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    return int(fs.getContentSummary(p).getLength())
