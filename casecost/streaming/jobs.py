@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from casecost.functions.expressions import line_amount, signed_amount, try_int
@@ -34,16 +35,21 @@ def _root(spark: SparkSession, root: str | None, job: str, *parts: object) -> st
     return root or work_path(spark, "streams", f"{job}_{tag}")
 
 
-def run_keyed(agg: DataFrame, table: KeyedTable, checkpoint: str) -> None:
-    """Run an aggregating stream to the end of its input, upserting changed groups."""
-    q = (
+def start_keyed(agg: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
+    """Start an aggregating stream that upserts changed groups into ``table``
+    and stops once it has processed everything that has arrived."""
+    return (
         agg.writeStream.outputMode("update")
         .foreachBatch(table.write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
+
+
+def run_keyed(agg: DataFrame, table: KeyedTable, checkpoint: str) -> None:
+    """Run an aggregating stream to the end of its input, upserting changed groups."""
+    start_keyed(agg, table, checkpoint).awaitTermination()
 
 
 def run_append(rows: DataFrame, path: str, checkpoint: str) -> None:

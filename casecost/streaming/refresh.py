@@ -11,7 +11,7 @@ later. Each stream therefore maintains its own compact keyed aggregate:
 * insured services per stay (all charges),
 * net materials per stay (stock movements of the period).
 
-After the streams have caught up, the report is assembled from these
+The five streams run side by side. After they have caught up, the report is assembled from these
 aggregates with batch joins (they are far smaller than the raw streams), and
 the cases whose row changed are merged into the output table keyed by case.
 Every piece is a checkpointed stream or a versioned table, so a stop at any
@@ -28,7 +28,7 @@ from casecost.operators import billing, cases
 from casecost.params import FIXED_BUCKETS, MONEY_SUM
 from casecost.sources.sinks import VersionedTable
 from casecost.sources.tables import parquet_tables
-from casecost.streaming.jobs import net_material_stream, run_keyed
+from casecost.streaming.jobs import net_material_stream, start_keyed
 from casecost.streaming.keyed import KeyedTable, read_table_stream, use_rocksdb_state
 
 CASE_KEY = ["admission_id", "patient_id", "order_series", "order_no"]
@@ -101,11 +101,11 @@ def case_billing_refresh(spark: SparkSession, source_dir: str, period, root: str
         "materials": (net_material_stream(moves, t.stock_requests, t.lookup("materials"), period),
                       ["admission_id", "patient_id"]),
     }
-    tables = {}
-    for name, (agg, key) in parts.items():
-        table = KeyedTable(spark, f"{root}/{name}", key)
-        run_keyed(agg, table, f"{root}/checkpoints/{name}")
-        tables[name] = table.read()
+    keyed = {name: KeyedTable(spark, f"{root}/{name}", key) for name, (_, key) in parts.items()}
+    running = [start_keyed(agg, keyed[name], f"{root}/checkpoints/{name}") for name, (agg, _) in parts.items()]
+    for q in running:
+        q.awaitTermination()
+    tables = {name: table.read() for name, table in keyed.items()}
     if tables["header"] is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in OUTPUT_COLUMNS))
     empty = {
