@@ -359,6 +359,16 @@ def anesthesia_levy_by_physician(spark: SparkSession, source_dir: str, period=AL
     return reports.anesthesia_levy_by_physician(t, names, period)
 
 
+def physician_payer_matrix(spark: SparkSession, source_dir: str, period=ALL_TIME,
+                           rules: ProfitRules = ProfitRules()) -> DataFrame:
+    return reports.physician_payer_matrix(_t(spark, source_dir), period, rules)
+
+
+def late_posting_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return analytics.late_posting_profile(t.charges, t.admissions)
+
+
 def daily_billing_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.daily_billing_totals(_t(spark, source_dir).charges)
 

@@ -195,3 +195,31 @@ def stay_episode_chains(admissions: DataFrame, link_hours: int = 24) -> DataFram
     return stays.join(episodes, on).select(
         "admission_id", "patient_id", "episode_id", "episode_start", "episode_end", "stays"
     )
+
+
+LATE_DAYS = (30, 90)
+
+
+def late_posting_profile(charges: DataFrame, admissions: DataFrame, thresholds: tuple[int, ...] = LATE_DAYS) -> DataFrame:
+    """Charge lines executed after their stay's discharge, per month of execution.
+
+    Reports of a closed month miss these lines. For each month: lines and
+    amount executed after discharge, and the same beyond each threshold in
+    days. Charge lines drive the join onto stays, so a stay with very many
+    lines is split over tasks.
+    """
+    stays = admissions.filter(F.col("discharged_at").isNotNull()).select("admission_id", "discharged_at")
+    days = F.timestamp_diff("MICROSECOND", F.col("discharged_at"), F.col("executed_at")) / F.lit(86_400_000_000.0)
+    late = (
+        charges.filter(F.col("executed_at").isNotNull())
+        .join(stays, "admission_id", "inner")
+        .filter(F.col("executed_at") > F.col("discharged_at"))
+        .select(_month("executed_at").alias("month"), days.alias("_days"), line_amount().alias("_amount"))
+    )
+    aggs = [F.count("*").alias("late_lines"),
+            F.coalesce(F.sum("_amount"), F.lit(0)).cast(MONEY_SUM).alias("late_amount")]
+    for n in thresholds:
+        over = F.col("_days") > F.lit(n)
+        aggs += [F.count(F.when(over, True)).alias(f"lines_over_{n}"),
+                 F.coalesce(F.sum(F.when(over, F.col("_amount"))), F.lit(0)).cast(MONEY_SUM).alias(f"amount_over_{n}")]
+    return late.groupBy("month").agg(*aggs)

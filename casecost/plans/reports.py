@@ -232,3 +232,13 @@ def admission_margin_summary(t: SourceTables, scope=ALL_TIME,
     return margin.admission_margin_summary(
         t.admissions, t.patients, t.service_orders, t.charges, t.lookup("services"), assumptions, scope
     )
+
+
+def physician_payer_matrix(t: SourceTables, scope=ALL_TIME, rules: ProfitRules = ProfitRules()) -> DataFrame:
+    """Case profitability per physician and paying plan, as shown on the cases:
+    cases, loss-making cases, net revenue, costs and gain."""
+    df = case_profitability_frame(t, scope, rules)
+    money = [F.sum(c).cast("decimal(38,11)").alias(c) for c in ["net_revenue", "total_costs", "total_gain"]]
+    return df.groupBy(*scope.grain, "physician", "payer").agg(
+        F.count("*").alias("cases"), F.count(F.when(F.col("total_gain") < 0, True)).alias("loss_cases"), *money
+    )
