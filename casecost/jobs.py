@@ -126,12 +126,12 @@ def charge_totals(spark: SparkSession, source_dir: str, period=ALL_TIME) -> Data
 
 def billing_buckets(spark: SparkSession, source_dir: str, period=ALL_TIME) -> DataFrame:
     t = _t(spark, source_dir)
-    return billing.billing_buckets(t.charges, t.lookup("services"), t.surgeries, period)
+    return billing.billing_buckets(t.charges, t.lookup("services"), t.surgeries, period, t.fits_broadcast("surgeries"))
 
 
 def extended_buckets(spark: SparkSession, source_dir: str, period=ALL_TIME) -> DataFrame:
     t = _t(spark, source_dir)
-    return billing.extended_buckets(t.charges, t.lookup("services"), t.surgeries, period)
+    return billing.extended_buckets(t.charges, t.lookup("services"), t.surgeries, period, t.fits_broadcast("surgeries"))
 
 
 def net_materials(spark: SparkSession, source_dir: str, period=ALL_TIME) -> DataFrame:
@@ -181,7 +181,7 @@ def classify_charges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flag_surgical_charges(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
-    return billing.flag_surgical_charges(t.charges, t.surgeries)
+    return billing.flag_surgical_charges(t.charges, t.surgeries, t.fits_broadcast("surgeries"))
 
 
 def price_stock_moves(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -294,7 +294,8 @@ def open_or_reversed_surgeries(spark: SparkSession, source_dir: str, period=ALL_
 
 def double_bucketed_lines(spark: SparkSession, source_dir: str, period=ALL_TIME) -> DataFrame:
     t = _t(spark, source_dir)
-    return billing.double_bucketed_lines(t.charges, t.lookup("services"), t.surgeries, period)
+    return billing.double_bucketed_lines(t.charges, t.lookup("services"), t.surgeries, period,
+                                         t.fits_broadcast("surgeries"))
 
 
 # ---------------------------------------------------------------- summaries

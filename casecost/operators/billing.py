@@ -6,10 +6,12 @@ Plan shape, chosen for large charge tables:
   broadcast join and charge lines never move for it; the hot material code
   that sits on a tenth of all lines causes no skew.
 * The surgery flag needs "does this order have a surgery with this code".
-  Surgeries are reduced to one row per order holding the set of its
-  procedure codes (bounded by the catalogue, not by the data). Charge lines
-  are then shuffled once, on the order key, and both the flag join and the
-  per-order bucket sums run on that one partitioning.
+  When surgeries are small (checked on their stored size) their distinct
+  (order, code) keys are broadcast. Otherwise surgeries are reduced to one
+  row per order holding the set of its procedure codes (bounded by the
+  catalogue, not by the data); charge lines are then shuffled once, on the
+  order key, and both the flag join and the per-order bucket sums run on
+  that one partitioning.
 * Insured services are pre-aggregated per order and stay before the order
   lookup, so only one row per order crosses the network for that join.
 """
@@ -73,17 +75,29 @@ def surgical_codes_by_order(surgeries: DataFrame) -> DataFrame:
     )
 
 
-def _with_surgery_flag(lines: DataFrame, codes_by_order: DataFrame) -> DataFrame:
-    flagged = lines.join(codes_by_order, ORDER_KEY, "left")
+def with_surgery_flag(lines: DataFrame, surgeries: DataFrame, broadcast_keys: bool = False) -> DataFrame:
+    """Adds ``_is_surgery`` to charge lines.
+
+    Two plans give the same flag. With ``broadcast_keys`` (surgeries known to
+    be small) the distinct (order, code) keys are broadcast and probed by
+    every line where it is. Otherwise lines meet one row per order holding
+    its code set: both sides are shuffled on the order key only, and a later
+    per-order aggregate reuses that partitioning instead of shuffling again.
+    """
+    if broadcast_keys:
+        keys = F.broadcast(surgical_keys(surgeries).withColumn("_is_surgery", F.lit(True)))
+        flagged = lines.join(keys, ["order_no", "order_series", "service_code"], "left")
+        return flagged.withColumn("_is_surgery", F.coalesce(F.col("_is_surgery"), F.lit(False)))
+    flagged = lines.join(surgical_codes_by_order(surgeries), ORDER_KEY, "left")
     is_surgery = F.coalesce(F.array_contains("_surgical_codes", F.col("service_code")), F.lit(False))
     return flagged.withColumn("_is_surgery", is_surgery).drop("_surgical_codes")
 
 
-def flag_surgical_charges(charges: DataFrame, surgeries: DataFrame) -> DataFrame:
+def flag_surgical_charges(charges: DataFrame, surgeries: DataFrame, broadcast_keys: bool = False) -> DataFrame:
     """Every charge line with ``is_surgery`` = 1 when a surgery of any date shares
     its order_no, order_series and service_code, else 0. Service type,
     admission and patient are ignored; null keys never match."""
-    flagged = _with_surgery_flag(charges, surgical_codes_by_order(surgeries))
+    flagged = with_surgery_flag(charges, surgeries, broadcast_keys)
     return flagged.select(*charges.columns, F.col("_is_surgery").cast("int").alias("is_surgery"))
 
 
@@ -103,14 +117,15 @@ def charge_totals(charges: DataFrame, services: DataFrame, scope=ALL_TIME) -> Da
     )
 
 
-def bucketed_lines(charges: DataFrame, services: DataFrame, surgeries: DataFrame, scope=ALL_TIME) -> DataFrame:
+def bucketed_lines(charges: DataFrame, services: DataFrame, surgeries: DataFrame, scope=ALL_TIME,
+                   broadcast_keys: bool = False) -> DataFrame:
     """Charge lines of the period with their label, amount and surgery flag.
 
-    Lines are shuffled once, on the order key; callers aggregate per order on
-    that same partitioning.
+    Without ``broadcast_keys`` lines are shuffled once, on the order key, and
+    callers aggregate per order on that same partitioning.
     """
     lines = scope.restrict(charges, "executed_at").join(labels_of(services), SERVICE_KEY, "left")
-    return _with_surgery_flag(lines.withColumn("_amount", line_amount()), surgical_codes_by_order(surgeries))
+    return with_surgery_flag(lines.withColumn("_amount", line_amount()), surgeries, broadcast_keys)
 
 
 def _bucket_sums(buckets: Mapping[str, str]) -> list[Column]:
@@ -121,17 +136,19 @@ def _bucket_sums(buckets: Mapping[str, str]) -> list[Column]:
     return sums + [F.sum(F.when(F.col("_is_surgery"), F.col("_amount"))).alias("surgery")]
 
 
-def _buckets(charges, services, surgeries, scope, buckets: Mapping[str, str], order: list[str]) -> DataFrame:
+def _buckets(charges, services, surgeries, scope, buckets: Mapping[str, str], order: list[str],
+             broadcast_keys: bool) -> DataFrame:
     grain = list(scope.grain)
     keys = grain + ["admission_id", "order_no", "order_series"]
-    lines = bucketed_lines(charges, services, surgeries, scope)
+    lines = bucketed_lines(charges, services, surgeries, scope, broadcast_keys)
     agg = lines.groupBy(*keys).agg(*_bucket_sums(buckets))
     return agg.select(
         *keys, *[F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM).alias(c) for c in order]
     )
 
 
-def billing_buckets(charges: DataFrame, services: DataFrame, surgeries: DataFrame, scope=ALL_TIME) -> DataFrame:
+def billing_buckets(charges: DataFrame, services: DataFrame, surgeries: DataFrame, scope=ALL_TIME,
+                    broadcast_keys: bool = False) -> DataFrame:
     """Overnight, hospital, anesthesia and surgery amounts per admission and order.
 
     Labels are compared exactly. A line labelled with a fixed bucket whose
@@ -139,13 +156,14 @@ def billing_buckets(charges: DataFrame, services: DataFrame, surgeries: DataFram
     bucket are ignored; an empty bucket is 0.
     """
     return _buckets(charges, services, surgeries, scope, FIXED_BUCKETS,
-                    ["overnight", "hospital", "anesthesia", "surgery"])
+                    ["overnight", "hospital", "anesthesia", "surgery"], broadcast_keys)
 
 
-def extended_buckets(charges: DataFrame, services: DataFrame, surgeries: DataFrame, scope=ALL_TIME) -> DataFrame:
+def extended_buckets(charges: DataFrame, services: DataFrame, surgeries: DataFrame, scope=ALL_TIME,
+                     broadcast_keys: bool = False) -> DataFrame:
     """The four buckets plus the plan and the three tax-labelled buckets."""
     return _buckets(charges, services, surgeries, scope, {**FIXED_BUCKETS, **EXTRA_BUCKETS},
-                    ["overnight", "hospital", "anesthesia", "surgery", *EXTRA_BUCKETS])
+                    ["overnight", "hospital", "anesthesia", "surgery", *EXTRA_BUCKETS], broadcast_keys)
 
 
 BUCKET_NAMES = ("overnight", "hospital", "anesthesia", "surgery")
@@ -165,10 +183,11 @@ def case_bucket_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def double_bucketed_lines(charges: DataFrame, services: DataFrame, surgeries: DataFrame, scope=ALL_TIME) -> DataFrame:
+def double_bucketed_lines(charges: DataFrame, services: DataFrame, surgeries: DataFrame, scope=ALL_TIME,
+                          broadcast_keys: bool = False) -> DataFrame:
     """Lines of the period in a fixed bucket that are also surgery lines, so the
     reports count them twice."""
-    lines = bucketed_lines(charges, services, surgeries, scope)
+    lines = bucketed_lines(charges, services, surgeries, scope, broadcast_keys)
     return lines.filter(F.col("_is_surgery") & F.col("label").isin(list(FIXED_BUCKETS.values()))).select(
         "admission_id", "order_series", "order_no", "service_type", "service_code", "label",
         F.col("_amount").alias("amount"),

@@ -43,7 +43,7 @@ def _zero(cols: list[str]) -> dict:
 def _with_buckets(t: SourceTables, scope, extended: bool) -> DataFrame:
     header = case_header(t, scope)
     make = billing.extended_buckets if extended else billing.billing_buckets
-    buckets = make(t.charges, t.lookup("services"), t.surgeries, scope)
+    buckets = make(t.charges, t.lookup("services"), t.surgeries, scope, t.fits_broadcast("surgeries"))
     keys = list(scope.grain) + ["admission_id", "order_no", "order_series"]
     names = BUCKETS + (EXTRA if extended else [])
     return header.join(buckets, keys, "left").withColumns(_zero(names))
@@ -135,7 +135,7 @@ def admission_margin(t: SourceTables, scope=ALL_TIME, assumptions: MarginAssumpt
 def case_billing_lines(t: SourceTables, scope=ALL_TIME) -> DataFrame:
     """Each charge line behind a case's bucket amounts, one row per (line, bucket)."""
     grain = list(scope.grain)
-    lines = billing.bucketed_lines(t.charges, t.lookup("services"), t.surgeries, scope)
+    lines = billing.bucketed_lines(t.charges, t.lookup("services"), t.surgeries, scope, t.fits_broadcast("surgeries"))
     tagged = billing.case_bucket_lines(lines).drop("patient_id")
     keys = case_header(t, scope).select(*grain, *CASE_KEY)
     return tagged.join(keys, grain + ["admission_id", "order_no", "order_series"], "inner").select(

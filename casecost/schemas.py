@@ -88,6 +88,9 @@ KEYS: dict[str, tuple[str, ...]] = {
 CATALOGUES = ("services", "materials", "payers", "providers")
 CATALOGUE_MAX_ROWS = 2_000_000
 CATALOGUE_MAX_BYTES = 64 * 1024 * 1024
+# Growing tables whose stored size is below this may have small derived key
+# sets broadcast; above it, plans shuffle.
+FACT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 # Tables whose key identifies a row (catalogues and headers).
 KEYED_TABLES = (

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from casecost.schemas import CATALOGUE_MAX_BYTES, CATALOGUE_MAX_ROWS, CATALOGUES, SCHEMAS
+from casecost.schemas import CATALOGUE_MAX_BYTES, CATALOGUE_MAX_ROWS, CATALOGUES, FACT_BROADCAST_BYTES, SCHEMAS
 from casecost.sources.workspace import stored_bytes
 
 
@@ -132,6 +132,12 @@ class SourceTables:
                 self._small[name] = self.table(name).count() <= CATALOGUE_MAX_ROWS
         return self._small[name]
 
+    def fits_broadcast(self, name: str, max_bytes: int = FACT_BROADCAST_BYTES) -> bool:
+        """Whether a growing table is small enough to broadcast derived keys of
+        it, judged from stored bytes (no job). Unknown sizes count as large."""
+        size = self._stored_bytes(name) if self._stored_bytes else None
+        return size is not None and size <= max_bytes
+
     def lookup(self, name: str) -> DataFrame:
         """A catalogue for joining onto a large table.
 

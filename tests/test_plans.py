@@ -70,3 +70,14 @@ def test_scans_read_only_needed_columns(tables):
 def test_catalogue_lookups_are_broadcast(tables):
     plan = plan_of(reports.case_billing(tables, MAY))
     assert plan.count("BroadcastHashJoin") >= 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_both_surgery_flag_plans_agree(spark, data_dir, folder):
+    from casecost.operators import billing
+
+    t = parquet_tables(spark, str(data_dir / folder))
+    small = billing.extended_buckets(t.charges, t.lookup("services"), t.surgeries, broadcast_keys=True)
+    large = billing.extended_buckets(t.charges, t.lookup("services"), t.surgeries, broadcast_keys=False)
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+    assert "array_contains" in plan_of(large) and "array_contains" not in plan_of(small)
