@@ -19,6 +19,11 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def _binary(x: Column | str) -> Column:
+    """Text parsed character by character ignores any collation of its column."""
+    return F.collate(_c(x), "UTF8_BINARY")
+
+
 def zero_if_null(x: Column | str) -> Column:
     """A missing amount counts as 0 (keeps the decimal type of ``x``)."""
     return F.coalesce(_c(x), F.lit(0))
@@ -61,7 +66,7 @@ def try_int(x: Column | str) -> Column:
     digits are accepted (leading zeros allowed). Decimals such as ``'12.5'``
     or ``'10.0'``, blanks, words and values outside the 32-bit range give null.
     """
-    s = F.regexp_replace(_c(x), r"^\s+|\s+$", "")
+    s = F.regexp_replace(_binary(x), r"^\s+|\s+$", "")
     return F.when(s.rlike(_INTEGER_TEXT), s.try_cast("int"))
 
 
@@ -88,7 +93,7 @@ def normalize_name(x: Column | str) -> Column:
 
     Inner white space (a tab between words, say) is kept.
     """
-    return F.upper(F.regexp_replace(_c(x), r"(?U)^\s+|\s+$", ""))
+    return F.upper(F.regexp_replace(_binary(x), r"(?U)^\s+|\s+$", ""))
 
 
 def brl_text(x: Column | str) -> Column:

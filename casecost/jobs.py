@@ -93,7 +93,7 @@ def case_profitability_formatted(spark: SparkSession, source_dir: str, period=AL
     money = [c for c in reports.PROFITABILITY_COLUMNS if c not in TEXT_KEPT]
     base = _out(spark, output, "reports", "case_profitability_formatted")
     sinks.export_report(sinks.tag_currency(df, money), f"{base}/numeric")
-    text = sinks.format_money(df, money)
+    text = sinks.format_report(df, TEXT_KEPT)
     sinks.export_report(text, f"{base}/text", "csv")
     return text
 

@@ -84,8 +84,12 @@ def with_surgery_flag(lines: DataFrame, surgeries: DataFrame, broadcast_keys: bo
     its code set: both sides are shuffled on the order key only, and a later
     per-order aggregate reuses that partitioning instead of shuffling again.
     """
-    if broadcast_keys:
-        keys = F.broadcast(surgical_keys(surgeries).withColumn("_is_surgery", F.lit(True)))
+    code_type = surgeries.schema["service_code"].dataType
+    collated = getattr(code_type, "collation", "UTF8_BINARY") != "UTF8_BINARY"
+    if broadcast_keys or collated:
+        # Code sets cannot hold collated text, so collated codes join on keys.
+        keys = surgical_keys(surgeries).withColumn("_is_surgery", F.lit(True))
+        keys = F.broadcast(keys) if broadcast_keys else keys
         flagged = lines.join(keys, ["order_no", "order_series", "service_code"], "left")
         return flagged.withColumn("_is_surgery", F.coalesce(F.col("_is_surgery"), F.lit(False)))
     flagged = lines.join(surgical_codes_by_order(surgeries), ORDER_KEY, "left")

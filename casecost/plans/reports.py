@@ -40,24 +40,35 @@ def _zero(cols: list[str]) -> dict:
     return {c: F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM) for c in cols}
 
 
+def attach_order_totals(header: DataFrame, buckets: DataFrame, grain: tuple[str, ...] = ()) -> DataFrame:
+    """Left join of per-order bucket totals onto the cases (admission, order
+    number and series; a null part never matches, so such a case keeps its row
+    with no totals)."""
+    return header.join(buckets, [*grain, "admission_id", "order_no", "order_series"], "left")
+
+
+def attach_stay_totals(header: DataFrame, totals: DataFrame, grain: tuple[str, ...] = ()) -> DataFrame:
+    """Left join of a per-stay total (admission and patient) onto the cases; it
+    repeats on every case of the stay."""
+    return header.join(totals, [*grain, "admission_id", "patient_id"], "left")
+
+
 def _with_buckets(t: SourceTables, scope, extended: bool) -> DataFrame:
     header = case_header(t, scope)
     make = billing.extended_buckets if extended else billing.billing_buckets
     buckets = make(t.charges, t.lookup("services"), t.surgeries, scope, t.fits_broadcast("surgeries"))
-    keys = list(scope.grain) + ["admission_id", "order_no", "order_series"]
     names = BUCKETS + (EXTRA if extended else [])
-    return header.join(buckets, keys, "left").withColumns(_zero(names))
+    return attach_order_totals(header, buckets, scope.grain).withColumns(_zero(names))
 
 
-def _stay_totals(t: SourceTables, scope, with_insured: bool) -> list[tuple[DataFrame, list[str]]]:
-    grain = list(scope.grain)
+def _stay_totals(t: SourceTables, scope, with_insured: bool) -> list[tuple[DataFrame, tuple[str, ...]]]:
     mats = materials.net_materials(t.stock_moves, t.stock_requests, t.lookup("materials"), scope).withColumn(
         "admission_id", F.col("admission_id").cast("long")
     )
-    out = [(mats, grain + ["admission_id", "patient_id"])]
+    out = [(mats, tuple(scope.grain))]
     if with_insured:
         ins = billing.insured_services(t.charges, t.lookup("services"), t.service_orders, t.lookup("payers"))
-        out.append((ins, ["admission_id", "patient_id"]))
+        out.append((ins, ()))
     return out
 
 
@@ -70,8 +81,8 @@ def case_bucket_billing(t: SourceTables, scope=ALL_TIME) -> DataFrame:
 def case_billing_frame(t: SourceTables, scope=ALL_TIME) -> DataFrame:
     """Case billing with the order key kept (unsorted)."""
     df = _with_buckets(t, scope, extended=False)
-    for totals, keys in _stay_totals(t, scope, with_insured=True):
-        df = df.join(totals, keys, "left")
+    for totals, grain in _stay_totals(t, scope, with_insured=True):
+        df = attach_stay_totals(df, totals, grain)
     df = df.withColumns(_zero(["materials", "insured_services"]))
     return df.select(*scope.grain, *CASE_KEY, *HEADER_COLUMNS, *BUCKETS, "materials", "insured_services")
 
@@ -102,8 +113,8 @@ PROFITABILITY_COLUMNS = [
 def case_profitability_frame(t: SourceTables, scope=ALL_TIME, rules: ProfitRules = ProfitRules()) -> DataFrame:
     """Case profitability with the case key kept (unsorted)."""
     df = _with_buckets(t, scope, extended=True)
-    for totals, keys in _stay_totals(t, scope, with_insured=False):
-        df = df.join(totals, keys, "left")
+    for totals, grain in _stay_totals(t, scope, with_insured=False):
+        df = attach_stay_totals(df, totals, grain)
     df = df.withColumns(_zero(["materials"]))
     return apply_profit_rules(df, rules)
 

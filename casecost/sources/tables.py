@@ -19,6 +19,7 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     ShortType,
+    StringType,
     StructType,
 )
 
@@ -101,10 +102,11 @@ class SourceTables:
     """
 
     def __init__(self, spark: SparkSession, loader: Callable[[str], DataFrame],
-                 stored_bytes: Callable[[str], int | None] | None = None):
+                 stored_bytes: Callable[[str], int | None] | None = None, collation: str | None = None):
         self.spark = spark
         self._loader = loader
         self._stored_bytes = stored_bytes
+        self._collation = collation
         self._frames: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
 
@@ -115,7 +117,10 @@ class SourceTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = conform(self._loader(name), SCHEMAS[name], name)
+            df = conform(self._loader(name), SCHEMAS[name], name)
+            if self._collation:
+                df = with_collation(df, self._collation)
+            self._frames[name] = df
         return self._frames[name]
 
     def is_small(self, name: str) -> bool:
@@ -152,13 +157,28 @@ class SourceTables:
         return F.broadcast(df) if self.is_small(name) else df
 
 
-def parquet_tables(spark: SparkSession, source: str) -> SourceTables:
-    """Source tables stored as ``<source>/<name>.parquet``."""
+def with_collation(df: DataFrame, collation: str) -> DataFrame:
+    """Give every text column a collation, so equality, grouping and maxima
+    follow it. ``UNICODE_CI_RTRIM`` ignores case and trailing blanks, the way
+    many database collations compare. String filters on collated columns are
+    no longer pushed into Parquet scans."""
+    return df.withColumns({
+        f.name: F.collate(F.col(f.name), collation) for f in df.schema.fields if isinstance(f.dataType, StringType)
+    })
+
+
+def parquet_tables(spark: SparkSession, source: str, collation: str | None = None) -> SourceTables:
+    """Source tables stored as ``<source>/<name>.parquet``.
+
+    By default text compares exactly (binary); ``collation`` opts into a
+    looser comparison for all text columns (see :func:`with_collation`).
+    """
     root = source.rstrip("/")
     return SourceTables(
         spark,
         lambda name: spark.read.parquet(f"{root}/{name}.parquet"),
         lambda name: stored_bytes(spark, f"{root}/{name}.parquet"),
+        collation,
     )
 
 

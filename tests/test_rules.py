@@ -102,3 +102,15 @@ def test_typed_scan_rejects_missing_or_lossy_columns(spark):
         conform(good.withColumn("avg_price", F.lit("12.5")), SCHEMAS["materials"])
     widened = good.withColumn("material_id", F.col("material_id").cast("int"))
     assert conform(widened, SCHEMAS["materials"]).schema == SCHEMAS["materials"]
+
+
+def test_case_insensitive_collation_is_opt_in(spark, tmp_path):
+    from casecost.sources.tables import SourceTables, with_collation
+
+    services = [r if r[1] != "NIGHT" else ("S", "NIGHT", "pernoite ", None, None) for r in rows("services")]
+    plain = golden_tables(spark, {"services": services})
+    loose = SourceTables(spark, lambda n: plain.table(n), collation="UNICODE_CI_RTRIM")
+    strict = [r for r in reports.case_billing_frame(plain, MAY).collect() if r["order_no"] == 100][0]
+    relaxed = [r for r in reports.case_billing_frame(loose, MAY).collect() if r["order_no"] == 100][0]
+    assert strict["overnight"] == 0 and relaxed["overnight"] == 600
+    assert with_collation(plain.payers, "UNICODE_CI_RTRIM").filter(F.col("name") == "particular").count() == 1
