@@ -114,3 +114,21 @@ def test_case_insensitive_collation_is_opt_in(spark, tmp_path):
     relaxed = [r for r in reports.case_billing_frame(loose, MAY).collect() if r["order_no"] == 100][0]
     assert strict["overnight"] == 0 and relaxed["overnight"] == 600
     assert with_collation(plain.payers, "UNICODE_CI_RTRIM").filter(F.col("name") == "particular").count() == 1
+
+
+def test_default_procedure_can_win_the_maximum(spark):
+    # a second record of case A with a code missing from the catalogue
+    surgeries = rows("surgeries") + [(10, 1, 1, 100, "S", "NOPE", "P1", 1, 3, datetime(2025, 5, 10, 8, 30), None)]
+    t = golden_tables(spark, {"surgeries": surgeries})
+    case = [r for r in reports.case_billing_frame(t, MAY).collect() if r["order_no"] == 100][0]
+    assert case["procedure"] == "SEM PROCEDIMENTO"
+
+
+def test_reversed_times(spark):
+    surgeries = [r if r[3] != 200 else r[:10] + (datetime(2025, 5, 20, 7),) for r in rows("surgeries")]
+    admissions = [r if r[0] != 20 else (20, 2, datetime(2025, 5, 20, 6), datetime(2025, 5, 20, 5)) for r in rows("admissions")]
+    t = golden_tables(spark, {"surgeries": surgeries, "admissions": admissions})
+    case = [r for r in reports.case_profitability_frame(t, MAY).collect() if r["order_no"] == 200][0]
+    assert case["hours"] == -1.0 and case["hygiene_fee"] == 50 and case["revenue_per_hour"] == 0.0
+    margin = [r for r in reports.admission_margin(t, MAY, keep_admission=True).collect() if r["admission_id"] == 20][0]
+    assert margin["stay_hours"] == -1.0 and margin["profit_per_hour"] == pytest.approx(float(margin["profit"]) / -1.0)
