@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 )
 
 from casecost.schemas import CATALOGUE_MAX_BYTES, CATALOGUE_MAX_ROWS, CATALOGUES, FACT_BROADCAST_BYTES, SCHEMAS
-from casecost.sources.workspace import stored_bytes
+from casecost.sources.workspace import stored_bytes, stored_version
 
 
 class SchemaMismatch(ValueError):
@@ -167,6 +167,26 @@ def with_collation(df: DataFrame, collation: str) -> DataFrame:
     })
 
 
+_STORED_SCHEMAS: dict[tuple[str, tuple[int, int, int]], StructType] = {}
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet files, remembering their stored schema.
+
+    Working out a stored schema runs a small job; it is done once per path
+    and version of its files (modification time, size, file count). Later
+    reads of unchanged files hand the remembered schema to the reader.
+    """
+    version = stored_version(spark, path)
+    key = (path, version) if version else None
+    if key and key in _STORED_SCHEMAS:
+        return spark.read.schema(_STORED_SCHEMAS[key]).parquet(path)
+    df = spark.read.parquet(path)
+    if key:
+        _STORED_SCHEMAS[key] = df.schema
+    return df
+
+
 def parquet_tables(spark: SparkSession, source: str, collation: str | None = None) -> SourceTables:
     """Source tables stored as ``<source>/<name>.parquet``.
 
@@ -176,7 +196,7 @@ def parquet_tables(spark: SparkSession, source: str, collation: str | None = Non
     root = source.rstrip("/")
     return SourceTables(
         spark,
-        lambda name: spark.read.parquet(f"{root}/{name}.parquet"),
+        lambda name: read_parquet(spark, f"{root}/{name}.parquet"),
         lambda name: stored_bytes(spark, f"{root}/{name}.parquet"),
         collation,
     )

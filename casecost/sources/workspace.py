@@ -53,3 +53,12 @@ def stored_bytes(spark: SparkSession, path: str) -> int | None:
     if not fs.exists(p):
         return None
     return int(fs.getContentSummary(p).getLength())
+
+
+def stored_version(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """(modification time, bytes, files) under ``path``; changes when it is rewritten."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    summary = fs.getContentSummary(p)
+    return int(fs.getFileStatus(p).getModificationTime()), int(summary.getLength()), int(summary.getFileCount())
