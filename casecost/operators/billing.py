@@ -36,7 +36,6 @@ from casecost.params import (
 
 SERVICE_KEY = ["service_type", "service_code"]
 ORDER_KEY = ["order_no", "order_series"]
-ORDER_SERIES_FIRST = ["order_series", "order_no"]
 
 
 def labels_of(services: DataFrame) -> DataFrame:
@@ -170,9 +169,6 @@ def extended_buckets(charges: DataFrame, services: DataFrame, surgeries: DataFra
                     ["overnight", "hospital", "anesthesia", "surgery", *EXTRA_BUCKETS], broadcast_keys)
 
 
-BUCKET_NAMES = ("overnight", "hospital", "anesthesia", "surgery")
-
-
 def case_bucket_lines(lines: DataFrame) -> DataFrame:
     """One row per (line, bucket) for bucketed lines with both factors present.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casecost.functions.expressions import line_amount, signed_amount, try_int
+from casecost.functions.expressions import signed_amount, try_int
 from casecost.params import ALL_TIME, ISSUE_OP, MONEY_SUM, RETURN_OP
 
 REQUEST_KEY = ["request_series", "request_no"]
