@@ -81,3 +81,32 @@ def test_both_surgery_flag_plans_agree(spark, data_dir, folder):
     large = billing.extended_buckets(t.charges, t.lookup("services"), t.surgeries, broadcast_keys=False)
     assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
     assert "array_contains" in plan_of(large) and "array_contains" not in plan_of(small)
+
+
+@pytest.fixture()
+def no_size_broadcasts(spark):
+    """Plan as on a cluster: only explicitly checked lookups are broadcast."""
+    prior = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prior)
+
+
+def test_large_bucket_plan_shuffles_charge_lines_once(tables, no_size_broadcasts):
+    from casecost.operators import billing
+
+    plan = plan_of(billing.billing_buckets(tables.charges, tables.lookup("services"), tables.surgeries,
+                                           broadcast_keys=False))
+    physical = plan.split("\n\n")[0]
+    # one exchange for charge lines, one for the per-order code sets; the
+    # per-order sums reuse the join's partitioning
+    assert len(re.findall(r"(?<!Broadcast)Exchange", physical)) == 2
+
+
+def test_net_materials_aggregates_before_the_requisition_join(tables, no_size_broadcasts):
+    from casecost.operators import materials
+
+    plan = plan_of(materials.net_materials(tables.stock_moves, tables.stock_requests, tables.lookup("materials")))
+    physical = plan.split("\n\n")[0]
+    assert len(re.findall(r"(?<!Broadcast)Exchange", physical)) == 3
+    assert physical.index("SortMergeJoin") < physical.rindex("HashAggregate")
