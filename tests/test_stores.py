@@ -92,3 +92,23 @@ def test_failed_merge_leaves_table_as_before(spark, tmp_path):
     with pytest.raises(Exception):
         table.merge(bad, ["k"])
     assert [tuple(r) for r in table.current().collect()] == [(1, "a")]
+
+
+def test_rerunning_a_month_replaces_only_that_month(spark, data_dir, tmp_path):
+    import os
+
+    source = str(data_dir / "sf0.001")
+    t = parquet_tables(spark, source)
+    root = str(tmp_path / "months")
+
+    def compute(first, last):
+        return reports.case_billing_frame(t, Months(first, last))
+
+    months = Months(date(2024, 1, 1), date(2024, 3, 1)).months()
+    sinks.write_months(spark, compute, months, root)
+    stamps = {m: os.path.getmtime(f"{root}/month={m.isoformat()}") for m in months}
+    sinks.rewrite_months(spark, compute, [months[1]], root)
+    assert os.path.getmtime(f"{root}/month={months[0].isoformat()}") == stamps[months[0]]
+    assert os.path.getmtime(f"{root}/month={months[2].isoformat()}") == stamps[months[2]]
+    stored = spark.read.parquet(root)
+    assert stored.filter(F.col("month") == F.lit(months[1])).count() == compute(months[1], months[1]).count()
