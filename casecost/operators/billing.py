@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecost.functions.expressions import line_amount
+from casecost.operators.relational import filter_compare, filter_not_in
 from casecost.params import (
     EXTRA_BUCKETS,
     FIXED_BUCKETS,
@@ -196,9 +197,7 @@ def double_bucketed_lines(charges: DataFrame, services: DataFrame, surgeries: Da
 
 def unbucketed_services(services: DataFrame) -> DataFrame:
     """Catalogue rows whose label is present and none of the three fixed buckets."""
-    return services.filter(~F.col("label").isin(list(INSURED_EXCLUDED_LABELS))).select(
-        "service_type", "service_code", "label"
-    )
+    return filter_not_in(services, "label", INSURED_EXCLUDED_LABELS).select("service_type", "service_code", "label")
 
 
 def attach_order_payer(charges: DataFrame, services: DataFrame, orders: DataFrame, payers: DataFrame) -> DataFrame:
@@ -218,16 +217,13 @@ def attach_order_payer(charges: DataFrame, services: DataFrame, orders: DataFram
 
 
 def _insured_labels(services: DataFrame) -> DataFrame:
-    return labels_of(services).filter(
-        (F.col("service_type") == F.lit(INSURED_SERVICE_TYPE))
-        & ~F.col("label").isin(list(INSURED_EXCLUDED_LABELS))
-    )
+    typed = filter_compare(labels_of(services), equal={"service_type": INSURED_SERVICE_TYPE})
+    return filter_not_in(typed, "label", INSURED_EXCLUDED_LABELS)
 
 
 def _insured_payers(payers: DataFrame) -> DataFrame:
-    return payers.filter(F.col("name") != F.lit(SELF_PAY_NAME)).select(
-        "payer_id", F.col("name").alias("payer_name")
-    )
+    paying = filter_compare(payers, not_equal={"name": SELF_PAY_NAME})
+    return paying.select("payer_id", F.col("name").alias("payer_name"))
 
 
 def insured_service_lines(charges: DataFrame, services: DataFrame, orders: DataFrame, payers: DataFrame) -> DataFrame:

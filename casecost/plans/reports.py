@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casecost.functions.expressions import normalize_name
+from casecost.functions.expressions import normalize_name, zero_if_null
 from casecost.operators import billing, cases, margin, materials
 from casecost.operators.profitability import apply_profit_rules
 from casecost.operators.relational import sort_report
@@ -37,7 +37,7 @@ def case_header(t: SourceTables, scope=ALL_TIME) -> DataFrame:
 
 
 def _zero(cols: list[str]) -> dict:
-    return {c: F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM) for c in cols}
+    return {c: zero_if_null(c).cast(MONEY_SUM) for c in cols}
 
 
 def attach_order_totals(header: DataFrame, buckets: DataFrame, grain: tuple[str, ...] = ()) -> DataFrame:

@@ -112,3 +112,13 @@ def test_rerunning_a_month_replaces_only_that_month(spark, data_dir, tmp_path):
     assert os.path.getmtime(f"{root}/month={months[2].isoformat()}") == stamps[months[2]]
     stored = spark.read.parquet(root)
     assert stored.filter(F.col("month") == F.lit(months[1])).count() == compute(months[1], months[1]).count()
+
+
+def test_currency_tags_survive_parquet(spark, tmp_path):
+    from decimal import Decimal
+
+    df = spark.createDataFrame([(1, Decimal("12.5"))], "id long, amount decimal(38,11)")
+    path = sinks.export_report(sinks.tag_currency(df, ["amount"]), str(tmp_path / "tagged"))
+    back = spark.read.parquet(path)
+    assert back.schema["amount"].metadata.get("currency") == "BRL"
+    assert sinks.format_report(back, ["id"]).collect()[0]["amount"] == "R$ 12.50"
