@@ -102,16 +102,12 @@ def approx_frequent_billed_codes(charges: DataFrame, share: float = 0.01) -> Dat
 
     Counting per code is one aggregate whose map-side combine leaves at most
     one row per code and task, so the counts are exact at no extra cost. The
-    table's line count is the sum over codes, taken over the already reduced
-    per-code rows (one row per distinct code).
+    table's line count is a scalar subquery (a partial count per task, one
+    number in the end) that every task compares against.
     """
     per_code = charges.groupBy("service_type", "service_code").agg(F.count("*").alias("lines_approx"))
-    total = F.sum("lines_approx").over(Window.partitionBy())
-    return (
-        per_code.withColumn("_n", total)
-        .filter(F.col("lines_approx") >= F.col("_n") * F.lit(share))
-        .select("service_type", "service_code", "lines_approx")
-    )
+    total = charges.agg(F.count("*")).scalar()
+    return per_code.filter(F.col("lines_approx") >= total * F.lit(share))
 
 
 def revenue_per_hour_quantiles(profitability: DataFrame, accuracy: int = 10_000) -> DataFrame:
