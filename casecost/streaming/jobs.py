@@ -4,6 +4,7 @@ Each job reads its fact table as a stream of Parquet files in arrival order,
 joins the reference tables as they stand, and runs with
 ``trigger(availableNow=True)``: it processes everything that has arrived and
 stops, and a later run resumes from its checkpoint with the new files only.
+``max_files_per_trigger`` splits a large backlog into bounded micro-batches.
 Aggregates keep all keys in state (no watermark), so a line posted months
 late still updates its group; state lives in RocksDB. Checkpoints and
 outputs sit under ``root`` (default: the session's shared work folder, one
@@ -81,12 +82,14 @@ def order_bucket_stream(charges: DataFrame, services: DataFrame, surgeries: Data
     return flagged.groupBy(*ORDER_GROUP).agg(*sums)
 
 
-def streaming_order_buckets(spark: SparkSession, source_dir: str, period=ALL_TIME, root: str | None = None) -> DataFrame:
+def streaming_order_buckets(spark: SparkSession, source_dir: str, period=ALL_TIME, root: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Billing buckets per admission and order, maintained from the charge stream."""
     use_rocksdb_state(spark)
     base = _root(spark, root, "order_buckets", source_dir, period)
     t = parquet_tables(spark, source_dir)
-    agg = order_bucket_stream(read_table_stream(spark, source_dir, "charges"), t.lookup("services"), t.surgeries, period)
+    charges = read_table_stream(spark, source_dir, "charges", max_files_per_trigger)
+    agg = order_bucket_stream(charges, t.lookup("services"), t.surgeries, period)
     table = KeyedTable(spark, f"{base}/table", ORDER_GROUP)
     run_keyed(agg, table, f"{base}/checkpoint")
     return table.read().select(
@@ -107,12 +110,13 @@ def net_material_stream(moves: DataFrame, requests: DataFrame, materials: DataFr
     )
 
 
-def streaming_net_materials(spark: SparkSession, source_dir: str, period=ALL_TIME, root: str | None = None) -> DataFrame:
+def streaming_net_materials(spark: SparkSession, source_dir: str, period=ALL_TIME, root: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Net material cost per stay, maintained from the stock movement stream."""
     use_rocksdb_state(spark)
     base = _root(spark, root, "net_materials", source_dir, period)
     t = parquet_tables(spark, source_dir)
-    agg = net_material_stream(read_table_stream(spark, source_dir, "stock_moves"), t.stock_requests,
+    agg = net_material_stream(read_table_stream(spark, source_dir, "stock_moves", max_files_per_trigger), t.stock_requests,
                               t.lookup("materials"), period)
     table = KeyedTable(spark, f"{base}/table", ["admission_id", "patient_id"])
     run_keyed(agg, table, f"{base}/checkpoint")
@@ -131,11 +135,12 @@ def daily_charge_stream(charges: DataFrame) -> DataFrame:
     )
 
 
-def streaming_daily_charges(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def streaming_daily_charges(spark: SparkSession, source_dir: str, root: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Running lines and amounts per execution day and service type."""
     use_rocksdb_state(spark)
     base = _root(spark, root, "daily_charges", source_dir)
-    agg = daily_charge_stream(read_table_stream(spark, source_dir, "charges"))
+    agg = daily_charge_stream(read_table_stream(spark, source_dir, "charges", max_files_per_trigger))
     table = KeyedTable(spark, f"{base}/table", ["day", "service_type"])
     run_keyed(agg, table, f"{base}/checkpoint")
     return table.read().select(
@@ -144,7 +149,8 @@ def streaming_daily_charges(spark: SparkSession, source_dir: str, root: str | No
     )
 
 
-def streaming_charge_dedup(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def streaming_charge_dedup(spark: SparkSession, source_dir: str, root: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Each distinct charge line passed on once; later exact repeats are dropped.
 
     The seen rows are kept in state across restarts, with no time bound, so
@@ -152,7 +158,7 @@ def streaming_charge_dedup(spark: SparkSession, source_dir: str, root: str | Non
     """
     use_rocksdb_state(spark)
     base = _root(spark, root, "charge_dedup", source_dir)
-    charges = read_table_stream(spark, source_dir, "charges")
+    charges = read_table_stream(spark, source_dir, "charges", max_files_per_trigger)
     run_append(charges.dropDuplicates(), f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
 
@@ -171,11 +177,12 @@ def late_charge_stream(charges: DataFrame, admissions: DataFrame, hours: int = L
     )
 
 
-def streaming_late_charge_alerts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def streaming_late_charge_alerts(spark: SparkSession, source_dir: str, root: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for charge lines posted more than 30 days after discharge."""
     base = _root(spark, root, "late_charges", source_dir)
     t = parquet_tables(spark, source_dir)
-    alerts = late_charge_stream(read_table_stream(spark, source_dir, "charges"), t.admissions)
+    alerts = late_charge_stream(read_table_stream(spark, source_dir, "charges", max_files_per_trigger), t.admissions)
     run_append(alerts, f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
 

@@ -33,7 +33,7 @@ def test_order_buckets_resume_without_loss_or_double_count(spark, data_dir, tmp_
     streaming_jobs.streaming_order_buckets(spark, src, root=root)
     _arrive(pieces, src, "charges", 1)
     _arrive(pieces, src, "charges", 2)
-    again = streaming_jobs.streaming_order_buckets(spark, src, root=root)
+    again = streaming_jobs.streaming_order_buckets(spark, src, root=root, max_files_per_trigger=1)
     assert _same(again, jobs.billing_buckets(spark, src))
     # a run with nothing new changes nothing
     assert _same(streaming_jobs.streaming_order_buckets(spark, src, root=root), again)
