@@ -1,7 +1,7 @@
 """Streaming jobs: keep billing figures current as rows arrive.
 
 Each job reads its fact table as a stream of Parquet files in arrival order,
-joins the reference tables as they stand, and runs with
+joins the catalogue and header tables as they stand, and runs with
 ``trigger(availableNow=True)``: it processes everything that has arrived and
 stops, and a later run resumes from its checkpoint with the new files only.
 ``max_files_per_trigger`` splits a large backlog into bounded micro-batches.
