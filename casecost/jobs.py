@@ -65,8 +65,10 @@ def case_profitability(spark: SparkSession, source_dir: str, period=ALL_TIME,
     """Case profitability report, written as a new run folder ``yyyyMMdd_HHmmss``."""
     root = _out(spark, output_root, "runs", "case_profitability")
     df = reports.case_profitability(_t(spark, source_dir), period, rules)
-    path = sinks.export_run(df, root, sinks.fresh_run_time(spark, root))
-    return spark.read.parquet(path).select(*reports.PROFITABILITY_COLUMNS)
+    sinks.export_run(df, root, sinks.fresh_run_time(spark, root))
+    # Files read back lose the row order, and the sort key is not published,
+    # so the sorted report itself is returned.
+    return df
 
 
 def admission_margin(spark: SparkSession, source_dir: str, period=ALL_TIME,

@@ -13,7 +13,7 @@ STREAM_AS_BATCH = {
     "streaming_daily_charges": "operators/daily_billing_totals.sql",
 }
 CASES = [(p.split("/")[-1][:-4], p) for p in SQL_FILES] + sorted(STREAM_AS_BATCH.items())
-ORDERED = {"case_billing", "case_billing_preview", "top_cases_by_revenue_per_hour"}
+ORDERED = {"case_billing", "case_billing_preview", "top_cases_by_revenue_per_hour", "case_profitability"}
 
 
 def _job(name):
@@ -39,5 +39,8 @@ def test_sorted_reports_keep_their_order(spark, data_dir):
             # ties inside one admission and patient may come in any order
             df = df.select("admission_id", "patient_id")
             sql = f"SELECT admission_id, patient_id FROM ({sql})"
+        if name == "case_profitability":
+            df = df.select("patient_id")
+            sql = f"SELECT patient_id FROM ({sql})"
         problem = compare(df, source, sql, ordered=True)
         assert problem is None, f"{name}: {problem}"
