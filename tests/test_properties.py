@@ -2,7 +2,7 @@
 flag keeps the row count, and repartitioning the input changes nothing."""
 
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
@@ -66,3 +66,51 @@ def test_buckets_match_brute_force(spark, charges, surgeries, broadcast_keys):
     assert got == brute_force(charges, surgeries)
     flagged = billing.flag_surgical_charges(c, s, broadcast_keys)
     assert flagged.count() == len(charges)
+
+
+def _episodes_by_union_find(stays):
+    """Episodes from every linked pair, joined transitively (quadratic, for tiny inputs)."""
+    parent = {s[0]: s[0] for s in stays}
+
+    def find(a):
+        while parent[a] != a:
+            parent[a] = parent[parent[a]]
+            a = parent[a]
+        return a
+
+    def end(s):
+        return s[3] if s[3] is not None and s[3] >= s[2] else s[2]
+
+    for a in stays:
+        for b in stays:
+            if a[0] != b[0] and a[1] is not None and a[1] == b[1]:
+                if a[2] <= b[2] <= end(a) + timedelta(hours=24):
+                    parent[find(a[0])] = find(b[0])
+    groups = defaultdict(list)
+    for s in stays:
+        groups[find(s[0])].append(s)
+    out = {}
+    for members in groups.values():
+        for s in members:
+            out[s[0]] = (s[1], min(m[0] for m in members), min(m[2] for m in members),
+                         max(end(m) for m in members), len(members))
+    return out
+
+
+stay = st.tuples(st.sampled_from([1, 2, None]), st.integers(0, 20), st.sampled_from([None, -5, 0, 3, 30, 60]))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(stay, min_size=1, max_size=12))
+def test_episode_chains_match_union_find(spark, drawn):
+    from casecost.operators import analytics
+
+    base = datetime(2025, 1, 1)
+    stays = []
+    for i, (patient, start_hours, length) in enumerate(drawn):
+        start = base + timedelta(hours=start_hours * 7)
+        stays.append((i + 1, patient, start, None if length is None else start + timedelta(hours=length)))
+    df = spark.createDataFrame(stays, SCHEMAS["admissions"])
+    got = {r["admission_id"]: (r["patient_id"], r["episode_id"], r["episode_start"], r["episode_end"], r["stays"])
+           for r in analytics.stay_episode_chains(df).collect()}
+    assert got == _episodes_by_union_find(stays)
