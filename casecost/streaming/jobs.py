@@ -49,8 +49,10 @@ def start_keyed(agg: DataFrame, table: KeyedTable, checkpoint: str) -> Streaming
 
 
 def run_keyed(agg: DataFrame, table: KeyedTable, checkpoint: str) -> None:
-    """Run an aggregating stream to the end of its input, upserting changed groups."""
+    """Run an aggregating stream to the end of its input, upserting changed
+    groups, and compact the table when many epochs have piled up."""
     start_keyed(agg, table, checkpoint).awaitTermination()
+    table.compact_after()
 
 
 def run_append(rows: DataFrame, path: str, checkpoint: str) -> None:
@@ -159,10 +161,26 @@ def streaming_charge_dedup(spark: SparkSession, source_dir: str, root: str | Non
     use_rocksdb_state(spark)
     base = _root(spark, root, "charge_dedup", source_dir)
     charges = read_table_stream(spark, source_dir, "charges", max_files_per_trigger)
-    run_append(charges.dropDuplicates(), f"{base}/table", f"{base}/checkpoint")
+    run_append(first_arrivals(charges), f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
 
 
+def row_digest(df: DataFrame) -> F.Column:
+    """SHA-256 of a row's values in a canonical text form (nulls kept distinct
+    from empty text), as a compact identity for exact repeats."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row the first time it arrives.
+
+    Seen rows are remembered by their 32-byte digest rather than their full
+    values, which keeps the unbounded state of an all-history deduplication
+    small.
+    """
+    return rows.withColumn("_row_digest", row_digest(rows)).dropDuplicates(["_row_digest"]).drop("_row_digest")
+
+
 LATE_AFTER_HOURS = 720
 
 

@@ -8,7 +8,8 @@ read in its checkpoint.
 writes the groups it changed, with their full new values, into its own
 ``epoch=<id>`` folder; a replayed batch after a restart overwrites the same
 folder, so nothing is counted twice. Readers see, per key, the row of the
-latest epoch (merge on read).
+latest epoch (merge on read). ``compact`` folds the epochs written so far
+into a snapshot that later reads start from.
 """
 
 from __future__ import annotations
@@ -63,13 +64,46 @@ class KeyedTable:
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.root}/epoch={int(epoch_id):012d}")
 
+    def _epochs(self) -> list[int]:
+        return sorted(int(n.split("=")[1]) for n in list_dirs(self.spark, self.root) if n.startswith("epoch="))
+
+    def _snapshots(self) -> list[int]:
+        return sorted(int(n.split("=")[1]) for n in list_dirs(self.spark, f"{self.root}/_snapshots")
+                      if n.startswith("through="))
+
     def read(self) -> DataFrame | None:
-        if not list_dirs(self.spark, self.root):
+        """Latest row per key: the newest snapshot plus the epochs after it."""
+        epochs, snaps = self._epochs(), self._snapshots()
+        if not epochs and not snaps:
             return None
-        df = self.spark.read.parquet(self.root)
+        through = snaps[-1] if snaps else -1
+        parts = []
+        if snaps:
+            parts.append(self.spark.read.parquet(f"{self.root}/_snapshots/through={through:012d}")
+                         .withColumn("epoch", F.lit(through)))
+        later = [f"{self.root}/epoch={e:012d}" for e in epochs if e > through]
+        if later:
+            parts.append(self.spark.read.option("basePath", self.root).parquet(*later))
+        df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         latest = Window.partitionBy(*[F.col(k) for k in self.key]).orderBy(F.col("epoch").desc())
         return (
             df.withColumn("_rank", F.row_number().over(latest))
             .filter(F.col("_rank") == 1)
             .drop("_rank", "epoch")
         )
+
+    def compact_after(self, epochs: int = 20) -> None:
+        """Compact once more than ``epochs`` epochs follow the latest snapshot."""
+        snaps = self._snapshots()
+        through = snaps[-1] if snaps else -1
+        if sum(1 for e in self._epochs() if e > through) > epochs:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold everything up to the latest epoch into a snapshot, so later
+        reads start from it instead of every epoch ever written."""
+        epochs = self._epochs()
+        if not epochs or (self._snapshots() and self._snapshots()[-1] >= epochs[-1]):
+            return
+        current = self.read()
+        current.write.mode("errorifexists").parquet(f"{self.root}/_snapshots/through={epochs[-1]:012d}")

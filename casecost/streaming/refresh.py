@@ -105,6 +105,8 @@ def case_billing_refresh(spark: SparkSession, source_dir: str, period, root: str
     running = [start_keyed(agg, keyed[name], f"{root}/checkpoints/{name}") for name, (agg, _) in parts.items()]
     for q in running:
         q.awaitTermination()
+    for table in keyed.values():
+        table.compact_after()
     tables = {name: table.read() for name, table in keyed.items()}
     if tables["header"] is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in OUTPUT_COLUMNS))

@@ -71,3 +71,21 @@ def test_late_alerts_are_not_repeated(spark, data_dir, tmp_path):
     expected = streaming_jobs.late_charge_stream(spark.read.parquet(f"{src}/charges.parquet"),
                                                 spark.read.parquet(f"{src}/admissions.parquet"))
     assert _same(out, expected)
+
+
+def test_keyed_table_compaction_keeps_the_latest_rows(spark, tmp_path):
+    from casecost.streaming.keyed import KeyedTable
+
+    table = KeyedTable(spark, str(tmp_path / "keyed"), ["k"])
+    table.write_batch(spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k long, v string"), 0)
+    table.write_batch(spark.createDataFrame([(1, "a2")], "k long, v string"), 1)
+
+    def order(r):
+        return (r[0] is None, r[0] or 0)
+
+    before = sorted((tuple(r) for r in table.read().collect()), key=order)
+    table.compact()
+    table.write_batch(spark.createDataFrame([(2, "b3"), (None, "n3")], "k long, v string"), 2)
+    after = sorted((tuple(r) for r in table.read().collect()), key=order)
+    assert before == [(1, "a2"), (2, "b"), (None, "n")]
+    assert after == [(1, "a2"), (2, "b3"), (None, "n3")]
