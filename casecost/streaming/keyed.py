@@ -71,6 +71,17 @@ class KeyedTable:
         return sorted(int(n.split("=")[1]) for n in list_dirs(self.spark, f"{self.root}/_snapshots")
                       if n.startswith("through="))
 
+    def last_epoch(self) -> int:
+        epochs = self._epochs()
+        return epochs[-1] if epochs else -1
+
+    def rows_after(self, epoch: int) -> DataFrame | None:
+        """Rows written by the epochs after ``epoch`` (the groups they changed)."""
+        later = [f"{self.root}/epoch={e:012d}" for e in self._epochs() if e > epoch]
+        if not later:
+            return None
+        return self.spark.read.option("basePath", self.root).parquet(*later).drop("epoch")
+
     def read(self) -> DataFrame | None:
         """Latest row per key: the newest snapshot plus the epochs after it."""
         epochs, snaps = self._epochs(), self._snapshots()

@@ -11,9 +11,10 @@ later. Each stream therefore maintains its own compact keyed aggregate:
 * insured services per stay (all charges),
 * net materials per stay (stock movements of the period).
 
-The five streams run side by side. After they have caught up, the report is assembled from these
-aggregates with batch joins (they are far smaller than the raw streams), and
-the cases whose row changed are merged into the output table keyed by case.
+The five streams run side by side. After they have caught up, only the cases touched by the groups
+that changed are re-assembled from these aggregates with batch joins (they
+are far smaller than the raw streams) and appended as a new epoch of the
+report table keyed by case, read as the latest row per case.
 Every piece is a checkpointed stream or a versioned table, so a stop at any
 point resumes without losing or double counting rows.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from casecost.functions.expressions import line_amount
 from casecost.operators import billing, cases
 from casecost.params import FIXED_BUCKETS, MONEY_SUM
-from casecost.sources.sinks import VersionedTable
+from casecost.sources.workspace import list_dirs
 from casecost.sources.tables import parquet_tables
 from casecost.streaming.jobs import net_material_stream, start_keyed
 from casecost.streaming.keyed import KeyedTable, read_table_stream, use_rocksdb_state
@@ -85,9 +86,44 @@ def assemble(t, header: DataFrame, codes: DataFrame, totals: DataFrame, insured:
     return out.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM) for c in money}).select(*OUTPUT_COLUMNS)
 
 
+def _consumed(spark: SparkSession, root: str) -> tuple[int, dict[str, int]]:
+    """The last refresh number and, per aggregate, the last epoch it consumed."""
+    runs = sorted(int(n.split("=")[1]) for n in list_dirs(spark, f"{root}/_consumed") if n.startswith("run="))
+    if not runs:
+        return -1, {}
+    rows = spark.read.parquet(f"{root}/_consumed/run={runs[-1]:012d}").collect()
+    return runs[-1], {r["name"]: r["through"] for r in rows}
+
+
+def _affected_cases(header: DataFrame, changed: dict[str, DataFrame | None]) -> DataFrame:
+    """Case keys whose report row may differ after the changed groups."""
+    parts = []
+    if changed["header"] is not None:
+        parts.append(changed["header"].select(*CASE_KEY))
+    if changed["codes"] is not None:
+        orders = changed["codes"].select("order_no", "order_series").distinct()
+        parts.append(header.join(orders, ["order_no", "order_series"], "left_semi").select(*CASE_KEY))
+    if changed["totals"] is not None:
+        orders = changed["totals"].select("admission_id", "order_no", "order_series").distinct()
+        parts.append(header.join(orders, ["admission_id", "order_no", "order_series"], "left_semi").select(*CASE_KEY))
+    for name in ("insured", "materials"):
+        if changed[name] is not None:
+            stays = changed[name].select(F.col("admission_id").cast("long").alias("admission_id"), "patient_id").distinct()
+            parts.append(header.join(stays, ["admission_id", "patient_id"], "left_semi").select(*CASE_KEY))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
+
+
 def case_billing_refresh(spark: SparkSession, source_dir: str, period, root: str) -> DataFrame:
-    """Catch the five keyed aggregates up with their streams, then merge the
-    changed cases into the report table under ``root/report``."""
+    """Catch the five keyed aggregates up with their streams, then rewrite only
+    the cases they touched, as a new epoch of the report table keyed by case.
+
+    Which epochs of each aggregate a refresh has consumed is recorded after
+    its report epoch is written; a refresh stopped in between is redone from
+    the previous record, so no change is lost.
+    """
     use_rocksdb_state(spark)
     t = parquet_tables(spark, source_dir)
     surgeries = read_table_stream(spark, source_dir, "surgeries")
@@ -107,20 +143,34 @@ def case_billing_refresh(spark: SparkSession, source_dir: str, period, root: str
         q.awaitTermination()
     for table in keyed.values():
         table.compact_after()
+
+    report = KeyedTable(spark, f"{root}/report", CASE_KEY)
+    last_run, consumed = _consumed(spark, root)
+    changed = {name: keyed[name].rows_after(consumed.get(name, -1)) for name in keyed}
     tables = {name: table.read() for name, table in keyed.items()}
-    if tables["header"] is None:
+    if tables["header"] is not None and any(v is not None for v in changed.values()):
+        for name, schema in EMPTY.items():
+            if tables[name] is None:
+                tables[name] = spark.createDataFrame([], schema)
+        affected = _affected_cases(tables["header"], changed)
+        cond = [tables["header"][k].eqNullSafe(affected[k]) for k in CASE_KEY]
+        header = tables["header"].join(affected, cond, "left_semi")
+        fresh = assemble(t, header, tables["codes"], tables["totals"], tables["insured"], tables["materials"])
+        report.write_batch(fresh, last_run + 1)
+        marks = [(name, table.last_epoch()) for name, table in keyed.items()]
+        spark.createDataFrame(marks, "name string, through long").write.mode("errorifexists").parquet(
+            f"{root}/_consumed/run={last_run + 1:012d}"
+        )
+        report.compact_after()
+    current = report.read()
+    if current is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in OUTPUT_COLUMNS))
-    empty = {
-        "codes": "order_no bigint, order_series bigint, service_code string, records bigint",
-        "totals": "admission_id bigint, order_no bigint, order_series bigint, service_code string, label string, amount decimal(37,7)",
-        "insured": "patient_id bigint, admission_id bigint, insured_services decimal(37,7)",
-        "materials": "admission_id int, patient_id bigint, materials decimal(37,7)",
-    }
-    for name, schema in empty.items():
-        if tables[name] is None:
-            tables[name] = spark.createDataFrame([], schema)
-    fresh = assemble(t, tables["header"], tables["codes"], tables["totals"], tables["insured"], tables["materials"])
-    report = VersionedTable(spark, f"{root}/report")
-    stored = report.current()
-    changed = fresh if stored is None else fresh.exceptAll(stored.select(*OUTPUT_COLUMNS))
-    return report.merge(changed, CASE_KEY).select(*OUTPUT_COLUMNS)
+    return current.select(*OUTPUT_COLUMNS)
+
+
+EMPTY = {
+    "codes": "order_no bigint, order_series bigint, service_code string, records bigint",
+    "totals": "admission_id bigint, order_no bigint, order_series bigint, service_code string, label string, amount decimal(37,7)",
+    "insured": "patient_id bigint, admission_id bigint, insured_services decimal(37,7)",
+    "materials": "admission_id int, patient_id bigint, materials decimal(37,7)",
+}

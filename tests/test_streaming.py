@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from casecost import jobs
 from casecost.streaming import jobs as streaming_jobs
-from casecost.schemas import TABLES
+from casecost.schemas import SCHEMAS, TABLES
 
 
 def _landing(spark, data_dir, tmp_path, name, parts):
@@ -89,3 +89,32 @@ def test_keyed_table_compaction_keeps_the_latest_rows(spark, tmp_path):
     after = sorted((tuple(r) for r in table.read().collect()), key=order)
     assert before == [(1, "a2"), (2, "b"), (None, "n")]
     assert after == [(1, "a2"), (2, "b3"), (None, "n3")]
+
+
+def test_case_billing_refresh_across_arrivals_equals_batch(spark, data_dir, tmp_path):
+    from casecost.plans import reports
+    from casecost.sources.tables import parquet_tables
+    from casecost.streaming.refresh import OUTPUT_COLUMNS
+
+    src = tmp_path / "src"
+    streamed = ["surgeries", "charges", "stock_moves"]
+    pieces = {}
+    for name in TABLES:
+        df = spark.read.parquet(str(data_dir / "sf0.001" / f"{name}.parquet"))
+        if name in streamed:
+            pieces[name] = df.withColumn("_part", F.monotonically_increasing_id() % 3)
+            # the landing folder exists before anything has arrived
+            spark.createDataFrame([], SCHEMAS[name]).write.parquet(str(src / f"{name}.parquet"))
+        else:
+            df.write.parquet(str(src / f"{name}.parquet"))
+    root = str(tmp_path / "refresh")
+    # charges first, surgeries and stock movements later and in another order
+    arrivals = [[("charges", 0), ("charges", 1)], [("surgeries", 2), ("stock_moves", 0)],
+                [("surgeries", 0), ("surgeries", 1), ("charges", 2)], [("stock_moves", 1), ("stock_moves", 2)]]
+    for step in arrivals:
+        for name, part in step:
+            _arrive(pieces[name], str(src), name, part)
+        out = streaming_jobs.streaming_case_billing_refresh(spark, str(src), root=root)
+    expected = reports.case_billing_frame(parquet_tables(spark, str(src))).select(*OUTPUT_COLUMNS)
+    assert out.count() == expected.count()
+    assert _same(out, expected)
