@@ -109,6 +109,7 @@ class SourceTables:
         self._collation = collation
         self._frames: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
+        self._fits: dict[tuple[str, int], bool] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -140,8 +141,11 @@ class SourceTables:
     def fits_broadcast(self, name: str, max_bytes: int = FACT_BROADCAST_BYTES) -> bool:
         """Whether a growing table is small enough to broadcast derived keys of
         it, judged from stored bytes (no job). Unknown sizes count as large."""
-        size = self._stored_bytes(name) if self._stored_bytes else None
-        return size is not None and size <= max_bytes
+        key = (name, max_bytes)
+        if key not in self._fits:
+            size = self._stored_bytes(name) if self._stored_bytes else None
+            self._fits[key] = size is not None and size <= max_bytes
+        return self._fits[key]
 
     def lookup(self, name: str) -> DataFrame:
         """A catalogue for joining onto a large table.
