@@ -114,3 +114,23 @@ def test_episode_chains_match_union_find(spark, drawn):
     got = {r["admission_id"]: (r["patient_id"], r["episode_id"], r["episode_start"], r["episode_end"], r["stays"])
            for r in analytics.stay_episode_chains(df).collect()}
     assert got == _episodes_by_union_find(stays)
+
+
+def test_report_invariants_on_dirty_tables(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from casecost.params import ProfitRules
+    from casecost.plans import reports
+    from casecost.sources.tables import parquet_tables
+
+    t = parquet_tables(spark, str(data_dir / "odd"))
+    key = ["admission_id", "patient_id", "order_series", "order_no"]
+    billing_rows = reports.case_billing_frame(t)
+    assert billing_rows.count() == billing_rows.select(*key).distinct().count()
+    profit = reports.case_profitability_frame(t)
+    assert profit.count() == profit.select(*key).distinct().count() == billing_rows.count()
+    broken = profit.filter(F.col("total_gain") + F.col("total_costs") != F.col("net_revenue"))
+    assert broken.count() == 0
+    # the levy is shown but never moves costs or gain
+    levied = reports.case_profitability_frame(t, rules=ProfitRules(levy_names=("DR X",)))
+    assert levied.select("total_gain").exceptAll(profit.select("total_gain")).count() == 0
