@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> None:
         if "period" not in inspect.signature(fn).parameters:
             parser.error(f"{args.job} takes no period")
         kwargs["period"] = Period(args.start, args.end, args.whole_end_day)
-    spark = SparkSession.builder.appName(f"casecost-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"casecost-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     df = fn(spark, args.source_dir, **kwargs)
     if args.output:
         export_report(df, args.output)
