@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casecost.llm.spans import cut_spans
 from casecost.llm.words import texts
 
 WINDOW_WORDS = 35
@@ -59,7 +60,7 @@ def _window_blocks(width: int, shards: int):
                 known = np.sort(order[again])
                 asked, ranked = order[fresh], ranked[fresh]
                 held = begins[1:] > begins[:-1]
-                directory = np.concatenate([rows[held], begins[:-1][held], [begins[-1]]]).astype("<i8")
+                directory = np.concatenate([rows[part.first :][: len(part)][held], begins[:-1][held], [begins[-1]]]).astype("<i8")
                 out = [(piece % shards, piece, None, _packed(known), directory.tobytes())]
                 # The top bits choose the shard, so each shard owns one stretch of the sorted hashes.
                 cuts = np.searchsorted(ranked, (np.arange(1, shards, dtype=object) * 2**64 // shards).astype(np.uint64))
@@ -141,38 +142,6 @@ def repeated_spans(rows: DataFrame, width: int = WINDOW_WORDS, shards: int | Non
     return answers.groupBy("piece").applyInArrow(_spans_of_piece(width), f"{_ROW} long, {_SPANS} binary")
 
 
-def _cut(text_at: int, spans_at: int, names: list[str]):
-    """Cut the intervals from the texts and count words before and after."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = batch.column(spans_at).to_pylist()
-            for part in texts(batch.column(text_at)):
-                words = part.words()
-                rows = slice(part.first, part.first + len(part))
-                removed = np.zeros(len(part), dtype=np.int64)
-                column = batch.column(text_at)[rows]
-                changed = [i for i, s in enumerate(spans[rows]) if s]
-                if changed:
-                    out = column.to_pylist()
-                    for i in changed:
-                        a, b = words.bounds[i], words.bounds[i + 1]
-                        starts = np.append(words.start[a:b], part.bounds[i + 1])
-                        kept, done = [], part.bounds[i]
-                        for first, last in np.frombuffer(spans[rows][i], "<i8").reshape(-1, 2):
-                            kept.append(part.data[done : starts[first]].tobytes())
-                            done = starts[last]
-                            removed[i] += last - first
-                        kept.append(part.data[done : part.bounds[i + 1]].tobytes())
-                        out[i] = b"".join(kept).decode()
-                    column = pa.array(out, column.type)
-                columns = [column if k == text_at else c[rows] for k, c in enumerate(batch.columns) if k != spans_at]
-                columns += [pa.array(words.counts, pa.int64()), pa.array(removed, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    return cut
-
-
 def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, text: str = "text", shards: int | None = None) -> DataFrame:
     """Cut each word covered by a ``width``-word window that occurs elsewhere.
 
@@ -190,9 +159,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, text: s
     keyed = docs.withColumn(_ROW, key)
     spans = repeated_spans(keyed.select(_ROW, text), width, shards).groupBy(_ROW).agg(F.any_value(_SPANS).alias(_SPANS))
     joined = keyed.join(spans.hint("shuffle_hash"), _ROW, "left").drop(_ROW)
-    names = [*docs.columns, "n_words", "n_removed"]
-    schema = docs.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return joined.mapInArrow(_cut(docs.columns.index(text), len(docs.columns), names), schema)
+    return cut_spans(joined, _SPANS, text)
 
 
 def deduplicated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

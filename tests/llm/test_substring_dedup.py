@@ -49,6 +49,13 @@ def test_matches_brute_force(spark):
     assert got == Counter((i % 83, n, " ".join(k)) for i, (n, k) in enumerate(brute_force(texts, 5)))
 
 
+def test_one_batch_in_many_pieces(spark):
+    """Texts made up for the test, over two megabytes together."""
+    texts = [" ".join(f"w{i}-{k}" for k in range(60_000)) for i in range(6)] + ["p " + " ".join(f"w3-{k}" for k in range(100, 200))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.n_removed for r in remove_repeated_passages(docs).collect() if r.n_removed} == {3: 100, 6: 100}
+
+
 def test_untouched_texts_keep_their_spacing(spark):
     docs = spark.createDataFrame([(1, " a  b\n c ")], "doc_id long, text string")
     assert remove_repeated_passages(docs, width=2).first().text == " a  b\n c "
