@@ -1,0 +1,14 @@
+"""Tables that outlive the executors that made them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from casecost.sources.workspace import work_root
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, computed once and read back from the session's shared checkpoint
+    folder, so that neither later steps nor a lost executor compute it again."""
+    work_root(df.sparkSession)
+    return df.checkpoint()

@@ -122,20 +122,18 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def windows(self, width: int, short: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every run of ``width`` words within one text: where each text's
         windows begin among them, the position of each window's first word, and
-        a 64-bit key of its word sequence."""
-        return windows(self.keys, self.bounds, width)
-
-
-def windows(keys: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    per_text = np.maximum(np.diff(bounds) - width + 1, 0)
-    begins = prefix_sums(per_text)
-    at = np.arange(begins[-1]) + np.repeat(bounds[:-1] - begins[:-1], per_text)
-    up, down = _word_powers.upto(len(keys) + 1)
-    sums = prefix_sums(keys * up[:-1])
-    return begins, at, mix((sums[at + width] - sums[at]) * down[at])
+        a 64-bit key of its word sequence. With ``short``, all words of a text
+        that has fewer, but some, are one window."""
+        per_text = np.maximum(self.counts - width + 1, np.minimum(self.counts, 1) if short else 0)
+        begins = prefix_sums(per_text)
+        at = np.arange(begins[-1]) + np.repeat(self.bounds[:-1] - begins[:-1], per_text)
+        end = np.minimum(at + width, np.repeat(self.bounds[1:], per_text))
+        up, down = _word_powers.upto(len(self.keys) + 1)
+        sums = prefix_sums(self.keys * up[:-1])
+        return begins, at, mix((sums[end] - sums[at]) * down[at])
 
 
 def texts(column: pa.Array | pa.ChunkedArray, at_once: int = BYTES_AT_ONCE) -> Iterator[Texts]:
