@@ -23,8 +23,10 @@ SAMPLE_ROWS = 1500
 CENTROIDS = 4
 FEATURES = 1 << 12
 UNKNOWN = "und"
-#: Of the learned texts of a language, the share that would be rejected as too far away.
-REJECTED_SHARE = 0.001
+#: A text is rejected below this part of the cosine that all but one in a thousand learned texts reach.
+FLOOR = 0.7
+#: Texts with fewer letters are too short to be rejected for their distance.
+SHORT_LETTERS = 32
 
 _LETTER = np.zeros(256, dtype=np.int64)
 _LETTER[97:123] = np.arange(97, 123)
@@ -34,7 +36,7 @@ _LETTER[128:] = np.arange(128, 256)
 
 def ngram_vectors(part: Texts, features: int = FEATURES) -> tuple[np.ndarray, np.ndarray]:
     """Damped counts of hashed 1- to 4-grams of letters, one row per text, and
-    whether each text has a letter. Anything but letters reads as one gap."""
+    how many letters each text has. Anything but letters reads as one gap."""
     letters = _LETTER[part.data]
     edge = np.zeros(len(letters), dtype=bool)
     edge[part.bounds[:-1][np.diff(part.bounds) > 0]] = True
@@ -51,8 +53,7 @@ def ngram_vectors(part: Texts, features: int = FEATURES) -> tuple[np.ndarray, np
         place = (owner[: len(same)] * features + slots)[same]
         counts += np.bincount(place, minlength=counts.size).reshape(counts.shape)
         grams = grams[:-1] * np.uint64(256) + letters[n:].astype(np.uint64) if n < len(letters) else grams[:0]
-    has_letter = np.bincount(owner[letters > 0], minlength=len(part)) > 0
-    return np.log1p(counts), has_letter
+    return np.log1p(counts), np.bincount(owner[letters > 0], minlength=len(part))
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -88,7 +89,7 @@ class LanguageModel:
 
 def learn_languages(
     labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS,
-    centroids: int = CENTROIDS, rejected_share: float = REJECTED_SHARE,
+    centroids: int = CENTROIDS, floor: float = FLOOR,
 ) -> LanguageModel:
     """Fit on a sample of about ``sample_rows`` texts of each language.
 
@@ -105,7 +106,8 @@ def learn_languages(
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in texts(batch.column("text"), 1 << 18):
-                counts, has_letter = ngram_vectors(part)
+                counts, letters = ngram_vectors(part)
+                has_letter = letters > 0
                 packed = [v.astype(np.float16).tobytes() for v in counts[has_letter]]
                 langs = batch.column("lang")[part.first :][: len(part)].filter(pa.array(has_letter))
                 yield pa.RecordBatch.from_arrays([langs, pa.array(packed, pa.binary())], ["lang", "vector"])
@@ -124,7 +126,7 @@ def learn_languages(
             found = clustered(own, centroids)
             centres.append(found)
             labels += [name] * len(found)
-            floors += [np.quantile((own @ found.T).max(axis=1), rejected_share)] * len(found)
+            floors += [floor * np.quantile((own @ found.T).max(axis=1), 0.001)] * len(found)
     return LanguageModel(weights, np.vstack(centres).astype(np.float32), labels, np.array(floors))
 
 
@@ -144,13 +146,14 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
         labels = np.array([*known.labels, UNKNOWN], dtype=object)
         for batch in batches:
             for part in texts(batch.column(text), 1 << 18):
-                counts, has_letter = ngram_vectors(part)
+                counts, letters = ngram_vectors(part)
+                has_letter = letters > 0
                 best, score, far = known.predict(counts)
                 rows = batch.slice(part.first, len(part))
                 columns = {c: rows.column(c) for c in rows.schema.names} | {
                     "lang_pred": pa.array(labels[np.where(has_letter, best, len(labels) - 1)], pa.string()),
                     "score": pa.array(np.where(has_letter, score, 0.0), pa.float64()),
-                    "rejected": pa.array(far | ~has_letter),
+                    "rejected": pa.array((far & (letters >= SHORT_LETTERS)) | ~has_letter),
                 }
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
