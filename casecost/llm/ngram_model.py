@@ -31,6 +31,8 @@ from casecost.llm.words import SPACED, mix, prefix_sums, texts
 TRIGRAM, BIGRAM, UNIGRAM = 8.0, 1.0, 30.0
 #: Tokens, about, that travel in one block to each shard; a block has fewer than 2**15 texts.
 BLOCK_TOKENS, BLOCK_TEXTS = 1_000_000, 2**15 - 1
+#: Tokens, about, that one shard scores; there are as many shards as that takes.
+SHARD_TOKENS = 2_000_000
 #: Steps per unit in which log10 probabilities are kept.
 STEPS = 2048
 
@@ -86,42 +88,44 @@ def _by_shard(ranked: np.ndarray, shards: int) -> Iterator[tuple[int, int, int]]
 
 @dataclass
 class Totals:
-    """Training tokens, how many are distinct, and the count of each very frequent one."""
+    """All tokens, those for training, how many of these are distinct, and the count of each very frequent one."""
 
+    asked: int
     tokens: int
     distinct: int
     frequent: np.ndarray
     counts: np.ndarray
 
 
-def training_totals(rows: DataFrame, shards: int) -> Totals:
-    """Count all training tokens. At most four words a shard are called frequent:
-    those that make up a quarter of it."""
+def training_totals(rows: DataFrame, shard_tokens: int) -> Totals:
+    """Count all tokens. Training words that would fill a quarter of a shard are called frequent."""
+    shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        keys, counts, asked = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
         for tokens, _ in token_blocks(batches):
+            asked += len(tokens.keys)
             new, often = np.unique(tokens.keys[tokens.training[tokens.owner] & (tokens.keys != _BEGIN)], return_counts=True)
             keys, which = np.unique(np.concatenate([keys, new]), return_inverse=True)
             counts = np.bincount(which, np.concatenate([counts, often]), len(keys)).astype(np.int64)
-        out = [(s, keys[a:b].tobytes(), counts[a:b].tobytes()) for s, a, b in _by_shard(keys, shards)]
-        if out:
-            shard, *packed = zip(*out, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), *map(pa.array, packed)], ["shard", "keys", "counts"])
+        out = [(s, 0, keys[a:b].tobytes(), counts[a:b].tobytes()) for s, a, b in _by_shard(keys, shards)]
+        shard, *packed = zip((0, asked, b"", b""), *out, strict=True)
+        yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), *map(pa.array, packed)], ["shard", "asked", "keys", "counts"])
 
     def total(table: pa.Table) -> pa.Table:
         keys, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("counts", np.int64)))
         keys, which = np.unique(keys, return_inverse=True)
         counts = np.bincount(which, counts, len(keys)).astype(np.int64)
-        often = counts * 4 > counts.sum()
-        return pa.table({"tokens": [counts.sum()], "distinct": [len(keys)], "keys": [keys[often].tobytes()], "counts": [counts[often].tobytes()]})
+        often = counts * 4 > shard_tokens
+        sums = {"asked": [sum(table["asked"].to_pylist())], "tokens": [counts.sum()], "distinct": [len(keys)]}
+        return pa.table(sums | {"keys": [keys[often].tobytes()], "counts": [counts[often].tobytes()]})
 
-    found = rows.mapInArrow(count, "shard int, keys binary, counts binary").groupBy("shard")
-    found = found.applyInArrow(total, "tokens long, distinct long, keys binary, counts binary").collect()
+    found = rows.mapInArrow(count, "shard int, asked long, keys binary, counts binary").groupBy("shard")
+    found = found.applyInArrow(total, "asked long, tokens long, distinct long, keys binary, counts binary").collect()
     keys = np.frombuffer(b"".join(r.keys for r in found), np.uint64)
     counts = np.frombuffer(b"".join(r.counts for r in found), np.int64)
     order = np.argsort(keys)
-    return Totals(sum(r.tokens for r in found), sum(r.distinct for r in found), keys[order], counts[order])
+    return Totals(*(sum(r[i] for r in found) for i in range(3)), keys[order], counts[order])
 
 
 def _count_of(keys: np.ndarray, known: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -287,7 +291,7 @@ def _score_texts(totals):
     return scores
 
 
-def score_texts(docs: DataFrame, training: str, text: str = "text", shards: int | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, training: str, text: str = "text", shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """log10 probabilities of whole texts under a model of those marked ``training``.
 
     Tokens are runs of anything but ASCII white space, with A-Z lowered, and one
@@ -299,11 +303,11 @@ def score_texts(docs: DataFrame, training: str, text: str = "text", shards: int
     """
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     spark = docs.sparkSession
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     kept = docs.drop(*added, text, training)
     marked = F.coalesce(F.col(f"`{training}`"), F.lit(False)).alias("training")
     rows = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept.columns)], F.col(f"`{text}`").alias("text"), marked)
-    totals = training_totals(rows.select("text", "training"), shards)
+    totals = training_totals(rows.select("text", "training"), shard_tokens)
+    shards = -(-totals.asked // shard_tokens) or 1
     shared, frequent = (spark.sparkContext.broadcast(x) for x in (totals, totals.frequent))
     blocks = rows.mapInArrow(_blocks(shards, frequent), "shard int, piece long, block binary, rows binary")
     sums = blocks.groupBy("shard").applyInArrow(_score_shard(shared), "piece long, sums binary, rows binary")

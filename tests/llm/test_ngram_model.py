@@ -40,7 +40,7 @@ def test_matches_brute_force(spark):
     texts = [None, "", "a", "A b", "the the the of the THE", "the cat of the the mat", "the the the of the", "x y z x y z x y w"] * 4 + ["new words here"]
     docs = [(t, i % 3 != 1) for i, t in enumerate(texts)]
     table = spark.createDataFrame([(i, *d, "clash") for i, d in enumerate(docs)], "id long, body string, learn boolean, score string").repartition(3)
-    got = {r.id: r for r in score_texts(table, "learn", "body", shards=5).collect()}
+    got = {r.id: r for r in score_texts(table, "learn", "body", shard_tokens=40).collect()}
     for i, expected in enumerate(brute_force(docs)):
         r = got[i]
         assert (r.n_tokens, r.n_known, r.train_tokens) == expected[:3]
