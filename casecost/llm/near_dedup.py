@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,8 @@ MIN_PERCENT = 75
 #: with a similarity s share no table with a chance of about 2 * (1 - s**ROWS) ** COLLECTION:
 #: 3 in 10,000 at 0.75 and 1 in 10 million at 0.85.
 COLLECTION, ROWS = 16, 3
-#: Members up to which all pairs of a table's bucket may be compared at once.
-SMALL_BUCKET = 64
+#: 64-bit words of parity bits kept for each set.
+PARITY_WORDS = 16
 
 _random = np.random.Generator(np.random.PCG64(7))
 _MASKS, _FACTORS = _random.integers(0, 2**64, (2, 2 * COLLECTION * ROWS), dtype=np.uint64)
@@ -51,13 +53,28 @@ def partial_keys(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """For each set, whether the shingles that fall to each of its bits are odd in number.
+
+    A shingle that only one of two sets has changes one bit, so that sets never
+    differ in fewer shingles than bits.
+    """
+    out = np.zeros((len(begins) - 1) * PARITY_WORDS, dtype=np.uint64)
+    owner = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+    word = owner * PARITY_WORDS + (shingles >> np.uint64(60)).astype(np.int64)
+    first = np.flatnonzero(np.diff(word, prepend=-1))
+    if len(first):
+        out[word[first]] = np.bitwise_xor.reduceat(np.uint64(1) << (shingles >> np.uint64(54) & np.uint64(63)), first)
+    return out.reshape(-1, PARITY_WORDS)
+
+
 def _lists(values: np.ndarray, filled: np.ndarray) -> pa.Array:
     """Rows of ``values`` as lists, with an empty list where ``filled`` is false."""
     sizes = np.where(filled, values.shape[1], 0)
     return pa.ListArray.from_arrays(pa.array(prefix_sums(sizes), pa.int32()), pa.array(values.ravel().view(np.int64)))
 
 
-_SKETCH = "text_key long, n_shingles long, set_key long, first array<long>, second array<long>"
+_SKETCH = "text_key long, n_shingles long, set_key long, parity array<long>, first array<long>, second array<long>"
 
 
 def _sketch(width: int):
@@ -76,10 +93,11 @@ def _sketch(width: int):
                         rows.column("text_key"),
                         pa.array(sizes, pa.int64()),
                         pa.array(np.frombuffer(digests, "<i8")),
+                        _lists(parities(shingles, begins), np.ones(len(sizes), dtype=bool)),
                         _lists(keys[:, :COLLECTION], sizes > 0),
                         _lists(keys[:, COLLECTION:], sizes > 0),
                     ],
-                    ["id", "text_key", "n_shingles", "set_key", "first", "second"],
+                    ["id", "text_key", "n_shingles", "set_key", "parity", "first", "second"],
                 )
 
     return sketch
@@ -97,7 +115,8 @@ def _sets(width: int):
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """Members of the table buckets that hold several sets: ``bucket``, ``set_key``.
+    """Each set's buckets, of all tables, that hold other sets too: ``set_key`` and
+    ``buckets``, a list of at most ``COLLECTION ** 2`` with each one's smallest set.
 
     Two sets share a pair of partial keys only if they share the first, so pairs
     are formed only for sets whose first key another set has too. Buckets with
@@ -106,59 +125,55 @@ def _buckets(classes: DataFrame) -> DataFrame:
     first = classes.select("set_key", F.posexplode("first").alias("i", "key"))
     shared = first.groupBy("i", "key").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).filter("low <> high")
     found = first.join(shared, ["i", "key"]).groupBy("set_key").agg(F.collect_list(F.xxhash64("i", "key")).alias("firsts"))
-    pairs = (
+    members = (
         found.join(classes.select("set_key", "second"), "set_key")
         .select("set_key", "second", F.explode("firsts").alias("one"))
         .select("set_key", "one", F.posexplode("second").alias("j", "two"))
         .select(F.xxhash64("one", "j", "two").alias("bucket"), "set_key")
     )
-    return _distinct_buckets(pairs)
-
-
-def _distinct_buckets(members: DataFrame) -> DataFrame:
     whole = members.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min("set_key").alias("low"), F.bit_xor("set_key").alias("all"), F.bit_xor(F.xxhash64("set_key")).alias("mixed")
     )
     once = whole.filter("size > 1").groupBy("size", "low", "all", "mixed").agg(F.min("bucket").alias("bucket"))
-    return members.join(once.select("bucket", "size", "low"), "bucket")
+    return members.join(once.select("bucket", "low"), "bucket").groupBy("set_key").agg(F.collect_list(F.struct("bucket", "low")).alias("buckets"))
+
+
+def _may_be_similar(a: str, b: str, min_percent: int) -> Column:
+    """False only for sets (columns with ``n_shingles`` and ``parity``) that sizes and parities prove too different."""
+    sizes = [F.col(f"{x}.n_shingles") for x in (a, b)]
+    bits = reduce(add, [F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_WORDS)])
+    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * min_percent) & (bits * (100 + min_percent) <= (sizes[0] + sizes[1]) * (100 - min_percent))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough."""
-    sizes = sets.select("set_key", F.size("shingles").alias("n"))
-    a, b = (sizes.toDF(x, f"n_{x}") for x in "ab")
-    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * min_percent
-    likely = pairs.distinct().join(a, "a").join(b, "b").filter(near).select("a", "b")
     one, two = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
     both = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - both
-    return likely.join(one, "a").join(two, "b").filter(both * 100 >= union * min_percent).select("a", "b")
+    return pairs.join(one, "a").join(two, "b").filter(both * 100 >= union * min_percent).select("a", "b")
+
 
+def _with_smallest(members: DataFrame, traits: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs of each set and the smallest ones of its buckets."""
+    pairs = members.select(F.col("set_key").alias("b"), F.explode(F.array_distinct("buckets.low")).alias("a")).filter("a <> b")
+    pairs = pairs.join(traits.toDF("b", "of_b"), "b").join(traits.toDF("a", "of_a"), "a")
+    return pairs.filter(_may_be_similar("of_a", "of_b", min_percent)).select("a", "b")
 
-def _undecided(members: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
+
+def _still_apart(members: DataFrame, traits: DataFrame, components: DataFrame, min_percent: int) -> DataFrame:
     """Pairs that meet in a bucket and aren't in one component yet.
 
-    Large buckets are first dealt into smaller ones by further partial keys.
+    Only sets outside a bucket's largest component are compared with its others.
     """
-    named = components.toDF("set_key", "component")
-
-    def open_buckets(rows: DataFrame) -> DataFrame:
-        rows = rows.select("bucket", "set_key").join(named, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-        split = rows.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
-        return rows.join(split.filter("x <> y").select("bucket", "size"), "bucket")
-
-    rows = stored(open_buckets(members))
-    large = rows.filter(F.col("size") > SMALL_BUCKET)
-    finer = (
-        large.select("bucket", "set_key").join(classes.select("set_key", "first"), "set_key")
-        .select("set_key", "bucket", F.posexplode("first").alias("i", "key"))
-        .select(F.xxhash64("bucket", "i", "key").alias("bucket"), "set_key")
-    )
-    finer = open_buckets(_distinct_buckets(finer))
-    rows = rows.filter(F.col("size") <= SMALL_BUCKET).union(finer.select(rows.columns))
-    one = rows.select("bucket", F.col("set_key").alias("a"), F.col("component").alias("of_a"))
-    two = rows.select("bucket", F.col("set_key").alias("b"), F.col("component").alias("of_b"))
-    return one.join(two, "bucket").filter("a < b and of_a <> of_b").select("a", "b").distinct()
+    named = members.join(components.toDF("set_key", "component"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    shares = named.select("component", F.explode("buckets.bucket").alias("bucket")).groupBy("bucket", "component").count()
+    largest = shares.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
+    rows = named.join(traits.toDF("set_key", "traits"), "set_key").select("set_key", "component", "traits", F.explode("buckets.bucket").alias("bucket"))
+    rows = rows.join(largest.filter("parts > 1").drop("parts"), "bucket")
+    one = rows.filter("component <> largest").select("bucket", F.col("set_key").alias("a"), F.col("component").alias("in_a"), F.col("traits").alias("of_a"))
+    two = rows.select("bucket", "largest", F.col("set_key").alias("b"), F.col("component").alias("in_b"), F.col("traits").alias("of_b"))
+    met = one.join(two, "bucket").filter("in_a <> in_b and (a < b or in_b = largest)")
+    return met.filter(_may_be_similar("of_a", "of_b", min_percent)).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -175,7 +190,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: in
 
     Sets are named by 64-bit digests. Exact copies collapse to one set before
     any comparison. Each bucket is first compared with its smallest set only;
-    what that leaves apart is then compared in full.
+    what that leaves apart is then compared in full. Sizes and parity bits rule
+    out most pairs before their full sets are read.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -183,17 +199,18 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: in
     classes = (
         sketches.filter("n_shingles > 0")
         .groupBy("set_key")
-        .agg(*[f("id").alias(n) for f, n in ((F.min, "smallest"), (F.count, "ids"))], F.count("*").alias("copies"), *[F.any_value(c).alias(c) for c in ("text_key", "first", "second")])
+        .agg(*[f("id").alias(n) for f, n in ((F.min, "smallest"), (F.count, "ids"))], F.count("*").alias("copies"), *[F.any_value(c).alias(c) for c in ("text_key", "n_shingles", "parity", "first", "second")])
     )
     classes = stored(classes)
     members = stored(_buckets(classes))
-    wanted = members.select("set_key").distinct().join(classes.select("set_key", "text_key"), "set_key")
+    traits = classes.select("set_key", F.struct("n_shingles", "parity").alias("traits"))
+    wanted = members.select("set_key").join(classes.select("set_key", "text_key"), "set_key")
     bodies = rows.select("text_key", "text").join(wanted.hint("shuffle_hash"), "text_key").dropDuplicates(["text_key"])
     sets = stored(bodies.select("set_key", "text").mapInArrow(_sets(width), "set_key long, shingles array<long>"))
 
-    links = stored(_similar(members.filter("set_key <> low").select(F.col("low").alias("a"), F.col("set_key").alias("b")), sets, min_percent))
+    links = stored(_similar(_with_smallest(members, traits, min_percent), sets, min_percent))
     components = connected_components(links)
-    more = _similar(_undecided(members, classes, components), sets, min_percent)
+    more = _similar(_still_apart(members, traits, components, min_percent), sets, min_percent)
     components = connected_components(links.union(more))
     return _labelled(sketches, classes, components).withColumnRenamed("id", doc_id)
 
