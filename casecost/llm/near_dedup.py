@@ -193,7 +193,30 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: in
     what that leaves apart is then compared in full. Sizes and parity bits rule
     out most pairs before their full sets are read.
     """
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
+    found = _grouped(docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text")), width, min_percent)
+    kept = F.col("id").eqNullSafe(F.col("component_id"))
+    return found.select(F.col("id").alias(doc_id), "n_shingles", "component_id", kept.alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: that with the smallest id.
+
+    Groups are those of :func:`near_duplicates`. Documents without words all
+    stay. Rows with the same id and text are one document, kept once. A row
+    without an id is kept only if no other of its group has one.
+    """
+    key = F.xxhash64(F.col(f"`{doc_id}`"), F.xxhash64(F.col(f"`{text}`")))
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("key"))
+    found = _grouped(docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text")), width, min_percent)
+    found = found.select("group", "id", F.xxhash64("id", "text_key").alias("key"))
+    first = found.filter("group is not null").groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"))
+    kept = first.select("first.key").union(found.filter("group is null").select("key"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+
+
+def _grouped(rows: DataFrame, width: int, min_percent: int) -> DataFrame:
+    """Each row's ``id``, ``text_key``, ``n_shingles``, ``component_id`` and ``group``, null without words."""
+    rows = rows.withColumn("text_key", F.xxhash64("text"))
     kind = rows.schema["id"].dataType.simpleString()
     sketches = stored(rows.mapInArrow(_sketch(width), f"id {kind}, {_SKETCH}"))
     classes = (
@@ -212,7 +235,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: in
     components = connected_components(links)
     more = _similar(_still_apart(members, traits, components, min_percent), sets, min_percent)
     components = connected_components(links.union(more))
-    return _labelled(sketches, classes, components).withColumnRenamed("id", doc_id)
+    return _labelled(sketches, classes, components)
 
 
 def _labelled(sketches: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
@@ -220,11 +243,12 @@ def _labelled(sketches: DataFrame, classes: DataFrame, components: DataFrame) ->
     named = classes.select("set_key", "smallest", "copies").join(linked, "set_key", "left")
     smallest = named.filter("component is not null").groupBy("component").agg(F.min("smallest").alias("least"))
     groups = named.filter("component is not null or copies > 1").join(smallest, "component", "left")
-    groups = groups.select("set_key", F.coalesce("least", "smallest").alias("component_id"), F.lit(True).alias("grouped"))
-    rows = sketches.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
-    component: Column = F.when(F.col("grouped"), F.col("component_id")).otherwise(F.col("id"))
-    out = rows.join(groups, "set_key", "left").select("id", "n_shingles", component.alias("component_id"))
-    return out.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
+    groups = groups.select("set_key", F.coalesce("component", "set_key").alias("grouped"), F.coalesce("least", "smallest").alias("component_id"))
+    rows = sketches.select("id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
+    component = F.when(F.col("grouped").isNotNull(), F.col("component_id")).otherwise(F.col("id"))
+    return rows.join(groups, "set_key", "left").select(
+        "id", "text_key", "n_shingles", component.alias("component_id"), F.coalesce("grouped", "set_key").alias("group")
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

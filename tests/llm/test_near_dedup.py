@@ -2,7 +2,7 @@ import random
 import re
 
 from casecost.llm.components import connected_components
-from casecost.llm.near_dedup import near_duplicate_groups, near_duplicates
+from casecost.llm.near_dedup import near_duplicate_groups, near_duplicates, without_near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -78,6 +78,16 @@ def test_missing_and_repeated_ids(spark):
     assert got == sorted(map(str, [(None, 3, False), (5, 3, False), (5, 3, False), (3, 3, True), (None, None, True), (None, None, True)]))
 
 
+def test_one_document_of_each_group_stays(spark):
+    """Rows made up for the test, with repeated and missing ids and a column named like one of the operator's."""
+    text = "the same seven words in every row"
+    rows = [(9, text, 1), (4, text, 2), (4, text, 2), (4, "another text under a used id", 3), (None, text, 4), (None, "no id at all here", 5), (6, None, 6), (7, "", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int")
+    got = without_near_duplicates(docs)
+    assert got.columns == docs.columns
+    assert sorted(r.key for r in got.collect()) == [2, 3, 5, 6, 7]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
