@@ -3,21 +3,27 @@
     python -m casecost case_billing /data/hospital --start 2025-05-01 --end 2025-05-31 \
         --output /reports/case_billing_2025_05
 
+    python -m casecost case_profitability /data/hospital --levy-name "A. SILVA" \
+        --rule revenue_tax_rate=0.14 --storage /reports/profitability
+
 The job reads the source tables under the given folder. With ``--output``
 the result is written there as Parquet (replacing what was there), else its
-row count and first rows are printed. ``--list`` shows the jobs.
+row count and first rows are printed. ``--storage`` names the folder where
+backfills, merged tables, run folders and streams keep what they resume from.
+``--list`` shows the jobs.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from casecost import jobs
-from casecost.params import Period
+from casecost.params import Period, ProfitRules
 from casecost.sources.sinks import export_report
 from casecost.streaming import jobs as streaming_jobs
 
@@ -34,6 +40,37 @@ def available() -> dict:
     return out
 
 
+def _rules(settings: list[str], levy_names: list[str] | None) -> ProfitRules:
+    changed: dict = {"levy_names": tuple(levy_names)} if levy_names else {}
+    kinds = {f.name: type(f.default) for f in fields(ProfitRules) if f.name != "levy_names"}
+    for setting in settings:
+        name, _, value = setting.partition("=")
+        if name not in kinds:
+            raise ValueError(f"no rule {name!r}; there are {', '.join(kinds)}")
+        try:
+            changed[name] = kinds[name](value)
+        except ArithmeticError:
+            raise ValueError(f"rule {name} needs a number, not {value!r}") from None
+    return ProfitRules(**changed)
+
+
+def _job_arguments(args: argparse.Namespace, takes: set[str]) -> dict:
+    """The options given, by the names of the job's parameters."""
+    given = {}
+    if args.rule or (args.levy_name and "levy_names" not in takes):
+        given["rules"] = _rules(args.rule, args.levy_name)
+    elif args.levy_name:
+        given["levy_names"] = args.levy_name
+    for name, value in (("first", args.first_month), ("last", args.last_month), ("rerun", args.rerun_month)):
+        if value:
+            given[name] = value
+    if args.storage:
+        given[next((x for x in ("output", "output_root", "root") if x in takes), "storage")] = args.storage
+    if unknown := set(given) - takes:
+        raise ValueError(f"takes no {', '.join(sorted(unknown))}")
+    return given
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m casecost", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?")
@@ -41,6 +78,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--start", type=date.fromisoformat)
     parser.add_argument("--end", type=date.fromisoformat)
     parser.add_argument("--whole-end-day", action="store_true")
+    parser.add_argument("--first-month", type=date.fromisoformat, help="first month of a backfill (any day of it)")
+    parser.add_argument("--last-month", type=date.fromisoformat)
+    parser.add_argument("--rerun-month", type=date.fromisoformat, action="append", help="compute a stored month again")
+    parser.add_argument("--levy-name", action="append", help="physician who owes the anesthesia levy (repeatable)")
+    parser.add_argument("--rule", action="append", default=[], metavar="NAME=VALUE", help="a constant of the profitability report")
+    parser.add_argument("--storage")
     parser.add_argument("--output")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -56,6 +99,10 @@ def main(argv: list[str] | None = None) -> None:
         if "period" not in inspect.signature(fn).parameters:
             parser.error(f"{args.job} takes no period")
         kwargs["period"] = Period(args.start, args.end, args.whole_end_day)
+    try:
+        kwargs |= _job_arguments(args, set(inspect.signature(fn).parameters))
+    except ValueError as problem:
+        parser.error(f"{args.job}: {problem}")
     spark = SparkSession.builder.appName(f"casecost-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     df = fn(spark, args.source_dir, **kwargs)
     if args.output:

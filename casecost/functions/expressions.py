@@ -74,9 +74,11 @@ def duration_hours(start: Column | str, end: Column | str) -> Column:
     """Hours from ``start`` to ``end`` as a double.
 
     Negative when the end precedes the start; null if either is null.
-    Timestamps carry no zone, so no daylight-saving shift applies.
+    Timestamps carry no zone and are subtracted as they stand, so no
+    daylight-saving shift applies, whatever the session's time zone.
     """
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end)) / F.lit(MICROS_PER_HOUR)
+    seconds = (_c(end) - _c(start)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint") / F.lit(MICROS_PER_HOUR)
 
 
 def round_hours(x: Column | str) -> Column:

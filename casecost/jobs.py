@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from casecost.functions.expressions import duration_hours, normalize_name, round_hours
 from casecost.operators import analytics, billing, cases, margin, materials, quality
-from casecost.operators.relational import case_sort_columns, filter_in, filter_not_null, preview_report
+from casecost.operators.relational import filter_in, filter_not_null, preview_report
 from casecost.params import ALL_TIME, ISSUE_OP, RETURN_OP, MarginAssumptions, Months, Period, ProfitRules
 from casecost.plans import history, reports
 from casecost.sources import sinks
-from casecost.sources.tables import parquet_tables, scan_table
-from casecost.sources.workspace import work_path
+from casecost.sources.tables import SourceTables, parquet_tables, scan_table
+from casecost.sources.workspace import computed_once, work_path
 
 
 def _t(spark: SparkSession, source_dir: str):
@@ -46,10 +46,9 @@ def _out(spark, output, *parts):
 
 def case_billing(spark: SparkSession, source_dir: str, period=ALL_TIME, output: str | None = None) -> DataFrame:
     """Case billing report, written to ``output`` (replacing the last one)."""
-    df = reports.case_billing(_t(spark, source_dir), period)
-    path = sinks.export_report(df, _out(spark, output, "reports", "case_billing"))
-    back = spark.read.parquet(path)
-    return back.orderBy(*case_sort_columns(back))
+    df = computed_once(reports.case_billing(_t(spark, source_dir), period))
+    sinks.export_report(df, _out(spark, output, "reports", "case_billing"))
+    return df
 
 
 def case_header(spark: SparkSession, source_dir: str, period=ALL_TIME) -> DataFrame:
@@ -64,17 +63,15 @@ def case_profitability(spark: SparkSession, source_dir: str, period=ALL_TIME,
                        rules: ProfitRules = ProfitRules(), output_root: str | None = None) -> DataFrame:
     """Case profitability report, written as a new run folder ``yyyyMMdd_HHmmss``."""
     root = _out(spark, output_root, "runs", "case_profitability")
-    df = reports.case_profitability(_t(spark, source_dir), period, rules)
+    df = computed_once(reports.case_profitability(_t(spark, source_dir), period, rules))
     sinks.export_run(df, root, sinks.fresh_run_time(spark, root))
-    # Files read back lose the row order, and the sort key is not published,
-    # so the sorted report itself is returned.
     return df
 
 
 def admission_margin(spark: SparkSession, source_dir: str, period=ALL_TIME,
                      assumptions: MarginAssumptions = MarginAssumptions(), output: str | None = None) -> DataFrame:
     """Admission margin report, written as CSV with a header at one fixed path."""
-    df = reports.admission_margin(_t(spark, source_dir), period, assumptions)
+    df = computed_once(reports.admission_margin(_t(spark, source_dir), period, assumptions))
     sinks.export_report(df, _out(spark, output, "reports", "admission_margin"), "csv")
     return df
 
@@ -91,7 +88,7 @@ def case_profitability_formatted(spark: SparkSession, source_dir: str, period=AL
     The numeric report is stored as Parquet with the currency columns tagged
     in their metadata; the text rendering is stored as CSV with a header.
     """
-    df = reports.case_profitability(_t(spark, source_dir), period, rules)
+    df = computed_once(reports.case_profitability(_t(spark, source_dir), period, rules))
     money = [c for c in reports.PROFITABILITY_COLUMNS if c not in TEXT_KEPT]
     base = _out(spark, output, "reports", "case_profitability_formatted")
     sinks.export_report(sinks.tag_currency(df, money), f"{base}/numeric")
@@ -128,12 +125,12 @@ def charge_totals(spark: SparkSession, source_dir: str, period=ALL_TIME) -> Data
 
 def billing_buckets(spark: SparkSession, source_dir: str, period=ALL_TIME) -> DataFrame:
     t = _t(spark, source_dir)
-    return billing.billing_buckets(t.charges, t.lookup("services"), t.surgeries, period, t.fits_broadcast("surgeries"))
+    return billing.billing_buckets(t.charges, t.lookup("services"), t.surgeries, period)
 
 
 def extended_buckets(spark: SparkSession, source_dir: str, period=ALL_TIME) -> DataFrame:
     t = _t(spark, source_dir)
-    return billing.extended_buckets(t.charges, t.lookup("services"), t.surgeries, period, t.fits_broadcast("surgeries"))
+    return billing.extended_buckets(t.charges, t.lookup("services"), t.surgeries, period)
 
 
 def net_materials(spark: SparkSession, source_dir: str, period=ALL_TIME) -> DataFrame:
@@ -183,7 +180,7 @@ def classify_charges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flag_surgical_charges(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
-    return billing.flag_surgical_charges(t.charges, t.surgeries, t.fits_broadcast("surgeries"))
+    return billing.flag_surgical_charges(t.charges, t.surgeries)
 
 
 def price_stock_moves(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -296,8 +293,7 @@ def open_or_reversed_surgeries(spark: SparkSession, source_dir: str, period=ALL_
 
 def double_bucketed_lines(spark: SparkSession, source_dir: str, period=ALL_TIME) -> DataFrame:
     t = _t(spark, source_dir)
-    return billing.double_bucketed_lines(t.charges, t.lookup("services"), t.surgeries, period,
-                                         t.fits_broadcast("surgeries"))
+    return billing.double_bucketed_lines(t.charges, t.lookup("services"), t.surgeries, period)
 
 
 # ---------------------------------------------------------------- summaries
@@ -412,27 +408,45 @@ def stay_episode_chains(spark: SparkSession, source_dir: str, link_hours: int =
 # ---------------------------------------------------------------- stored tables
 
 
+def _derive_once(t: SourceTables, insured: bool = True) -> SourceTables:
+    """``t`` with what every month needs from all history, computed the first time."""
+    if "surgical_keys" not in t.derived:
+        t.derived["surgical_keys"] = computed_once(billing.surgical_keys(t.surgeries))
+    if insured and "insured_services" not in t.derived:
+        lines = billing.insured_services(t.charges, t.lookup("services"), t.service_orders, t.lookup("payers"))
+        t.derived["insured_services"] = computed_once(lines)
+    return t
+
+
 def monthly_case_billing_backfill(spark: SparkSession, source_dir: str, first: date | None = None,
-                                  last: date | None = None, output: str | None = None) -> DataFrame:
-    """Case billing for every calendar month, one stored partition per month."""
+                                  last: date | None = None, output: str | None = None,
+                                  rerun: tuple[date, ...] = ()) -> DataFrame:
+    """Case billing for every calendar month, each stored once.
+
+    A later run computes only months not stored yet and those of ``rerun``.
+    """
     t = _t(spark, source_dir)
     first, last = history.month_range(t.surgeries, "started_at", first, last)
-    root = _out(spark, output, "backfill", "case_billing_" + _tag(source_dir, first, last))
+    root = _out(spark, output, "backfill", "case_billing_" + _tag(source_dir))
     return history.backfill(spark, root, Months(first, last),
-                            lambda a, b: reports.case_billing_frame(t, Months(a, b)))
+                            lambda a, b: reports.case_billing_frame(_derive_once(t), Months(a, b)), rerun)
 
 
 def monthly_profitability_backfill(spark: SparkSession, source_dir: str, first: date | None = None,
                                    last: date | None = None, rules: ProfitRules = ProfitRules(),
-                                   output: str | None = None) -> DataFrame:
-    """Case profitability for every calendar month, one stored partition per month."""
+                                   output: str | None = None, rerun: tuple[date, ...] = ()) -> DataFrame:
+    """Case profitability for every calendar month, each stored once.
+
+    A later run computes only months not stored yet and those of ``rerun``. Other
+    ``rules`` have months of their own, in another folder under ``output``.
+    """
     t = _t(spark, source_dir)
     first, last = history.month_range(t.surgeries, "started_at", first, last)
-    root = _out(spark, output, "backfill", "profitability_" + _tag(source_dir, first, last, rules))
+    root = _out(spark, output, "backfill", "profitability_" + _tag(source_dir)) + "/rules_" + _tag(rules)
     cols = ["month", *reports.CASE_KEY, "physician", "procedure", "net_revenue", "total_costs",
             "total_gain", "anesthesia_levy", "rounded_hours", "revenue_per_hour"]
     return history.backfill(spark, root, Months(first, last),
-                            lambda a, b: reports.case_profitability_frame(t, Months(a, b), rules).select(*cols))
+                            lambda a, b: reports.case_profitability_frame(_derive_once(t, insured=False), Months(a, b), rules).select(*cols), rerun)
 
 
 def case_billing_upsert(spark: SparkSession, source_dir: str, periods: list[Period] | None = None,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casecost.functions.expressions import line_amount
+from casecost.functions.expressions import duration_hours, line_amount
 from casecost.params import MONEY_SUM
 
 ORDER_KEY = ["order_no", "order_series"]
@@ -86,11 +86,9 @@ def payer_month_over_month(mix: DataFrame) -> DataFrame:
     The previous month is matched by calendar (a payer absent that month has
     no previous amount), with a null payer name treated as one payer.
     """
-    prev = mix.select(
-        F.add_months("month", 1).alias("_m"), F.col("payer_name").alias("_p"),
-        F.col("amount").alias("previous_amount"),
-    )
-    joined = mix.join(prev, (mix["month"] == prev["_m"]) & mix["payer_name"].eqNullSafe(prev["_p"]), "left")
+    months = Window.partitionBy("payer_name").orderBy("month")
+    adjacent = F.lag("month").over(months) == F.add_months("month", -1)
+    joined = mix.withColumn("previous_amount", F.when(adjacent, F.lag("amount").over(months)))
     return joined.select(
         "month", "payer_name", "amount", "previous_amount",
         (F.col("amount") - F.col("previous_amount")).cast("decimal(25,7)").alias("change"),
@@ -127,7 +125,7 @@ def operating_room_hours_by_physician(monthly_header: DataFrame) -> DataFrame:
     ``monthly_header`` is the case header computed with every month as its
     own period.
     """
-    h = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at")) / F.lit(3_600_000_000.0)
+    h = duration_hours("started_at", "ended_at")
     return monthly_header.groupBy("month", "physician").agg(
         F.count("*").alias("cases"),
         F.coalesce(F.sum(h), F.lit(0.0)).alias("hours"),
@@ -205,7 +203,7 @@ def late_posting_profile(charges: DataFrame, admissions: DataFrame, thresholds:
     lines is split over tasks.
     """
     stays = admissions.filter(F.col("discharged_at").isNotNull()).select("admission_id", "discharged_at")
-    days = F.timestamp_diff("MICROSECOND", F.col("discharged_at"), F.col("executed_at")) / F.lit(86_400_000_000.0)
+    days = duration_hours("discharged_at", "executed_at") / 24
     late = (
         charges.filter(F.col("executed_at").isNotNull())
         .join(stays, "admission_id", "inner")

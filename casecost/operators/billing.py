@@ -75,21 +75,17 @@ def surgical_codes_by_order(surgeries: DataFrame) -> DataFrame:
     )
 
 
-def with_surgery_flag(lines: DataFrame, surgeries: DataFrame, broadcast_keys: bool = False) -> DataFrame:
+def with_surgery_flag(lines: DataFrame, surgeries: DataFrame) -> DataFrame:
     """Adds ``_is_surgery`` to charge lines.
 
-    Two plans give the same flag. With ``broadcast_keys`` (surgeries known to
-    be small) the distinct (order, code) keys are broadcast and probed by
-    every line where it is. Otherwise lines meet one row per order holding
-    its code set: both sides are shuffled on the order key only, and a later
-    per-order aggregate reuses that partitioning instead of shuffling again.
+    Lines meet one row per order that holds its code set: both sides are
+    shuffled on the order key only, and a later per-order aggregate reuses that
+    partitioning instead of shuffling again.
     """
     code_type = surgeries.schema["service_code"].dataType
-    collated = getattr(code_type, "collation", "UTF8_BINARY") != "UTF8_BINARY"
-    if broadcast_keys or collated:
+    if getattr(code_type, "collation", "UTF8_BINARY") != "UTF8_BINARY":
         # Code sets cannot hold collated text, so collated codes join on keys.
         keys = surgical_keys(surgeries).withColumn("_is_surgery", F.lit(True))
-        keys = F.broadcast(keys) if broadcast_keys else keys
         flagged = lines.join(keys, ["order_no", "order_series", "service_code"], "left")
         return flagged.withColumn("_is_surgery", F.coalesce(F.col("_is_surgery"), F.lit(False)))
     flagged = lines.join(surgical_codes_by_order(surgeries), ORDER_KEY, "left")
@@ -97,11 +93,11 @@ def with_surgery_flag(lines: DataFrame, surgeries: DataFrame, broadcast_keys: bo
     return flagged.withColumn("_is_surgery", is_surgery).drop("_surgical_codes")
 
 
-def flag_surgical_charges(charges: DataFrame, surgeries: DataFrame, broadcast_keys: bool = False) -> DataFrame:
+def flag_surgical_charges(charges: DataFrame, surgeries: DataFrame) -> DataFrame:
     """Every charge line with ``is_surgery`` = 1 when a surgery of any date shares
     its order_no, order_series and service_code, else 0. Service type,
     admission and patient are ignored; null keys never match."""
-    flagged = with_surgery_flag(charges, surgeries, broadcast_keys)
+    flagged = with_surgery_flag(charges, surgeries)
     return flagged.select(*charges.columns, F.col("_is_surgery").cast("int").alias("is_surgery"))
 
 
@@ -121,15 +117,14 @@ def charge_totals(charges: DataFrame, services: DataFrame, scope=ALL_TIME) -> Da
     )
 
 
-def bucketed_lines(charges: DataFrame, services: DataFrame, surgeries: DataFrame, scope=ALL_TIME,
-                   broadcast_keys: bool = False) -> DataFrame:
+def bucketed_lines(charges: DataFrame, services: DataFrame, surgeries: DataFrame, scope=ALL_TIME) -> DataFrame:
     """Charge lines of the period with their label, amount and surgery flag.
 
-    Without ``broadcast_keys`` lines are shuffled once, on the order key, and
-    callers aggregate per order on that same partitioning.
+    Lines are shuffled once, on the order key, and callers aggregate per order
+    on that same partitioning.
     """
     lines = scope.restrict(charges, "executed_at").join(labels_of(services), SERVICE_KEY, "left")
-    return with_surgery_flag(lines.withColumn("_amount", line_amount()), surgeries, broadcast_keys)
+    return with_surgery_flag(lines.withColumn("_amount", line_amount()), surgeries)
 
 
 def _bucket_sums(buckets: Mapping[str, str]) -> list[Column]:
@@ -140,19 +135,17 @@ def _bucket_sums(buckets: Mapping[str, str]) -> list[Column]:
     return sums + [F.sum(F.when(F.col("_is_surgery"), F.col("_amount"))).alias("surgery")]
 
 
-def _buckets(charges, services, surgeries, scope, buckets: Mapping[str, str], order: list[str],
-             broadcast_keys: bool) -> DataFrame:
+def _buckets(charges, services, surgeries, scope, buckets: Mapping[str, str], order: list[str]) -> DataFrame:
     grain = list(scope.grain)
     keys = grain + ["admission_id", "order_no", "order_series"]
-    lines = bucketed_lines(charges, services, surgeries, scope, broadcast_keys)
+    lines = bucketed_lines(charges, services, surgeries, scope)
     agg = lines.groupBy(*keys).agg(*_bucket_sums(buckets))
     return agg.select(
         *keys, *[F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM).alias(c) for c in order]
     )
 
 
-def billing_buckets(charges: DataFrame, services: DataFrame, surgeries: DataFrame, scope=ALL_TIME,
-                    broadcast_keys: bool = False) -> DataFrame:
+def billing_buckets(charges: DataFrame, services: DataFrame, surgeries: DataFrame, scope=ALL_TIME) -> DataFrame:
     """Overnight, hospital, anesthesia and surgery amounts per admission and order.
 
     Labels are compared exactly. A line labelled with a fixed bucket whose
@@ -160,14 +153,13 @@ def billing_buckets(charges: DataFrame, services: DataFrame, surgeries: DataFram
     bucket are ignored; an empty bucket is 0.
     """
     return _buckets(charges, services, surgeries, scope, FIXED_BUCKETS,
-                    ["overnight", "hospital", "anesthesia", "surgery"], broadcast_keys)
+                    ["overnight", "hospital", "anesthesia", "surgery"])
 
 
-def extended_buckets(charges: DataFrame, services: DataFrame, surgeries: DataFrame, scope=ALL_TIME,
-                     broadcast_keys: bool = False) -> DataFrame:
+def extended_buckets(charges: DataFrame, services: DataFrame, surgeries: DataFrame, scope=ALL_TIME) -> DataFrame:
     """The four buckets plus the plan and the three tax-labelled buckets."""
     return _buckets(charges, services, surgeries, scope, {**FIXED_BUCKETS, **EXTRA_BUCKETS},
-                    ["overnight", "hospital", "anesthesia", "surgery", *EXTRA_BUCKETS], broadcast_keys)
+                    ["overnight", "hospital", "anesthesia", "surgery", *EXTRA_BUCKETS])
 
 
 def case_bucket_lines(lines: DataFrame) -> DataFrame:
@@ -184,11 +176,10 @@ def case_bucket_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def double_bucketed_lines(charges: DataFrame, services: DataFrame, surgeries: DataFrame, scope=ALL_TIME,
-                          broadcast_keys: bool = False) -> DataFrame:
+def double_bucketed_lines(charges: DataFrame, services: DataFrame, surgeries: DataFrame, scope=ALL_TIME) -> DataFrame:
     """Lines of the period in a fixed bucket that are also surgery lines, so the
     reports count them twice."""
-    lines = bucketed_lines(charges, services, surgeries, scope, broadcast_keys)
+    lines = bucketed_lines(charges, services, surgeries, scope)
     return lines.filter(F.col("_is_surgery") & F.col("label").isin(list(FIXED_BUCKETS.values()))).select(
         "admission_id", "order_series", "order_no", "service_type", "service_code", "label",
         F.col("_amount").alias("amount"),

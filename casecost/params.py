@@ -76,18 +76,21 @@ class Period:
     By default a timestamp is in the period when ``start 00:00:00 <= t <=
     end 00:00:00``: the end day itself is cut at midnight, as in the original
     reports. ``whole_end_day=True`` keeps the whole last day instead.
-    A start after the end selects nothing.
+    A start after the end selects nothing. Without a start or an end that side
+    is open; rows without a time are never in a period.
     """
 
-    start: date
-    end: date
+    start: date | None
+    end: date | None
     whole_end_day: bool = False
 
     grain: tuple[str, ...] = field(default=(), init=False)
 
     def condition(self, ts: Column | str) -> Column:
         c = F.col(ts) if isinstance(ts, str) else ts
-        lower = c >= _ts(self.start)
+        lower = c >= _ts(self.start) if self.start else c.isNotNull()
+        if self.end is None:
+            return lower
         if self.whole_end_day:
             return lower & (c < _ts(self.end + timedelta(days=1)))
         return lower & (c <= _ts(self.end))
@@ -97,7 +100,7 @@ class Period:
         return df.filter(self.condition(ts))
 
     @property
-    def label_start(self) -> date:
+    def label_start(self) -> date | None:
         return self.start
 
 
@@ -143,8 +146,8 @@ class Months:
         return out
 
 
-# The reports' default scope: a period wide enough to hold any history.
-ALL_TIME = Period(date(1900, 1, 1), date(2999, 12, 31))
+# The reports' default scope: all history.
+ALL_TIME = Period(None, None)
 
 
 @dataclass(frozen=True)

@@ -56,7 +56,7 @@ def attach_stay_totals(header: DataFrame, totals: DataFrame, grain: tuple[str, .
 def _with_buckets(t: SourceTables, scope, extended: bool) -> DataFrame:
     header = case_header(t, scope)
     make = billing.extended_buckets if extended else billing.billing_buckets
-    buckets = make(t.charges, t.lookup("services"), t.surgeries, scope, t.fits_broadcast("surgeries"))
+    buckets = make(t.charges, t.lookup("services"), t.derived.get("surgical_keys", t.surgeries), scope)
     names = BUCKETS + (EXTRA if extended else [])
     return attach_order_totals(header, buckets, scope.grain).withColumns(_zero(names))
 
@@ -67,7 +67,9 @@ def _stay_totals(t: SourceTables, scope, with_insured: bool) -> list[tuple[DataF
     )
     out = [(mats, tuple(scope.grain))]
     if with_insured:
-        ins = billing.insured_services(t.charges, t.lookup("services"), t.service_orders, t.lookup("payers"))
+        ins = t.derived.get("insured_services")
+        if ins is None:
+            ins = billing.insured_services(t.charges, t.lookup("services"), t.service_orders, t.lookup("payers"))
         out.append((ins, ()))
     return out
 
@@ -146,7 +148,7 @@ def admission_margin(t: SourceTables, scope=ALL_TIME, assumptions: MarginAssumpt
 def case_billing_lines(t: SourceTables, scope=ALL_TIME) -> DataFrame:
     """Each charge line behind a case's bucket amounts, one row per (line, bucket)."""
     grain = list(scope.grain)
-    lines = billing.bucketed_lines(t.charges, t.lookup("services"), t.surgeries, scope, t.fits_broadcast("surgeries"))
+    lines = billing.bucketed_lines(t.charges, t.lookup("services"), t.surgeries, scope)
     tagged = billing.case_bucket_lines(lines).drop("patient_id")
     keys = case_header(t, scope).select(*grain, *CASE_KEY)
     return tagged.join(keys, grain + ["admission_id", "order_no", "order_series"], "inner").select(
@@ -230,7 +232,7 @@ def anesthesia_levy_by_physician(t: SourceTables, levy_names: DataFrame, scope=A
     """
     df = case_bucket_billing(t, scope).withColumn("physician", normalize_name("physician"))
     names = levy_names.select(F.col("name").alias("physician")).distinct()
-    rate = F.lit(str(rules.anesthesia_levy_rate)).cast("decimal(3,2)")
+    rate = F.lit(str(rules.anesthesia_levy_rate)).cast("decimal(9,8)")
     agg = df.join(names, "physician", "left_semi").groupBy(*scope.grain, "physician").agg(
         F.count("*").alias("cases"), F.sum("anesthesia").cast("decimal(34,7)").alias("anesthesia")
     )

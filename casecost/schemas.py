@@ -86,11 +86,8 @@ KEYS: dict[str, tuple[str, ...]] = {
 # Catalogues keep a fixed size whatever the volume of activity, so lookups
 # into them may be broadcast once their row count is checked.
 CATALOGUES = ("services", "materials", "payers", "providers")
-CATALOGUE_MAX_ROWS = 2_000_000
-CATALOGUE_MAX_BYTES = 64 * 1024 * 1024
-# Growing tables whose stored size is below this may have small derived key
-# sets broadcast; above it, plans shuffle.
-FACT_BROADCAST_BYTES = 16 * 1024 * 1024
+CATALOGUE_MAX_ROWS = 200_000
+CATALOGUE_MAX_BYTES = 8 * 1024 * 1024
 
 # Tables whose key identifies a row (catalogues and headers).
 KEYED_TABLES = (

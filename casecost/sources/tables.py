@@ -23,7 +23,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from casecost.schemas import CATALOGUE_MAX_BYTES, CATALOGUE_MAX_ROWS, CATALOGUES, FACT_BROADCAST_BYTES, SCHEMAS
+from casecost.schemas import CATALOGUE_MAX_BYTES, CATALOGUE_MAX_ROWS, CATALOGUES, SCHEMAS
 from casecost.sources.workspace import stored_bytes, stored_version
 
 
@@ -109,7 +109,8 @@ class SourceTables:
         self._collation = collation
         self._frames: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
-        self._fits: dict[tuple[str, int], bool] = {}
+        #: Tables derived once for several reports: ``insured_services``, ``surgical_keys``.
+        self.derived: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -138,15 +139,6 @@ class SourceTables:
                 self._small[name] = self.table(name).count() <= CATALOGUE_MAX_ROWS
         return self._small[name]
 
-    def fits_broadcast(self, name: str, max_bytes: int = FACT_BROADCAST_BYTES) -> bool:
-        """Whether a growing table is small enough to broadcast derived keys of
-        it, judged from stored bytes (no job). Unknown sizes count as large."""
-        key = (name, max_bytes)
-        if key not in self._fits:
-            size = self._stored_bytes(name) if self._stored_bytes else None
-            self._fits[key] = size is not None and size <= max_bytes
-        return self._fits[key]
-
     def lookup(self, name: str) -> DataFrame:
         """A catalogue for joining onto a large table.
 

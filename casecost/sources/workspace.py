@@ -8,20 +8,33 @@ session without that setting gets a private scratch folder of its own.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The session's shared work folder (its checkpoint directory)."""
+    """The session's shared work folder: the configured checkpoint folder itself.
+
+    Spark keeps its own checkpoints in a new folder below it for each session;
+    what jobs store beside that is found again by later sessions.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
+    if not sc.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="casecost-"))
-        root = sc.getCheckpointDir()
-    return root.rstrip("/")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="casecost-"))
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df``, computed now and kept in the shared work folder, in the same order.
+
+    Uses of the result read it back, also after an executor is lost.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -47,6 +60,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def completed(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """Numbered folders ``<prefix><number>-<anything>`` under ``root`` whose write
+    finished, by number. A number written twice counts once."""
+    found = {}
+    for name in list_dirs(spark, root):
+        if name.startswith(prefix) and exists(spark, f"{root}/{name}/_SUCCESS"):
+            found.setdefault(int(name.removeprefix(prefix).split("-")[0]), name)
+    return dict(sorted(found.items()))
+
+
+def numbered(root: str, prefix: str, number: int) -> str:
+    """A new folder for what :func:`completed` lists; an unfinished one is never reused."""
+    return f"{root}/{prefix}{number:012d}-{uuid.uuid4().hex[:8]}"
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int | None:
     """Bytes stored under ``path`` from file-system metadata, None if absent."""
     p, fs = _fs(spark, path)

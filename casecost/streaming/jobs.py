@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
-from casecost.functions.expressions import line_amount, signed_amount, try_int
+from casecost.functions.expressions import duration_hours, line_amount, signed_amount, try_int
 from casecost.operators import billing
 from casecost.operators.materials import priced_move_types
 from casecost.params import ALL_TIME, FIXED_BUCKETS, MONEY_SUM
@@ -166,9 +166,12 @@ def streaming_charge_dedup(spark: SparkSession, source_dir: str, root: str | Non
 
 
 def row_digest(df: DataFrame) -> F.Column:
-    """SHA-256 of a row's values in a canonical text form (nulls kept distinct
-    from empty text), as a compact identity for exact repeats."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    """SHA-256 of a row's values as text, as a compact identity for exact repeats.
+
+    Values become text one by one, which keeps every digit of a timestamp; nulls
+    stay distinct from empty text.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in df.columns])), 256)
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
@@ -188,7 +191,7 @@ def late_charge_stream(charges: DataFrame, admissions: DataFrame, hours: int = L
     """Charge lines executed more than ``hours`` after their stay's discharge."""
     stays = admissions.filter(F.col("discharged_at").isNotNull()).select("admission_id", "discharged_at")
     late = F.col("executed_at") > F.col("discharged_at") + F.expr(f"INTERVAL {int(hours)} HOURS")
-    days = F.timestamp_diff("MICROSECOND", F.col("discharged_at"), F.col("executed_at")) / F.lit(86_400_000_000.0)
+    days = duration_hours("discharged_at", "executed_at") / 24
     return charges.join(stays, "admission_id", "inner").filter(late).select(
         "admission_id", "order_series", "order_no", "service_code", "executed_at", "discharged_at",
         days.alias("days_late"),

@@ -5,23 +5,22 @@ time; each stream reads its files in arrival order and remembers which it has
 read in its checkpoint.
 
 ``KeyedTable`` is the output of an aggregating stream. Each micro-batch
-writes the groups it changed, with their full new values, into its own
-``epoch=<id>`` folder; a replayed batch after a restart overwrites the same
-folder, so nothing is counted twice. Readers see, per key, the row of the
-latest epoch (merge on read). ``compact`` folds the epochs written so far
-into a snapshot that later reads start from.
+writes the groups it changed, with their full new values, into an
+``epoch=<id>-<attempt>`` folder. Readers take one finished attempt of each
+epoch, so a batch replayed after a restart counts once and an unfinished write
+never. They see, per key, the row of the latest epoch (merge on read).
+``compact`` folds the epochs written so far into a snapshot that later reads
+start from.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casecost.schemas import SCHEMAS
 from casecost.sources.tables import conform
-from casecost.sources.workspace import list_dirs
+from casecost.sources.workspace import completed, is_file, numbered
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -35,22 +34,29 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def table_stream_path(source_dir: str, name: str) -> str:
+def table_stream_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Path a stream of table ``name`` reads: its folder, or a glob that
     matches exactly its single stored file."""
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
-    if os.path.isfile(path):
+    if is_file(spark, path):
         return path[:-1] + "[t]"
     return path
 
 
 def read_table_stream(spark: SparkSession, source_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one source table with its declared schema."""
+    """Stream the files of one source table with its declared schema.
+
+    Files that are there already are checked first: a missing column or an
+    unreadable type stops the stream before it starts.
+    """
+    path = table_stream_path(spark, source_dir, name)
+    stored = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    conform(stored, SCHEMAS[name], name)
     r = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return conform(r.parquet(table_stream_path(source_dir, name)), SCHEMAS[name], name)
+    return conform(r.parquet(path), SCHEMAS[name], name)
 
 
 class KeyedTable:
@@ -62,40 +68,41 @@ class KeyedTable:
         self.key = list(key)
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/epoch={int(epoch_id):012d}")
+        if int(epoch_id) not in self._epochs():
+            batch.write.parquet(numbered(self.root, "epoch=", int(epoch_id)))
 
-    def _epochs(self) -> list[int]:
-        return sorted(int(n.split("=")[1]) for n in list_dirs(self.spark, self.root) if n.startswith("epoch="))
+    def _epochs(self) -> dict[int, str]:
+        return completed(self.spark, self.root, "epoch=")
 
-    def _snapshots(self) -> list[int]:
-        return sorted(int(n.split("=")[1]) for n in list_dirs(self.spark, f"{self.root}/_snapshots")
-                      if n.startswith("through="))
+    def _snapshots(self) -> dict[int, str]:
+        return completed(self.spark, f"{self.root}/_snapshots", "through=")
 
     def last_epoch(self) -> int:
-        epochs = self._epochs()
-        return epochs[-1] if epochs else -1
+        return max(self._epochs(), default=-1)
 
-    def rows_after(self, epoch: int) -> DataFrame | None:
-        """Rows written by the epochs after ``epoch`` (the groups they changed)."""
-        later = [f"{self.root}/epoch={e:012d}" for e in self._epochs() if e > epoch]
+    def _written(self, after: int) -> DataFrame | None:
+        """What the epochs after ``after`` wrote, each row with its ``epoch``."""
+        later = [f"{self.root}/{name}" for e, name in self._epochs().items() if e > after]
         if not later:
             return None
-        return self.spark.read.option("basePath", self.root).parquet(*later).drop("epoch")
+        rows = self.spark.read.option("basePath", self.root).parquet(*later)
+        return rows.withColumn("epoch", F.substring(F.col("epoch").cast("string"), 1, 12).cast("long"))
+
+    def rows_after(self, epoch: int) -> DataFrame | None:
+        """Rows written by the epochs after ``epoch`` (the groups they changed)."""
+        rows = self._written(epoch)
+        return rows.drop("epoch") if rows is not None else None
 
     def read(self) -> DataFrame | None:
         """Latest row per key: the newest snapshot plus the epochs after it."""
-        epochs, snaps = self._epochs(), self._snapshots()
-        if not epochs and not snaps:
-            return None
-        through = snaps[-1] if snaps else -1
-        parts = []
+        snaps = self._snapshots()
+        through = max(snaps, default=-1)
+        df = self._written(through)
         if snaps:
-            parts.append(self.spark.read.parquet(f"{self.root}/_snapshots/through={through:012d}")
-                         .withColumn("epoch", F.lit(through)))
-        later = [f"{self.root}/epoch={e:012d}" for e in epochs if e > through]
-        if later:
-            parts.append(self.spark.read.option("basePath", self.root).parquet(*later))
-        df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            base = self.spark.read.parquet(f"{self.root}/_snapshots/{snaps[through]}").withColumn("epoch", F.lit(through).cast("long"))
+            df = base if df is None else base.unionByName(df)
+        if df is None:
+            return None
         latest = Window.partitionBy(*[F.col(k) for k in self.key]).orderBy(F.col("epoch").desc())
         return (
             df.withColumn("_rank", F.row_number().over(latest))
@@ -105,16 +112,13 @@ class KeyedTable:
 
     def compact_after(self, epochs: int = 20) -> None:
         """Compact once more than ``epochs`` epochs follow the latest snapshot."""
-        snaps = self._snapshots()
-        through = snaps[-1] if snaps else -1
+        through = max(self._snapshots(), default=-1)
         if sum(1 for e in self._epochs() if e > through) > epochs:
             self.compact()
 
     def compact(self) -> None:
         """Fold everything up to the latest epoch into a snapshot, so later
         reads start from it instead of every epoch ever written."""
-        epochs = self._epochs()
-        if not epochs or (self._snapshots() and self._snapshots()[-1] >= epochs[-1]):
-            return
-        current = self.read()
-        current.write.mode("errorifexists").parquet(f"{self.root}/_snapshots/through={epochs[-1]:012d}")
+        last = self.last_epoch()
+        if last > max(self._snapshots(), default=-1):
+            self.read().write.parquet(numbered(f"{self.root}/_snapshots", "through=", last))

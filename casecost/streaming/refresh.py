@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from casecost.functions.expressions import line_amount
 from casecost.operators import billing, cases
 from casecost.params import FIXED_BUCKETS, MONEY_SUM
-from casecost.sources.workspace import list_dirs
+from casecost.sources.workspace import completed, numbered
 from casecost.sources.tables import parquet_tables
 from casecost.streaming.jobs import net_material_stream, start_keyed
 from casecost.streaming.keyed import KeyedTable, read_table_stream, use_rocksdb_state
@@ -88,11 +88,12 @@ def assemble(t, header: DataFrame, codes: DataFrame, totals: DataFrame, insured:
 
 def _consumed(spark: SparkSession, root: str) -> tuple[int, dict[str, int]]:
     """The last refresh number and, per aggregate, the last epoch it consumed."""
-    runs = sorted(int(n.split("=")[1]) for n in list_dirs(spark, f"{root}/_consumed") if n.startswith("run="))
+    runs = completed(spark, f"{root}/_consumed", "run=")
     if not runs:
         return -1, {}
-    rows = spark.read.parquet(f"{root}/_consumed/run={runs[-1]:012d}").collect()
-    return runs[-1], {r["name"]: r["through"] for r in rows}
+    last = max(runs)
+    rows = spark.read.parquet(f"{root}/_consumed/{runs[last]}").collect()
+    return last, {r["name"]: r["through"] for r in rows}
 
 
 def _affected_cases(header: DataFrame, changed: dict[str, DataFrame | None]) -> DataFrame:
@@ -155,11 +156,14 @@ def case_billing_refresh(spark: SparkSession, source_dir: str, period, root: str
         affected = _affected_cases(tables["header"], changed)
         cond = [tables["header"][k].eqNullSafe(affected[k]) for k in CASE_KEY]
         header = tables["header"].join(affected, cond, "left_semi")
-        fresh = assemble(t, header, tables["codes"], tables["totals"], tables["insured"], tables["materials"])
-        report.write_batch(fresh, last_run + 1)
+        # Only the touched orders' totals are summed again.
+        orders = header.select("admission_id", "order_no", "order_series").distinct()
+        totals = tables["totals"].join(orders, ["admission_id", "order_no", "order_series"], "left_semi")
+        fresh = assemble(t, header, tables["codes"], totals, tables["insured"], tables["materials"])
+        report.write_batch(fresh, report.last_epoch() + 1)
         marks = [(name, table.last_epoch()) for name, table in keyed.items()]
-        spark.createDataFrame(marks, "name string, through long").write.mode("errorifexists").parquet(
-            f"{root}/_consumed/run={last_run + 1:012d}"
+        spark.createDataFrame(marks, "name string, through long").write.parquet(
+            numbered(f"{root}/_consumed", "run=", last_run + 1)
         )
         report.compact_after()
     current = report.read()

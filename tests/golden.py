@@ -113,3 +113,10 @@ def golden_tables(spark, overrides: dict[str, list[tuple]] | None = None):
     data = {n: rows(n) for n in SCHEMAS}
     data.update(overrides or {})
     return frames(spark, {n: spark.createDataFrame(r, SCHEMAS[n]) for n, r in data.items()})
+
+
+def write_golden(spark, folder: str) -> None:
+    """Store the hospital's tables as Parquet under ``folder``."""
+    tables = golden_tables(spark)
+    for name in SCHEMAS:
+        tables.table(name).write.parquet(f"{folder}/{name}.parquet")

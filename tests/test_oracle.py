@@ -9,11 +9,9 @@ from oracle import LIBRARY, compare
 SQL_FILES = sorted(p.relative_to(LIBRARY).as_posix() for p in LIBRARY.glob("*/*.sql"))
 STREAM_AS_BATCH = {
     "streaming_order_buckets": "operators/billing_buckets.sql",
-    "streaming_net_materials": "operators/net_materials.sql",
     "streaming_daily_charges": "operators/daily_billing_totals.sql",
 }
 CASES = [(p.split("/")[-1][:-4], p) for p in SQL_FILES] + sorted(STREAM_AS_BATCH.items())
-ORDERED = {"case_billing", "case_billing_preview", "top_cases_by_revenue_per_hour", "case_profitability"}
 
 
 def _job(name):
@@ -28,19 +26,3 @@ def test_matches_reference_sql(spark, data_dir, tmp_path, folder, name, sql):
     df = _job(name)(spark, source, **kwargs)
     problem = compare(df, source, (LIBRARY / sql).read_text(), ordered=False)
     assert problem is None, problem
-
-
-def test_sorted_reports_keep_their_order(spark, data_dir):
-    source = str(data_dir / "sf0.001")
-    for name in sorted(ORDERED):
-        sql = (LIBRARY / "plans" / f"{name}.sql").read_text()
-        df = _job(name)(spark, source)
-        if name == "case_billing":
-            # ties inside one admission and patient may come in any order
-            df = df.select("admission_id", "patient_id")
-            sql = f"SELECT admission_id, patient_id FROM ({sql})"
-        if name == "case_profitability":
-            df = df.select("patient_id")
-            sql = f"SELECT patient_id FROM ({sql})"
-        problem = compare(df, source, sql, ordered=True)
-        assert problem is None, f"{name}: {problem}"

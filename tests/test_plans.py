@@ -72,17 +72,6 @@ def test_catalogue_lookups_are_broadcast(tables):
     assert plan.count("BroadcastHashJoin") >= 4
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_both_surgery_flag_plans_agree(spark, data_dir, folder):
-    from casecost.operators import billing
-
-    t = parquet_tables(spark, str(data_dir / folder))
-    small = billing.extended_buckets(t.charges, t.lookup("services"), t.surgeries, broadcast_keys=True)
-    large = billing.extended_buckets(t.charges, t.lookup("services"), t.surgeries, broadcast_keys=False)
-    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
-    assert "array_contains" in plan_of(large) and "array_contains" not in plan_of(small)
-
-
 @pytest.fixture()
 def no_size_broadcasts(spark):
     """Plan as on a cluster: only explicitly checked lookups are broadcast."""
@@ -95,8 +84,7 @@ def no_size_broadcasts(spark):
 def test_large_bucket_plan_shuffles_charge_lines_once(tables, no_size_broadcasts):
     from casecost.operators import billing
 
-    plan = plan_of(billing.billing_buckets(tables.charges, tables.lookup("services"), tables.surgeries,
-                                           broadcast_keys=False))
+    plan = plan_of(billing.billing_buckets(tables.charges, tables.lookup("services"), tables.surgeries))
     physical = plan.split("\n\n")[0]
     # one exchange for charge lines, one for the per-order code sets; the
     # per-order sums reuse the join's partitioning

@@ -54,17 +54,17 @@ def brute_force(charges, surgeries):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(charge, max_size=14), st.lists(surgery, max_size=6), st.booleans())
-def test_buckets_match_brute_force(spark, charges, surgeries, broadcast_keys):
+@given(st.lists(charge, max_size=14), st.lists(surgery, max_size=6))
+def test_buckets_match_brute_force(spark, charges, surgeries):
     c = spark.createDataFrame(charges, SCHEMAS["charges"])
     s = spark.createDataFrame(surgeries, SCHEMAS["surgeries"])
     v = spark.createDataFrame(SERVICES, SCHEMAS["services"])
     got = {
         (r["admission_id"], r["order_no"], r["order_series"]): (r["overnight"], r["hospital"], r["anesthesia"], r["surgery"])
-        for r in billing.billing_buckets(c.repartition(3), v, s, PERIOD, broadcast_keys).collect()
+        for r in billing.billing_buckets(c.repartition(3), v, s, PERIOD).collect()
     }
     assert got == brute_force(charges, surgeries)
-    flagged = billing.flag_surgical_charges(c, s, broadcast_keys)
+    flagged = billing.flag_surgical_charges(c, s)
     assert flagged.count() == len(charges)
 
 

@@ -132,3 +132,16 @@ def test_reversed_times(spark):
     assert case["hours"] == -1.0 and case["hygiene_fee"] == 50 and case["revenue_per_hour"] == 0.0
     margin = [r for r in reports.admission_margin(t, MAY, keep_admission=True).collect() if r["admission_id"] == 20][0]
     assert margin["stay_hours"] == -1.0 and margin["profit_per_hour"] == pytest.approx(float(margin["profit"]) / -1.0)
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "UTC"])
+def test_hours_ignore_the_sessions_daylight_saving(spark, zone):
+    """The times lie around and inside the hour that New York skips in spring."""
+    prior = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        times = "values ('2025-03-09 02:30', '2025-03-09 03:30'), ('2025-03-09 01:30', '2025-03-09 02:30'), ('2025-03-09 02:10', '2025-03-09 02:40'), ('2025-03-09 02:10', null)"
+        df = spark.sql(f"select cast(col1 as timestamp_ntz) a, cast(col2 as timestamp_ntz) b from ({times})")
+        assert [r[0] for r in df.select(duration_hours("a", "b")).collect()] == [1.0, 1.0, 0.5, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", prior)

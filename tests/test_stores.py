@@ -1,15 +1,18 @@
 """Stored outputs: run folders, run history, monthly backfill and merged tables."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from casecost import jobs
-from casecost.params import Months, Period
+from casecost.params import Months, Period, ProfitRules
 from casecost.plans import history, reports
 from casecost.sources import sinks
 from casecost.sources.tables import parquet_tables
+from casecost.sources.workspace import work_root
+from golden import write_golden
 
 
 def test_run_folder_is_never_replaced(spark, tmp_path):
@@ -53,22 +56,50 @@ def test_monthly_backfill_equals_one_report_per_month(spark, data_dir, tmp_path)
     assert df.columns[0] == "month"
 
 
-def test_backfill_resumes_at_the_first_missing_month(spark, data_dir, tmp_path):
-    source = str(data_dir / "sf0.001")
-    t = parquet_tables(spark, source)
-    root = str(tmp_path / "resume")
+def _numbered_months(spark, rows_of):
+    """A month table made up for the test: ``rows_of[month]`` rows with the value ``rows_of["value"]``."""
 
     def compute(first, last):
-        return reports.case_billing_frame(t, Months(first, last))
+        rows = [(m, rows_of["value"]) for m in Months(first, last).months() for _ in range(rows_of.get(m, 0))]
+        return spark.createDataFrame(rows, "month date, value int")
+
+    return compute
 
-    months = Months(date(2024, 1, 1), date(2024, 4, 1)).months()
-    written = sinks.write_months(spark, compute, months[:2], root)
-    assert written == months[:2]
-    written = sinks.write_months(spark, compute, months, root)
-    assert written == months[2:]
-    assert sinks.write_months(spark, compute, months, root) == []
-    stored = spark.read.parquet(root)
-    assert sorted(r[0] for r in stored.select("month").distinct().collect()) == months
+
+def test_months_resume_and_rerun(spark, tmp_path):
+    root = str(tmp_path / "months")
+    months = Months(date(2023, 11, 1), date(2024, 3, 1)).months()
+    facts = {"value": 1, months[0]: 2, months[1]: 1, months[3]: 3}
+    compute = _numbered_months(spark, facts)
+    assert sinks.read_months(spark, root, months) is None
+    assert sinks.write_months(spark, compute, months[:2], root) == months[:2]
+    assert sinks.write_months(spark, compute, months, root, months_per_job=2) == months[2:]
+    assert sinks.write_months(spark, compute, months, root) == [], "a month without rows is stored too"
+    (tmp_path / "months" / "000099_2023-11-01_2024-03-01_stopped").mkdir()
+    facts |= {"value": 2, months[1]: 0, months[3]: 1}
+    assert sinks.write_months(spark, compute, [months[1], months[3]], root, rerun=True) == [months[1], months[3]]
+    got = sorted(tuple(r) for r in sinks.read_months(spark, root, months).collect())
+    assert got == [(months[0], 1), (months[0], 1), (months[3], 2)]
+
+
+def test_backfill_reruns_follow_new_charges_and_rules(spark, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    write_golden(spark, source)
+    may, june = date(2025, 5, 1), date(2025, 6, 1)
+    args = (spark, source, may, june)
+    before = {tuple(r) for r in jobs.monthly_case_billing_backfill(*args, output=out).collect()}
+    twice = spark.read.parquet(f"{source}/charges.parquet").withColumn("price", (F.col("price") * 2).cast("decimal(14,4)"))
+    twice.write.parquet(str(tmp_path / "new"))
+    spark.read.parquet(str(tmp_path / "new")).select(*twice.columns).write.mode("overwrite").parquet(f"{source}/charges.parquet")
+    assert {tuple(r) for r in jobs.monthly_case_billing_backfill(*args, output=out).collect()} == before
+    after = {tuple(r) for r in jobs.monthly_case_billing_backfill(*args, output=out, rerun=(may,)).collect()}
+    assert after != before and {r for r in after if r[0] == june} == {r for r in before if r[0] == june}
+    costs = [
+        [r.total_costs for r in jobs.monthly_profitability_backfill(*args, rules=ProfitRules(revenue_tax_rate=rate), output=out).orderBy("month", "admission_id", "order_no").collect()]
+        for rate in (Decimal("0.16"), Decimal("0.5"))
+    ]
+    assert costs[0] != costs[1]
+    assert jobs.monthly_case_billing_backfill(spark, source, date(1990, 1, 1), date(1990, 2, 1), output=out).count() == 0
 
 
 def test_upsert_replaces_cases_and_is_idempotent(spark, data_dir, tmp_path):
@@ -85,6 +116,16 @@ def test_upsert_replaces_cases_and_is_idempotent(spark, data_dir, tmp_path):
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
 
 
+def test_later_sessions_find_the_same_work_folder(spark, tmp_path):
+    sc, before = spark.sparkContext, spark.sparkContext.getCheckpointDir()
+    found = set()
+    for _ in range(2):  # each session keeps its own checkpoints in a new folder below the configured one
+        sc.setCheckpointDir(str(tmp_path))
+        found.add(work_root(spark).removeprefix("file:"))
+    sc.setCheckpointDir(before)
+    assert found == {str(tmp_path)}
+
+
 def test_failed_merge_leaves_table_as_before(spark, tmp_path):
     table = sinks.VersionedTable(spark, str(tmp_path / "t"))
     table.merge(spark.createDataFrame([(1, "a")], "k long, v string"), ["k"])
@@ -94,29 +135,7 @@ def test_failed_merge_leaves_table_as_before(spark, tmp_path):
     assert [tuple(r) for r in table.current().collect()] == [(1, "a")]
 
 
-def test_rerunning_a_month_replaces_only_that_month(spark, data_dir, tmp_path):
-    import os
-
-    source = str(data_dir / "sf0.001")
-    t = parquet_tables(spark, source)
-    root = str(tmp_path / "months")
-
-    def compute(first, last):
-        return reports.case_billing_frame(t, Months(first, last))
-
-    months = Months(date(2024, 1, 1), date(2024, 3, 1)).months()
-    sinks.write_months(spark, compute, months, root)
-    stamps = {m: os.path.getmtime(f"{root}/month={m.isoformat()}") for m in months}
-    sinks.rewrite_months(spark, compute, [months[1]], root)
-    assert os.path.getmtime(f"{root}/month={months[0].isoformat()}") == stamps[months[0]]
-    assert os.path.getmtime(f"{root}/month={months[2].isoformat()}") == stamps[months[2]]
-    stored = spark.read.parquet(root)
-    assert stored.filter(F.col("month") == F.lit(months[1])).count() == compute(months[1], months[1]).count()
-
-
 def test_currency_tags_survive_parquet(spark, tmp_path):
-    from decimal import Decimal
-
     df = spark.createDataFrame([(1, Decimal("12.5"))], "id long, amount decimal(38,11)")
     path = sinks.export_report(sinks.tag_currency(df, ["amount"]), str(tmp_path / "tagged"))
     back = spark.read.parquet(path)

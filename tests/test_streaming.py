@@ -1,10 +1,13 @@
 """Streams stopped and restarted over arriving files give the batch result."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from casecost import jobs
-from casecost.streaming import jobs as streaming_jobs
 from casecost.schemas import SCHEMAS, TABLES
+from casecost.sources.tables import SchemaMismatch
+from casecost.streaming import jobs as streaming_jobs
+from casecost.streaming.keyed import KeyedTable, read_table_stream
 
 
 def _landing(spark, data_dir, tmp_path, name, parts):
@@ -73,9 +76,39 @@ def test_late_alerts_are_not_repeated(spark, data_dir, tmp_path):
     assert _same(out, expected)
 
 
-def test_keyed_table_compaction_keeps_the_latest_rows(spark, tmp_path):
-    from casecost.streaming.keyed import KeyedTable
+def test_lines_a_microsecond_apart_are_both_passed_on(spark, data_dir, tmp_path):
+    """The second line is made up for the test."""
+    src = str(tmp_path / "source")
+    line = spark.read.parquet(str(data_dir / "sf0.001/charges.parquet")).filter("executed_at is not null").limit(1)
+    line = spark.createDataFrame(line.collect(), line.schema)
+    line.write.parquet(f"{src}/charges.parquet")
+    later = line.withColumn("executed_at", F.expr("executed_at + interval 0.000001 second"))
+    run = lambda: streaming_jobs.streaming_charge_dedup(spark, src, root=str(tmp_path / "stream")).count()
+    assert run() == 1
+    line.union(later).write.mode("append").parquet(f"{src}/charges.parquet")
+    assert run() == 2
+
+
+def test_streams_refuse_tables_without_a_declared_column(spark, data_dir, tmp_path):
+    spark.read.parquet(str(data_dir / "sf0.001/charges.parquet")).drop("price").write.parquet(str(tmp_path / "charges.parquet"))
+    with pytest.raises(SchemaMismatch, match="price"):
+        read_table_stream(spark, str(tmp_path), "charges")
+    assert read_table_stream(spark, f"file:{data_dir / 'sf0.001'}", "charges").isStreaming
+
+
+def test_unfinished_writes_of_a_keyed_table_are_ignored(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"])
+    table.write_batch(spark.createDataFrame([(1, "a")], "k long, v string"), 0)
+    (tmp_path / "epoch=000000000001-stopped").mkdir()
+    (tmp_path / "_snapshots" / "through=000000000000-stopped").mkdir(parents=True)
+    assert [tuple(r) for r in table.read().collect()] == [(1, "a")]
+    table.write_batch(spark.createDataFrame([(1, "b")], "k long, v string"), 1)
+    table.write_batch(spark.createDataFrame([(1, "b")], "k long, v string"), 1)
+    table.compact()
+    assert [tuple(r) for r in table.read().collect()] == [(1, "b")]
+
 
+def test_keyed_table_compaction_keeps_the_latest_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "keyed"), ["k"])
     table.write_batch(spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k long, v string"), 0)
     table.write_batch(spark.createDataFrame([(1, "a2")], "k long, v string"), 1)
