@@ -9,14 +9,13 @@ hits. Items come to the driver in blocks of bounded size, one automaton each.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casecost.llm.spans import cut_spans, merged, unpacked
+from casecost.llm.spans import cut_texts, merged, unpacked
 from casecost.llm.words import ALPHANUMERIC, texts
 
 WINDOW_WORDS = 10
@@ -138,8 +137,8 @@ def item_blocks(items: DataFrame, item_id: str, text: str, most_words: int) -> I
         yield block
 
 
-def _with_hits(docs: DataFrame, automaton, text: str) -> DataFrame:
-    """Add one automaton's hits to those in the columns of intervals and items."""
+def _with_hits(docs: DataFrame, automaton, text: str, cut_hits: bool) -> DataFrame:
+    """Add one automaton's hits to those in the columns of intervals and items; then cut them all if told to."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = automaton.value
@@ -180,6 +179,8 @@ def _with_hits(docs: DataFrame, automaton, text: str) -> DataFrame:
                 "n_words": pa.array(np.concatenate(counts) if counts else [], pa.int64()),
                 "n_hit": pa.array([int(np.diff(unpacked(s)).sum()) if s else 0 for s in spans], pa.int64()),
             }
+            if cut_hits:
+                columns[text] = cut_texts(batch.column(text), spans, ALPHANUMERIC)
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return docs.mapInArrow(match, docs.schema)
@@ -187,7 +188,7 @@ def _with_hits(docs: DataFrame, automaton, text: str) -> DataFrame:
 
 def benchmark_hits(
     docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, text: str = "text",
-    item_id: str = "item_id", item_text: str = "text", block_words: int = BLOCK_WORDS,
+    item_id: str = "item_id", item_text: str = "text", block_words: int = BLOCK_WORDS, cut: bool = False,
 ) -> DataFrame:
     """``docs`` with what each text shares with the benchmark ``items``.
 
@@ -196,14 +197,18 @@ def benchmark_hits(
     or in a whole item that is shorter. Adds ``n_words``, ``n_hit``, ``item_ids``
     (distinct, sorted as text; an item without an id still hits but is not
     listed) and the hit intervals. Null and empty texts and items hit nothing.
+    With ``cut``, texts lose their hit words.
     """
     spark, none = docs.sparkSession, F.lit(0).cast("long")
     out = docs.withColumns(
         {"n_words": none, "n_hit": none, "item_ids": F.array().cast("array<string>"), _SPANS: F.lit(None).cast("binary")}
     )
     blocks = item_blocks(items, item_id, item_text, block_words)
-    for block in chain([next(blocks, [])], blocks):
-        out = _with_hits(out, spark.sparkContext.broadcast(ItemAutomaton(block, window)), text)
+    block = next(blocks, [])
+    while block is not None:
+        following = next(blocks, None)
+        out = _with_hits(out, spark.sparkContext.broadcast(ItemAutomaton(block, window)), text, cut and following is None)
+        block = following
     return out
 
 
@@ -217,8 +222,7 @@ def remove_benchmark_passages(
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
     packed = docs.select(row.alias("row"), F.col(f"`{text}`").alias("text"))
-    found = benchmark_hits(packed, items, window).filter(F.col("n_hit") <= max_coverage * F.col("n_words"))
-    cut = cut_spans(found.select("row", "text", _SPANS), _SPANS, "text", ALPHANUMERIC, counts=())
+    cut = benchmark_hits(packed, items, window, cut=True).filter(F.col("n_hit") <= max_coverage * F.col("n_words"))
     return cut.select(*[F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
 
 

@@ -41,15 +41,27 @@ def text_without(part: Texts, words: Words, row: int, spans: np.ndarray) -> str:
     return b"".join([*kept, part.data[start:end].tobytes()]).decode()
 
 
-def cut_spans(
-    docs: DataFrame, spans: str, text: str = "text", kind: np.ndarray = SPACED, counts: tuple[str, ...] = ("n_words", "n_removed")
-) -> DataFrame:
+def cut_texts(column: pa.Array, spans: list[bytes | None], kind: np.ndarray = SPACED) -> pa.Array:
+    """``column`` with each text that has intervals cut by them."""
+    at = [i for i, packed in enumerate(spans) if packed]
+    if not at:
+        return column
+    out = column.to_pylist()
+    for part in texts(column.take(pa.array(at))):
+        words = part.words(kind)
+        for row in range(len(part)):
+            i = at[part.first + row]
+            out[i] = text_without(part, words, row, unpacked(spans[i]))
+    return pa.array(out, column.type)
+
+
+def cut_spans(docs: DataFrame, spans: str, text: str = "text") -> DataFrame:
     """``docs`` without the column ``spans`` and without the words it names.
 
-    Adds two columns named by ``counts``: the words of the text as given and
-    those removed; without names they are left out. Texts without intervals,
-    and null texts, stay as they are.
+    Adds ``n_words``, the words of the text as given, and ``n_removed``, those
+    removed. Texts without intervals, and null texts, stay as they are.
     """
+    counts = ["n_words", "n_removed"]
     kept = [c for c in docs.columns if c != spans and c not in counts]
     names = [*kept, *counts]
     schema = docs.select(*[f"`{c}`" for c in kept], *[F.lit(0).cast("long").alias(c) for c in counts]).schema
@@ -57,19 +69,12 @@ def cut_spans(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in texts(batch.column(text)):
-                words = part.words(kind)
                 rows = batch.slice(part.first, len(part))
-                removed = np.zeros(len(part), dtype=np.int64)
-                column, changed = rows.column(text), {i: s for i, s in enumerate(rows.column(spans).to_pylist()) if s}
-                if changed:
-                    out = column.to_pylist()
-                    for i, packed in changed.items():
-                        pairs = unpacked(packed)
-                        out[i] = text_without(part, words, i, pairs)
-                        removed[i] = (pairs[:, 1] - pairs[:, 0]).sum()
-                    column = pa.array(out, column.type)
+                found = rows.column(spans).to_pylist()
+                column = cut_texts(rows.column(text), found)
+                removed = [int(np.diff(unpacked(x)).sum()) for x in found]
                 columns = [column if c == text else rows.column(c) for c in kept]
-                columns += [pa.array(words.counts, pa.int64()), pa.array(removed)][: len(counts)]
+                columns += [pa.array(part.words().counts, pa.int64()), pa.array(removed, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.select(*[f"`{c}`" for c in kept], f"`{spans}`").mapInArrow(cut, schema)
