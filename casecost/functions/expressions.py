@@ -70,6 +70,11 @@ def try_int(x: Column | str) -> Column:
     return F.when(s.rlike(_INTEGER_TEXT), s.try_cast("int"))
 
 
+def _elapsed_micros(start: Column | str, end: Column | str) -> Column:
+    seconds = (_c(end) - _c(start)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
+
+
 def duration_hours(start: Column | str, end: Column | str) -> Column:
     """Hours from ``start`` to ``end`` as a double.
 
@@ -77,8 +82,12 @@ def duration_hours(start: Column | str, end: Column | str) -> Column:
     Timestamps carry no zone and are subtracted as they stand, so no
     daylight-saving shift applies, whatever the session's time zone.
     """
-    seconds = (_c(end) - _c(start)).cast("interval second").cast("decimal(18,6)")
-    return (seconds * F.lit(1_000_000)).cast("bigint") / F.lit(MICROS_PER_HOUR)
+    return _elapsed_micros(start, end) / F.lit(MICROS_PER_HOUR)
+
+
+def duration_days(start: Column | str, end: Column | str) -> Column:
+    """Days from ``start`` to ``end`` as a double, by the same clock as :func:`duration_hours`."""
+    return _elapsed_micros(start, end) / F.lit(24 * MICROS_PER_HOUR)
 
 
 def round_hours(x: Column | str) -> Column:

@@ -397,7 +397,7 @@ def approx_revenue_per_hour_quantiles(spark: SparkSession, source_dir: str, peri
 
 
 def operating_room_hours_by_physician(spark: SparkSession, source_dir: str) -> DataFrame:
-    header = reports.case_header(_t(spark, source_dir), Months())
+    header = reports.case_header(_t(spark, source_dir), Months(), patient=False)
     return analytics.operating_room_hours_by_physician(header)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casecost.functions.expressions import duration_hours, line_amount
+from casecost.functions.expressions import duration_days, duration_hours, line_amount
 from casecost.params import MONEY_SUM
 
 ORDER_KEY = ["order_no", "order_series"]
@@ -203,7 +203,7 @@ def late_posting_profile(charges: DataFrame, admissions: DataFrame, thresholds:
     lines is split over tasks.
     """
     stays = admissions.filter(F.col("discharged_at").isNotNull()).select("admission_id", "discharged_at")
-    days = duration_hours("discharged_at", "executed_at") / 24
+    days = duration_days("discharged_at", "executed_at")
     late = (
         charges.filter(F.col("executed_at").isNotNull())
         .join(stays, "admission_id", "inner")

@@ -82,20 +82,25 @@ def _add_patient(cases: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def case_header(
-    surgeries: DataFrame, patients: DataFrame, payers: DataFrame, services: DataFrame,
+    surgeries: DataFrame, patients: DataFrame | None, payers: DataFrame, services: DataFrame,
     providers: DataFrame, scope=ALL_TIME,
 ) -> DataFrame:
     """One labelled, timed row per surgical case started in the period.
 
+    Without ``patients`` there is no column ``patient`` and no join for it.
+
     patient, payer, procedure and physician are each the string maximum
     over the case's records, taken separately, with the defaults substituted
     per record first (so ``SEM PROCEDIMENTO`` can beat a real label).
     started_at is the earliest start, ended_at the latest non-null end.
     """
     records = _labelled_records(scope.restrict(surgeries, "started_at"), payers, services, providers)
-    cases = _add_patient(_case_aggregate(records, scope, True), patients)
+    cases = _case_aggregate(records, scope, True)
+    if patients is not None:
+        cases = _add_patient(cases, patients)
+    named = [] if patients is None else ["patient"]
     return cases.select(
-        *scope.grain, *CASE_KEY, "patient", "payer", "procedure", "physician", "started_at", "ended_at"
+        *scope.grain, *CASE_KEY, *named, "payer", "procedure", "physician", "started_at", "ended_at"
     )
 
 

@@ -150,14 +150,16 @@ def orphan_stock_moves(moves: DataFrame, requests: DataFrame, materials: DataFra
 
 def bad_admission_refs(requests: DataFrame, admissions: DataFrame) -> DataFrame:
     """Requisitions whose typed stay number is unreadable or names no stay."""
-    parsed = requests.withColumn("_adm", try_int("admission_ref").cast("long"))
+    # Unreadable numbers match nothing; the second key spreads them over all tasks.
+    spread = F.when(F.col("_adm").isNull(), F.xxhash64(*REQUEST_KEY)).otherwise(0)
+    parsed = requests.withColumn("_adm", try_int("admission_ref").cast("long")).withColumn("_spread", spread)
     known = admissions.select(F.col("admission_id").alias("_adm"), F.lit(True).alias("_known")).distinct()
     reason = (
         F.when(F.col("_adm").isNull(), F.lit("unparseable"))
         .when(F.col("_known").isNull(), F.lit("unknown_admission"))
     )
     return (
-        parsed.join(known, "_adm", "left")
+        parsed.join(known.withColumn("_spread", F.lit(0).cast("long")), ["_adm", "_spread"], "left")
         .withColumn("reason", reason)
         .filter(F.col("reason").isNotNull())
         .select(*REQUEST_KEY, "admission_ref", "patient_id", "reason")

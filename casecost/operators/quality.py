@@ -24,17 +24,16 @@ def validate_table(name: str, df: DataFrame) -> DataFrame:
     conflicting_key_rows counts rows whose complete key is carried by more
     than one distinct row; it is computed for key-identified tables only.
     """
-    keys = list(KEYS[name])
+    keys, keyed = list(KEYS[name]), name in KEYED_TABLES
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    per_key = (
-        df.groupBy(*df.columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_variants"), F.sum("_copies").alias("_rows"))
-    )
+    distinct = df.groupBy(*df.columns).agg(F.count("*").alias("_rows"))
+    if keyed:
+        per_key = distinct.groupBy(*keys).agg(F.count("*").alias("_variants"), F.sum("_rows").alias("_rows"))
+    else:
+        per_key = distinct.select(*keys, F.lit(1).alias("_variants"), "_rows")
     conflicting = (
         F.sum(F.when(complete & (F.col("_variants") > 1), F.col("_rows")).otherwise(0))
-        if name in KEYED_TABLES else F.lit(0)
+        if keyed else F.lit(0)
     )
     totals = per_key.agg(
         F.sum("_rows").alias("row_count"),

@@ -29,10 +29,10 @@ BUCKETS = ["overnight", "hospital", "anesthesia", "surgery"]
 EXTRA = ["plan_amount", "anesthesia_12", "tax_1433", "tax_1650"]
 
 
-def case_header(t: SourceTables, scope=ALL_TIME) -> DataFrame:
-    """One labelled, timed row per surgical case started in the period."""
+def case_header(t: SourceTables, scope=ALL_TIME, patient: bool = True) -> DataFrame:
+    """One labelled, timed row per surgical case started in the period, with the patient's name if wanted."""
     return cases.case_header(
-        t.surgeries, t.patients, t.lookup("payers"), t.lookup("services"), t.lookup("providers"), scope
+        t.surgeries, t.patients if patient else None, t.lookup("payers"), t.lookup("services"), t.lookup("providers"), scope
     )
 
 
@@ -53,8 +53,8 @@ def attach_stay_totals(header: DataFrame, totals: DataFrame, grain: tuple[str, .
     return header.join(totals, [*grain, "admission_id", "patient_id"], "left")
 
 
-def _with_buckets(t: SourceTables, scope, extended: bool) -> DataFrame:
-    header = case_header(t, scope)
+def _with_buckets(t: SourceTables, scope, extended: bool, patient: bool = True) -> DataFrame:
+    header = case_header(t, scope, patient)
     make = billing.extended_buckets if extended else billing.billing_buckets
     buckets = make(t.charges, t.lookup("services"), t.derived.get("surgical_keys", t.surgeries), scope)
     names = BUCKETS + (EXTRA if extended else [])
@@ -74,10 +74,11 @@ def _stay_totals(t: SourceTables, scope, with_insured: bool) -> list[tuple[DataF
     return out
 
 
-def case_bucket_billing(t: SourceTables, scope=ALL_TIME) -> DataFrame:
+def case_bucket_billing(t: SourceTables, scope=ALL_TIME, patient: bool = True) -> DataFrame:
     """Per case: header and the four billing buckets (zero when nothing billed)."""
-    df = _with_buckets(t, scope, extended=False)
-    return df.select(*scope.grain, *CASE_KEY, *HEADER_COLUMNS, *BUCKETS)
+    df = _with_buckets(t, scope, extended=False, patient=patient)
+    shown = [c for c in HEADER_COLUMNS if patient or c != "patient"]
+    return df.select(*scope.grain, *CASE_KEY, *shown, *BUCKETS)
 
 
 def case_billing_frame(t: SourceTables, scope=ALL_TIME) -> DataFrame:
@@ -150,7 +151,7 @@ def case_billing_lines(t: SourceTables, scope=ALL_TIME) -> DataFrame:
     grain = list(scope.grain)
     lines = billing.bucketed_lines(t.charges, t.lookup("services"), t.surgeries, scope)
     tagged = billing.case_bucket_lines(lines).drop("patient_id")
-    keys = case_header(t, scope).select(*grain, *CASE_KEY)
+    keys = case_header(t, scope, patient=False).select(*grain, *CASE_KEY)
     return tagged.join(keys, grain + ["admission_id", "order_no", "order_series"], "inner").select(
         *grain, *CASE_KEY, "service_type", "service_code", "label", "executed_at", "bucket", "amount"
     )
@@ -158,7 +159,7 @@ def case_billing_lines(t: SourceTables, scope=ALL_TIME) -> DataFrame:
 
 def unbilled_cases(t: SourceTables, scope=ALL_TIME) -> DataFrame:
     """Cases whose four buckets are all exactly zero."""
-    df = case_bucket_billing(t, scope)
+    df = case_bucket_billing(t, scope, patient=False)
     zero = F.lit(0)
     cond = (F.col("overnight") == zero) & (F.col("hospital") == zero) & (F.col("anesthesia") == zero) & (F.col("surgery") == zero)
     return df.filter(cond).select(*scope.grain, *CASE_KEY, "payer", "procedure", "started_at")
@@ -230,7 +231,7 @@ def anesthesia_levy_by_physician(t: SourceTables, levy_names: DataFrame, scope=A
     ``levy_names`` is a one-column DataFrame ``name`` of normalised names,
     so the list can be as long as the provider catalogue.
     """
-    df = case_bucket_billing(t, scope).withColumn("physician", normalize_name("physician"))
+    df = case_bucket_billing(t, scope, patient=False).withColumn("physician", normalize_name("physician"))
     names = levy_names.select(F.col("name").alias("physician")).distinct()
     rate = F.lit(str(rules.anesthesia_levy_rate)).cast("decimal(9,8)")
     agg = df.join(names, "physician", "left_semi").groupBy(*scope.grain, "physician").agg(

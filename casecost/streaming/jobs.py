@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
-from casecost.functions.expressions import duration_hours, line_amount, signed_amount, try_int
+from casecost.functions.expressions import duration_days, line_amount, signed_amount, try_int
 from casecost.operators import billing
 from casecost.operators.materials import priced_move_types
 from casecost.params import ALL_TIME, FIXED_BUCKETS, MONEY_SUM
@@ -191,7 +191,7 @@ def late_charge_stream(charges: DataFrame, admissions: DataFrame, hours: int = L
     """Charge lines executed more than ``hours`` after their stay's discharge."""
     stays = admissions.filter(F.col("discharged_at").isNotNull()).select("admission_id", "discharged_at")
     late = F.col("executed_at") > F.col("discharged_at") + F.expr(f"INTERVAL {int(hours)} HOURS")
-    days = duration_hours("discharged_at", "executed_at") / 24
+    days = duration_days("discharged_at", "executed_at")
     return charges.join(stays, "admission_id", "inner").filter(late).select(
         "admission_id", "order_series", "order_no", "service_code", "executed_at", "discharged_at",
         days.alias("days_late"),
