@@ -25,7 +25,7 @@ from casecost.params import ALL_TIME, ISSUE_OP, RETURN_OP, MarginAssumptions, Mo
 from casecost.plans import history, reports
 from casecost.sources import sinks
 from casecost.sources.tables import SourceTables, parquet_tables, scan_table
-from casecost.sources.workspace import computed_once, work_path
+from casecost.sources.workspace import computed_once, source_version, work_path
 
 
 def _t(spark: SparkSession, source_dir: str):
@@ -427,7 +427,7 @@ def monthly_case_billing_backfill(spark: SparkSession, source_dir: str, first: d
     """
     t = _t(spark, source_dir)
     first, last = history.month_range(t.surgeries, "started_at", first, last)
-    root = _out(spark, output, "backfill", "case_billing_" + _tag(source_dir))
+    root = _out(spark, output, "backfill", "case_billing_" + _tag(source_version(spark, source_dir)))
     return history.backfill(spark, root, Months(first, last),
                             lambda a, b: reports.case_billing_frame(_derive_once(t), Months(a, b)), rerun)
 
@@ -442,7 +442,7 @@ def monthly_profitability_backfill(spark: SparkSession, source_dir: str, first:
     """
     t = _t(spark, source_dir)
     first, last = history.month_range(t.surgeries, "started_at", first, last)
-    root = _out(spark, output, "backfill", "profitability_" + _tag(source_dir)) + "/rules_" + _tag(rules)
+    root = _out(spark, output, "backfill", "profitability_" + _tag(source_version(spark, source_dir))) + "/rules_" + _tag(rules)
     cols = ["month", *reports.CASE_KEY, "physician", "procedure", "net_revenue", "total_costs",
             "total_gain", "anesthesia_levy", "rounded_hours", "revenue_per_hour"]
     return history.backfill(spark, root, Months(first, last),
@@ -454,5 +454,5 @@ def case_billing_upsert(spark: SparkSession, source_dir: str, periods: list[Peri
     """Merge case billing runs, in order, into one persistent table keyed by case."""
     t = _t(spark, source_dir)
     periods = periods or history.yearly_periods(t.surgeries, "started_at")
-    root = _out(spark, output, "tables", "case_billing_" + _tag(source_dir))
+    root = _out(spark, output, "tables", "case_billing_" + _tag(source_version(spark, source_dir)))
     return history.upsert_case_billing(spark, t, periods, root)

@@ -65,6 +65,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def source_version(spark: SparkSession, source_dir: str) -> str:
+    """Names a source folder and the state of the tables in it that are single files.
+
+    Tables that are folders grow by new files, and stored work goes on with them. A
+    single file only changes by being replaced, after which stored work starts anew.
+    """
+    p, fs = _fs(spark, source_dir)
+    listed = fs.listStatus(p) if fs.exists(p) else []
+    files = sorted((s.getPath().getName(), s.getModificationTime(), s.getLen()) for s in listed if s.isFile())
+    return f"{source_dir.rstrip('/')}|{files}"
+
+
 def completed(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
     """Numbered folders ``<prefix><number>-<anything>`` under ``root`` whose write
     finished, by number. A number written twice counts once."""

@@ -24,16 +24,18 @@ from casecost.operators import billing
 from casecost.operators.materials import priced_move_types
 from casecost.params import ALL_TIME, FIXED_BUCKETS, MONEY_SUM
 from casecost.sources.tables import parquet_tables
-from casecost.sources.workspace import work_path
+from casecost.sources.workspace import source_version, work_path
 from casecost.streaming.keyed import KeyedTable, read_table_stream, use_rocksdb_state
 
 BUCKETS = ["overnight", "hospital", "anesthesia", "surgery"]
 ORDER_GROUP = ["admission_id", "order_no", "order_series"]
 
 
-def _root(spark: SparkSession, root: str | None, job: str, *parts: object) -> str:
-    tag = hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:12]
-    return root or work_path(spark, "streams", f"{job}_{tag}")
+def _root(spark: SparkSession, root: str | None, job: str, source_dir: str, *parts: object) -> str:
+    if root:
+        return root
+    tag = hashlib.sha1("|".join(map(str, [source_version(spark, source_dir), *parts])).encode()).hexdigest()[:12]
+    return work_path(spark, "streams", f"{job}_{tag}")
 
 
 def start_keyed(agg: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
