@@ -116,13 +116,15 @@ def learn_languages(
     if not learned:
         return learn_languages(labelled.limit(0), text, lang)
     names = np.array([r.lang for r in learned])
-    counts = np.frombuffer(b"".join(r.vector for r in learned), np.float16).reshape(len(learned), -1).astype(np.float32)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    units = _unit(counts * weights)
+    counts = np.frombuffer(b"".join(r.vector for r in learned), np.float16).reshape(len(learned), -1)
+    del learned
+    weights = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + 1
     centres, labels, floors = [], [], []
     for name in sorted(shares):
-        own = units[names == name]
+        own = counts[names == name].astype(np.float32)
         if len(own):
+            own *= weights
+            own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)
             found = clustered(own, centroids)
             centres.append(found)
             labels += [name] * len(found)
