@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casecost.llm.storage import stored
+from casecost.sources.workspace import computed_once
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of passes that grows with the logarithm of the component's size, and no pass
     makes more edges than it was given.
     """
-    stars = stored(
+    stars = computed_once(
         edges.filter("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
     )
     before = None
@@ -29,6 +29,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = near.join(least, "vertex").filter("near > vertex").select(F.col("near").alias("high"), F.col("least").alias("low"))
         lowest = larger.groupBy("high").agg(F.min("low").alias("least"))
         smaller = larger.join(lowest, "high").select(F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low"))
-        stars = stored(smaller.filter("high <> low").distinct())
+        stars = computed_once(smaller.filter("high <> low").distinct())
     roots = stars.select(F.col("low").alias("vertex"), F.col("low").alias("component")).distinct()
     return stars.select(F.col("high").alias("vertex"), F.col("low").alias("component")).union(roots)

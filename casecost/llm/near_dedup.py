@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecost.llm.components import connected_components
-from casecost.llm.storage import stored
 from casecost.llm.words import SPACED, mix, prefix_sums, texts
+from casecost.sources.workspace import computed_once
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -218,20 +218,20 @@ def _grouped(rows: DataFrame, width: int, min_percent: int) -> DataFrame:
     """Each row's ``id``, ``text_key``, ``n_shingles``, ``component_id`` and ``group``, null without words."""
     rows = rows.withColumn("text_key", F.xxhash64("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    sketches = stored(rows.mapInArrow(_sketch(width), f"id {kind}, {_SKETCH}"))
+    sketches = computed_once(rows.mapInArrow(_sketch(width), f"id {kind}, {_SKETCH}"))
     classes = (
         sketches.filter("n_shingles > 0")
         .groupBy("set_key")
         .agg(*[f("id").alias(n) for f, n in ((F.min, "smallest"), (F.count, "ids"))], F.count("*").alias("copies"), *[F.any_value(c).alias(c) for c in ("text_key", "n_shingles", "parity", "first", "second")])
     )
-    classes = stored(classes)
-    members = stored(_buckets(classes))
+    classes = computed_once(classes)
+    members = computed_once(_buckets(classes))
     traits = classes.select("set_key", F.struct("n_shingles", "parity").alias("traits"))
     wanted = members.select("set_key").join(classes.select("set_key", "text_key"), "set_key")
     bodies = rows.select("text_key", "text").join(wanted.hint("shuffle_hash"), "text_key").dropDuplicates(["text_key"])
-    sets = stored(bodies.select("set_key", "text").mapInArrow(_sets(width), "set_key long, shingles array<long>"))
+    sets = computed_once(bodies.select("set_key", "text").mapInArrow(_sets(width), "set_key long, shingles array<long>"))
 
-    links = stored(_similar(_with_smallest(members, traits, min_percent), sets, min_percent))
+    links = computed_once(_similar(_with_smallest(members, traits, min_percent), sets, min_percent))
     components = connected_components(links)
     more = _similar(_still_apart(members, traits, components, min_percent), sets, min_percent)
     components = connected_components(links.union(more))
