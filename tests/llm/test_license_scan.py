@@ -1,9 +1,12 @@
 from collections import Counter
+from pathlib import Path
 
+from casecost.llm import license_texts
 from casecost.llm.license_scan import find_licenses, licensed_documents
 from casecost.llm.license_texts import KNOWN_LICENSES
 
 MIT = KNOWN_LICENSES[0][1]
+LICENSES = Path(license_texts.__file__).parent / "licenses"
 
 
 def test_whole_texts_in_other_wording(spark):
@@ -21,6 +24,41 @@ def test_whole_texts_in_other_wording(spark):
     assert got == Counter({(1, "MIT", 0): 1, (2, "MIT", 2): 1, (3, "MIT", 0): 0, (4, "MIT", 0): 1, (7, "CC-BY-NC-4.0", 2): 2, (None, "CC-BY-4.0", 0): 1}) - Counter()
 
 
+def _found(spark, texts):
+    """The licence each whole text is found to be."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.license_id for r in find_licenses(docs).filter("line = 0").collect()}
+    return [found.get(i) for i in range(len(texts))]
+
+
+def _without_title(text, lines):
+    return "\n".join([line for line in text.splitlines() if line.strip()][lines:])
+
+
+def test_long_licences_with_and_without_title(spark):
+    titles = {
+        "Apache-2.0": 3, "GPL-2.0-only": 2, "GPL-3.0-only": 2, "LGPL-2.1-only": 2, "LGPL-3.0-only": 2, "MPL-2.0": 1, "CC0-1.0": 2,
+        "Artistic-1.0-Perl": 1,
+    }
+    whole = {name: (LICENSES / f"{name}.txt").read_text() for name in titles}
+    assert _found(spark, whole.values()) == list(titles)
+    assert _found(spark, [_without_title(text, titles[name]) for name, text in whole.items()]) == list(titles)
+    assert _found(spark, [whole["GPL-3.0-only"].partition("How to Apply")[0], whole["Apache-2.0"].partition("APPENDIX")[0]]) == ["GPL-3.0-only", "Apache-2.0"]
+
+
+def test_short_licences_and_notices(spark):
+    untitled = MIT.partition("\n")[2]
+    bsd = (LICENSES / "BSD-3-Clause.txt").read_text()
+    two = bsd.partition("3. Neither")[0] + "THIS SOFTWARE" + bsd.partition("THIS SOFTWARE")[2]
+    texts = {
+        untitled: "MIT", "The MIT License (MIT)\n" + untitled: "MIT", bsd: "BSD-3-Clause", "BSD 3-Clause License\n" + bsd: "BSD-3-Clause",
+        two: "BSD-2-Clause", "SPDX-License-Identifier: MPL-2.0": "MPL-2.0", "This project is licensed under the MIT License": "MIT",
+        "Distributed under the terms of the GNU General Public License v3.0 or later.": "GPL-3.0-or-later",
+        "This person is licensed under the MIT License": None,
+    }
+    assert _found(spark, texts) == list(texts.values())
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     known = spark.createDataFrame([], "license_id string, text string")
