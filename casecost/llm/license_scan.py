@@ -21,26 +21,45 @@ SAME_SPELLINGS = [
     ("noncommercial", "non commercial"), ("noninfringement", "non infringement"), ("copyright holder", "copyright owner"),
     ("organisation", "organization"), ("favour", "favor"), ("fulfil ", "fulfill "), ("whilst", "while"), ("https", "http"),
 ]
-_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~‘’“”–—©\t\r\x0b\x0c "
+_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~‘’“”–—\t\r\x0b\x0c "
+#: Words that follow "copyright" in the sentences of licences, where a line may break before it.
+_COPYRIGHT_TERMS = (
+    "act|also|and|are|as|disclaimers?|doctrines?|for|if|in|information|interests?|is|laws?|licenses?|like|lines?|may|notices?|of|on|or|"
+    "owners?|ownership|patents?|permissions?|protection|rights?|shall|statements?|status|that|those|to|treaty|under|which|"
+    "the(?= (?:software|library|program)|$)"
+)
+#: Lines that state a copyright. "(c)", here ⓒ, may also number a clause, so it needs a year or the word.
+COPYRIGHT_LINE = (
+    "^(?:(?:some )?(?:portions|parts|modifications|(?:original|modified) work) (?:are |is )?)?"
+    "(?:©|ⓒ ?[12][0-9]{3}|(?:ⓒ ?)?copyright(?: ?[©ⓒ0-9]"
+    f"| (?!(?:{_COPYRIGHT_TERMS})(?: |$))))|^all rights reserved$"
+)
 
 
 def canonical_lines(text: Column | str) -> Column:
     """The text's lines, lowered, without punctuation and copyright lines, in one spelling."""
-    plain = F.translate(F.lower(text), _PUNCTUATION, " " * len(_PUNCTUATION))
-    for spelling, canonical in SAME_SPELLINGS:
-        plain = F.replace(plain, F.lit(spelling), F.lit(canonical))
+    marked = F.replace(F.lower(text), F.lit("(c)"), F.lit("ⓒ"))
+    plain = _respelled(F.translate(marked, _PUNCTUATION, " " * len(_PUNCTUATION)), SAME_SPELLINGS)
     lines = F.transform(F.split(F.regexp_replace(plain, " {2,}", " "), "\n"), lambda line: F.trim(line))
-    return F.filter(lines, lambda line: (line != "") & ~line.rlike("^(c )?copyright (c |[0-9])|^all rights reserved$"))
+    said = F.filter(lines, lambda line: (line != "") & ~line.rlike(COPYRIGHT_LINE))
+    return F.transform(said, lambda line: F.translate(line, "©ⓒ", "cc"))
 
 
 def canonical_text(lines: Column) -> Column:
-    return F.array_join(lines, " ")
+    """The lines as one text, also where a spelling of two words was broken between them."""
+    return _respelled(F.array_join(lines, " "), [pair for pair in SAME_SPELLINGS if " " in pair[0]])
+
+
+def _respelled(text: Column, spellings: list[tuple[str, str]]) -> Column:
+    for spelling, canonical in spellings:
+        text = F.replace(text, F.lit(spelling), F.lit(canonical))
+    return text
 
 
 def license_digests(known: DataFrame) -> DataFrame:
     """``license_id``, digest and size of the distinct canonical texts in ``known`` (``license_id``, ``text``)."""
     text = canonical_text(canonical_lines("text"))
-    return known.select("license_id", text.alias("canonical")).filter("canonical <> ''").select(
+    return known.filter("text is not null").select("license_id", text.alias("canonical")).select(
         "license_id", F.sha2("canonical", 256).alias("digest"), F.length("canonical").alias("size")
     ).distinct()
 
@@ -59,14 +78,16 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None, doc_id: str =
     ``docs`` give repeated finds.
     """
     digests = license_digests(known if known is not None else known_licenses(docs.sparkSession))
-    sizes = [r.size for r in digests.select("size").limit(BROADCAST_ROWS + 1).collect()]
-    small = len(sizes) <= BROADCAST_ROWS
+    few = digests.limit(BROADCAST_ROWS + 1).collect()
+    small = len(few) <= BROADCAST_ROWS
+    if small:
+        digests = docs.sparkSession.createDataFrame(few, digests.schema)
     lines = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), canonical_lines(F.col(f"`{text}`")).alias("lines"))
     # The whole text comes first, so that a line's place in the list is its number.
     units = F.when(F.size("lines") > 1, F.concat(F.array(canonical_text(F.col("lines"))), F.col("lines"))).otherwise(F.col("lines"))
     found = lines.select("doc_id", F.posexplode(units).alias("line", "unit"))
     if small:
-        found = found.filter(F.length("unit").isin(sorted(set(sizes))))
+        found = found.filter(F.length("unit").isin(sorted({r.size for r in few})))
     found = found.select("doc_id", F.col("line").cast("long"), F.sha2("unit", 256).alias("digest"))
     return found.join(F.broadcast(digests) if small else digests, "digest").select("doc_id", "license_id", "line")
 

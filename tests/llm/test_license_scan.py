@@ -1,6 +1,9 @@
+import textwrap
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from casecost.llm import license_texts
 from casecost.llm.license_scan import find_licenses, licensed_documents
 from casecost.llm.license_texts import KNOWN_LICENSES
@@ -59,6 +62,30 @@ def test_short_licences_and_notices(spark):
     assert _found(spark, texts) == list(texts.values())
 
 
+@pytest.mark.parametrize("width", [24, 47, 72])
+def test_lines_broken_anywhere(spark, width):
+    """Licence sentences stay whole where a line happens to begin with "copyright" or "(c)"."""
+    known = [(name, text) for name, text in KNOWN_LICENSES if len(text) > 600][::40]
+    # Paragraphs with a copyright statement can't be told from it once they are one line.
+    known = [(n, t) for n, t in known if "copyright (c)" not in t.lower() and "copyright [" not in t.lower()]
+    wrapped = ["\n\n".join(textwrap.fill(p, width, break_long_words=False, break_on_hyphens=False) for p in t.split("\n\n")) for _, t in known]
+    assert len(known) > 5
+    assert _found(spark, wrapped) == [name for name, _ in known]
+
+
+def test_copyright_lines(spark):
+    """People and years made up for the test."""
+    lines = [
+        "Copyright Jane Doe", "Copyright OpenJS Foundation and other contributors", "(c) 2031 Jane Doe", "© 2031 Jane Doe", "© Jane Doe",
+        "Portions copyright 2020 X", "Portions Copyright (c) Jane Doe", "Copyright (C) Jane Doe", "COPYRIGHT 2031 JANE DOE",
+        "Copyright The Example Authors", "Copyright © 2031, Jane Doe", "# Copyright [yyyy] [name of copyright owner]", "(c) Copyright Jane Doe",
+    ]
+    body = MIT.partition("\n")[2]
+    assert _found(spark, [f"MIT License\n\n{line}\n{body}" for line in lines]) == ["MIT"] * len(lines)
+    kept = ["copyright notice", "copyright holders be liable", "(c) You must retain", "copyright", "Copyrighted work"]
+    assert _found(spark, [f"MIT License\n\n{line}\n{body}" for line in kept]) == [None] * len(kept)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     known = spark.createDataFrame([], "license_id string, text string")
