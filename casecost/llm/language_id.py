@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from casecost.llm.words import Texts, mix, texts
 
-#: Labelled rows of each language to learn from, about.
+#: Different labelled texts of each language to learn from, about.
 SAMPLE_ROWS = 1500
 CENTROIDS = 4
 FEATURES = 1 << 12
@@ -87,21 +87,29 @@ class LanguageModel:
         return best, score, score < self.floors[best]
 
 
+def learning_sample(rows: DataFrame, sample_rows: int) -> DataFrame:
+    """About ``sample_rows`` different texts of each language in ``rows`` (``lang``, ``text``), or all if there are fewer.
+
+    Copies count once: they neither add to the sample nor take other texts' places.
+    """
+    different = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()
+    if not different:
+        return rows.limit(0)
+    share = F.create_map(*[F.lit(x) for r in different for x in (r.lang, min(1.0, sample_rows / r.n))])[F.col("lang")]
+    chance = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 20)) / (1 << 20)
+    return rows.filter(chance < share).dropDuplicates(["lang", "text"])
+
+
 def learn_languages(
     labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS,
     centroids: int = CENTROIDS, floor: float = FLOOR,
 ) -> LanguageModel:
-    """Fit on a sample of about ``sample_rows`` texts of each language.
+    """Fit on a sample of about ``sample_rows`` different texts of each language.
 
     The sample depends on the rows' contents only, so a repeated run learns the
     same. Rows without a language, or whose text has no letter, teach nothing.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).filter("lang is not null and text is not null")
-    chance = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 20)) / (1 << 20)
-    shares = {r.lang: min(1.0, sample_rows / r.n) for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not shares:
-        return LanguageModel(np.ones(FEATURES, np.float32), np.zeros((1, FEATURES), np.float32), [UNKNOWN], np.zeros(1))
-    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,23 +120,22 @@ def learn_languages(
                 langs = batch.column("lang")[part.first :][: len(part)].filter(pa.array(has_letter))
                 yield pa.RecordBatch.from_arrays([langs, pa.array(packed, pa.binary())], ["lang", "vector"])
 
-    learned = sorted(rows.filter(chance < share).mapInArrow(vectors, "lang string, vector binary").collect())
+    learned = sorted(learning_sample(rows, sample_rows).mapInArrow(vectors, "lang string, vector binary").collect())
     if not learned:
-        return learn_languages(labelled.limit(0), text, lang)
+        return LanguageModel(np.ones(FEATURES, np.float32), np.zeros((1, FEATURES), np.float32), [UNKNOWN], np.zeros(1))
     names = np.array([r.lang for r in learned])
     counts = np.frombuffer(b"".join(r.vector for r in learned), np.float16).reshape(len(learned), -1)
     del learned
     weights = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + 1
     centres, labels, floors = [], [], []
-    for name in sorted(shares):
+    for name in np.unique(names).tolist():
         own = counts[names == name].astype(np.float32)
-        if len(own):
-            own *= weights
-            own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)
-            found = clustered(own, centroids)
-            centres.append(found)
-            labels += [name] * len(found)
-            floors += [floor * np.quantile((own @ found.T).max(axis=1), 0.001)] * len(found)
+        own *= weights
+        own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)
+        found = clustered(own, centroids)
+        centres.append(found)
+        labels += [name] * len(found)
+        floors += [floor * np.quantile((own @ found.T).max(axis=1), 0.001)] * len(found)
     return LanguageModel(weights, np.vstack(centres).astype(np.float32), labels, np.array(floors))
 
 

@@ -1,4 +1,4 @@
-from casecost.llm.language_id import document_languages, learn_languages, with_language
+from casecost.llm.language_id import document_languages, learn_languages, learning_sample, with_language
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -21,6 +21,16 @@ def test_odd_texts(spark, data_dir):
     assert got[5].lang_pred == "en" and not got[5].rejected
 
 
+def test_copies_count_once(spark):
+    """Texts made up for the test, most of them copies."""
+    rows = [("en", f"copied {i % 20} times") for i in range(4000)] + [("en", f"text number {i} of many") for i in range(380)] + [("de", "ein Text")] * 900
+    table = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    found = [tuple(r) for r in learning_sample(table, 100).collect()]
+    assert len(found) == len(set(found)) and ("de", "ein Text") in found
+    assert 60 < len(found) < 140
+    assert learn_languages(table, sample_rows=40).labels.count("en") == 4
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
