@@ -21,6 +21,8 @@ from casecost.llm.words import ALPHANUMERIC, texts
 WINDOW_WORDS = 10
 MAX_COVERAGE = 0.5
 BLOCK_WORDS = 100_000
+#: Fewer hit words than this in a row may be chance; they are cut only this near to a longer hit.
+SURE_WORDS, NEAR_WORDS = 4, 3
 
 _SPANS = "__hit_spans"
 
@@ -137,8 +139,25 @@ def item_blocks(items: DataFrame, item_id: str, text: str, most_words: int) -> I
         yield block
 
 
+def sure_hits(spans: bytes | None, window: int) -> bytes | None:
+    """The intervals without those so short that common words would fill them, unless they stand beside a longer one.
+
+    A bare answer such as a name stays wherever it is said, but goes with its question.
+    """
+    pairs = unpacked(spans)
+    long = pairs[np.diff(pairs)[:, 0] >= min(window, SURE_WORDS)]
+    if len(long) == len(pairs):
+        return spans
+    if not len(long):
+        return None
+    following = np.searchsorted(long[:, 0], pairs[:, 0])
+    after = long[np.minimum(following, len(long) - 1), 0] - pairs[:, 1]
+    before = pairs[:, 0] - long[np.maximum(following - 1, 0), 1]
+    return pairs[(after <= NEAR_WORDS) & (following < len(long)) | (before <= NEAR_WORDS) & (following > 0)].tobytes()
+
+
 def _with_hits(docs: DataFrame, automaton, text: str, cut_hits: bool) -> DataFrame:
-    """Add one automaton's hits to those in the columns of intervals and items; then cut them all if told to."""
+    """Add one automaton's hits to those in the columns of intervals and items; then cut the sure ones if told to."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = automaton.value
@@ -180,7 +199,7 @@ def _with_hits(docs: DataFrame, automaton, text: str, cut_hits: bool) -> DataFra
                 "n_hit": pa.array([int(np.diff(unpacked(s)).sum()) if s else 0 for s in spans], pa.int64()),
             }
             if cut_hits:
-                columns[text] = cut_texts(batch.column(text), spans, ALPHANUMERIC)
+                columns[text] = cut_texts(batch.column(text), [sure_hits(s, known.window) for s in spans], ALPHANUMERIC)
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return docs.mapInArrow(match, docs.schema)
@@ -197,7 +216,7 @@ def benchmark_hits(
     or in a whole item that is shorter. Adds ``n_words``, ``n_hit``, ``item_ids``
     (distinct, sorted as text; an item without an id still hits but is not
     listed) and the hit intervals. Null and empty texts and items hit nothing.
-    With ``cut``, texts lose their hit words.
+    With ``cut``, texts lose their hit words, but for very short hits that stand alone.
     """
     spark, none = docs.sparkSession, F.lit(0).cast("long")
     out = docs.withColumns(
@@ -218,7 +237,8 @@ def remove_benchmark_passages(
     """Cut benchmark passages from the texts and drop documents made of them.
 
     A document goes if more than ``max_coverage`` of its words are hit. All
-    others stay, without the hit words, in the columns they came with.
+    others stay, without the hit words, in the columns they came with. One to three
+    hit words that stand alone aren't cut, as any text may have them.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
     packed = docs.select(row.alias("row"), F.col(f"`{text}`").alias("text"))

@@ -70,6 +70,21 @@ def test_removal_keeps_other_words_and_all_columns(spark):
     assert {tuple(r) for r in got.collect()} == {(1, "Keep this. And that, too.", "x"), (3, None, "z"), (4, "", None)}
 
 
+def test_removal_keeps_common_words_that_stand_alone(spark):
+    """Questions and answers made up for the test."""
+    texts = {
+        "We flew to Paris and then, in May, to Rome.": "We flew to Paris and then, in May, to Rome.",
+        "So I asked: what is the capital of France? Answer: Paris. Nobody in the whole room had known it before, not even he who had been to Paris.":
+            "So I asked: Answer: Nobody in the whole room had known it before, not even he who had been to Paris.",
+        "Paris": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Paris"), (2, "what is the capital of France"), (3, "Rome")], "item_id long, text string")
+    got = {r.doc_id: r.text for r in remove_benchmark_passages(docs, items).collect()}
+    assert [got.get(i) for i in range(len(texts))] == list(texts.values())
+    assert {r.doc_id: r.n_hit for r in benchmark_hits(docs, items).collect()} == {0: 2, 1: 8, 2: 1}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
