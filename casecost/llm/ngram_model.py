@@ -88,11 +88,13 @@ def _by_shard(ranked: np.ndarray, shards: int) -> Iterator[tuple[int, int, int]]
 
 @dataclass
 class Totals:
-    """All tokens, those for training, how many of these are distinct, and the count of each very frequent one."""
+    """All tokens, those for training, how many of these are distinct, the training texts, and the count of each
+    very frequent token. Begin marks aren't counted."""
 
     asked: int
     tokens: int
     distinct: int
+    texts: int
     frequent: np.ndarray
     counts: np.ndarray
 
@@ -104,7 +106,7 @@ def training_totals(rows: DataFrame, shard_tokens: int) -> Totals:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, asked = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
         for tokens, _ in token_blocks(batches):
-            asked += len(tokens.keys)
+            asked += np.count_nonzero(tokens.keys != _BEGIN)
             new, often = np.unique(tokens.keys[tokens.training[tokens.owner] & (tokens.keys != _BEGIN)], return_counts=True)
             keys, which = np.unique(np.concatenate([keys, new]), return_inverse=True)
             counts = np.bincount(which, np.concatenate([counts, often]), len(keys)).astype(np.int64)
@@ -117,15 +119,15 @@ def training_totals(rows: DataFrame, shard_tokens: int) -> Totals:
         keys, which = np.unique(keys, return_inverse=True)
         counts = np.bincount(which, counts, len(keys)).astype(np.int64)
         often = counts * 4 > shard_tokens
-        sums = {"asked": [sum(table["asked"].to_pylist())], "tokens": [counts.sum()], "distinct": [len(keys)]}
+        sums = {"asked": [sum(table["asked"].to_pylist())], "tokens": [counts.sum()], "distinct": [len(keys)], "texts": [counts[keys == _END].sum()]}
         return pa.table(sums | {"keys": [keys[often].tobytes()], "counts": [counts[often].tobytes()]})
 
     found = rows.mapInArrow(count, "shard int, asked long, keys binary, counts binary").groupBy("shard")
-    found = found.applyInArrow(total, "asked long, tokens long, distinct long, keys binary, counts binary").collect()
+    found = found.applyInArrow(total, "asked long, tokens long, distinct long, texts long, keys binary, counts binary").collect()
     keys = np.frombuffer(b"".join(r.keys for r in found), np.uint64)
     counts = np.frombuffer(b"".join(r.counts for r in found), np.int64)
     order = np.argsort(keys)
-    return Totals(*(sum(r[i] for r in found) for i in range(3)), keys[order], counts[order])
+    return Totals(*(sum(r[i] for r in found) for i in range(4)), keys[order], counts[order])
 
 
 def _count_of(keys: np.ndarray, known: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +187,7 @@ _NAMES = ["shard", "piece", "block", "rows"]
 
 
 def _blocks(shards: int, frequent):
-    """Every token with its text and the two tokens before it, by shard."""
+    """Every token but the begin marks with its text and the two tokens before it, by shard."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = TaskContext.get().partitionId() << 33
@@ -198,7 +200,8 @@ def _blocks(shards: int, frequent):
             # A frequent word is dealt out by the word before it too.
             often, _ = _count_of(keys, frequent.value, frequent.value)
             place = np.where(often, mix(keys ^ before), keys)
-            order = np.argsort(place)
+            sent = np.flatnonzero(keys != _BEGIN)
+            order = sent[np.argsort(place[sent])]
             owner = (tokens.owner | tokens.training[tokens.owner].astype(np.int64) << 15).astype(np.uint16)
             out = [(piece % shards, piece, None, _table_bytes(rows, np.bincount(tokens.owner, minlength=len(tokens.training)) - 1))]
             for shard, a, b in _by_shard(place[order], shards):
@@ -253,10 +256,9 @@ def _score_shard(totals):
             single = np.where(often, count, single)
             trie = NgramTrie(words[training], before[training], earlier[training], single, known)
             after, context = trie.score(words, before, earlier)
-            begins, ends = keys == _BEGIN, keys == _END
-            score = np.where(begins, 0, after) - np.where(ends, 0, context)
-            base = np.where(begins, 0, np.log10(single + 1)[words])
-            seen = ~begins & (single > 0)[words]
+            score = after - np.where(keys == _END, 0, context)
+            base = np.log10(single + 1)[words]
+            seen = (single > 0)[words]
             at = 0
             for block in blocks:
                 here = slice(at, at + len(block[0]))
@@ -282,6 +284,8 @@ def _score_texts(totals):
         rows = pa.ipc.open_stream(next(x for x in table["rows"].to_pylist() if x)).read_all()
         sums = np.frombuffer(b"".join(x for x in table["sums"].to_pylist() if x), _SUMS)
         seen, base, score = (np.bincount(sums["text"], sums[c], len(rows)) for c in ("known", "base", "score"))
+        # What follows a begin mark has the same denominator in every text.
+        score -= np.log10((TRIGRAM + BIGRAM) * known.texts + UNIGRAM)
         base -= rows["n_tokens"].to_numpy() * np.log10(known.tokens + known.distinct + 1)
         new = {"n_known": seen.astype(np.int64), "train_tokens": np.full(len(rows), known.tokens), "base_score": base, "score": score}
         for name, values in new.items():

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 
 from casecost.llm.elias_fano import EliasFano, successor
-from casecost.llm.ngram_model import BIGRAM, TRIGRAM, UNIGRAM, score_texts, scored_documents
+from casecost.llm.ngram_model import _BEGIN, _blocks, _read_block, BIGRAM, TRIGRAM, UNIGRAM, score_texts, scored_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -47,6 +47,14 @@ def test_matches_brute_force(spark):
         assert abs(r.base_score - expected[3]) < 1e-6 and abs(r.score - expected[4]) < 0.0006 * r.n_tokens, docs[i]
 
 
+def test_shards_get_no_begin_marks(spark):
+    docs = spark.createDataFrame([("a", True)] * 50 + [("", False)] * 50, "text string, training boolean")
+    frequent = spark.sparkContext.broadcast(np.zeros(0, np.uint64))
+    blocks = docs.mapInArrow(_blocks(4, frequent), "shard int, piece long, block binary, rows binary").filter("block is not null").collect()
+    keys = np.concatenate([_read_block(r.block)[0] for r in blocks])
+    assert len(keys) == 150 and _BEGIN not in keys
+
+
 def test_nothing_to_learn_from_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, training boolean")
     r = score_texts(docs, "training").first()
