@@ -30,6 +30,9 @@ MIN_PERCENT = 75
 COLLECTION, ROWS = 16, 3
 #: 64-bit words of parity bits kept for each set.
 PARITY_WORDS = 16
+#: How often, and with how many more sets of a bucket's largest component and of
+#: the rest, sets still apart from it are compared before rare shingles decide.
+TURNS, PICKED = 1, 6
 
 _random = np.random.Generator(np.random.PCG64(7))
 _MASKS, _FACTORS = _random.integers(0, 2**64, (2, 2 * COLLECTION * ROWS), dtype=np.uint64)
@@ -160,20 +163,54 @@ def _with_smallest(members: DataFrame, traits: DataFrame, min_percent: int) -> D
     return pairs.filter(_may_be_similar("of_a", "of_b", min_percent)).select("a", "b")
 
 
-def _still_apart(members: DataFrame, traits: DataFrame, components: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs that meet in a bucket and aren't in one component yet.
+def _shared_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Sets in buckets that hold more than one component: ``bucket``, ``set_key``,
+    ``component``, and whether that is the bucket's ``largest``."""
+    named = members.join(components.toDF("set_key", "component"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    sizes = named.groupBy("bucket", "component").count()
+    largest = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("in_largest"), F.count("*").alias("parts"))
+    rows = named.join(largest.filter("parts > 1").drop("parts"), "bucket")
+    return rows.select("bucket", "set_key", "component", (F.col("component") == F.col("in_largest")).alias("largest"))
+
+
+def _with_some(apart: DataFrame, traits: DataFrame, turn: int, min_percent: int) -> DataFrame:
+    """Pairs of each set outside a bucket's largest component and a few sets of that bucket.
 
-    Only sets outside a bucket's largest component are compared with its others.
+    These few are those with the smallest hashes within the largest component and
+    outside it, so that buckets with much the same members name the same ones.
     """
-    named = members.join(components.toDF("set_key", "component"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    shares = named.select("component", F.explode("buckets.bucket").alias("bucket")).groupBy("bucket", "component").count()
-    largest = shares.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
-    rows = named.join(traits.toDF("set_key", "traits"), "set_key").select("set_key", "component", "traits", F.explode("buckets.bucket").alias("bucket"))
-    rows = rows.join(largest.filter("parts > 1").drop("parts"), "bucket")
-    one = rows.filter("component <> largest").select("bucket", F.col("set_key").alias("a"), F.col("component").alias("in_a"), F.col("traits").alias("of_a"))
-    two = rows.select("bucket", "largest", F.col("set_key").alias("b"), F.col("component").alias("in_b"), F.col("traits").alias("of_b"))
-    met = one.join(two, "bucket").filter("in_a <> in_b and (a < b or in_b = largest)")
-    return met.filter(_may_be_similar("of_a", "of_b", min_percent)).select("a", "b").distinct()
+    hashes = [F.xxhash64("set_key", F.lit(turn * PICKED + k)) for k in range(PICKED)]
+    picked = apart.groupBy("bucket", "largest").agg(F.array(*[F.min_by("set_key", h) for h in hashes]).alias("some"))
+    picked = picked.groupBy("bucket").agg(F.array_distinct(F.flatten(F.collect_list("some"))).alias("some"))
+    met = apart.filter("not largest").join(picked, "bucket").groupBy("set_key", "component").agg(F.array_distinct(F.flatten(F.collect_list("some"))).alias("some"))
+    pairs = met.select(F.col("set_key").alias("b"), F.explode("some").alias("a")).filter("a <> b")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = pairs.join(traits.toDF("b", "of_b"), "b").join(traits.toDF("a", "of_a"), "a")
+    return pairs.filter(_may_be_similar("of_a", "of_b", min_percent)).select("a", "b")
+
+
+def _still_apart(apart: DataFrame, traits: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs that meet in a bucket, are in different components and may be similar.
+
+    Sets outside a bucket's largest component are compared with the others there.
+    Left out are those that can't be similar to any: fewer than ``min_percent`` of
+    their shingles occur in all others here together. A pair is made only in the
+    first bucket that both are in.
+    """
+    whole = apart.groupBy("set_key").agg(F.any_value("component").alias("component"), F.bool_or(~F.col("largest")).alias("outside"), F.collect_list("bucket").alias("met"))
+    held = whole.join(sets, "set_key").select("set_key", "outside", F.explode("shingles").alias("shingle"))
+    uses = held.groupBy("shingle").agg(F.count("*").alias("uses")).filter("uses > 1").select("shingle")
+    common = held.filter("outside").join(uses, "shingle").groupBy("set_key").agg(F.count("*").alias("common"))
+    traits = traits.select("set_key", F.col("traits.*"))
+    alone = whole.filter("outside").join(traits, "set_key").join(common, "set_key", "left")
+    alone = alone.filter(F.coalesce("common", F.lit(0)) * 100 < F.col("n_shingles") * min_percent).select("set_key")
+    rows = whole.join(alone, "set_key", "left_anti").join(traits, "set_key")
+    rows = rows.select("set_key", "outside", F.struct("component", "n_shingles", "parity", "met").alias("of"), F.explode("met").alias("bucket"))
+    one = rows.filter("outside").select("bucket", F.col("set_key").alias("a"), F.col("of").alias("of_a"))
+    two = rows.select("bucket", F.col("set_key").alias("b"), F.col("of").alias("of_b"), F.col("outside").alias("out_b"))
+    met = one.join(two, "bucket").filter("of_a.component <> of_b.component and (a < b or not out_b)")
+    met = met.filter(_may_be_similar("of_a", "of_b", min_percent) & (F.col("bucket") == F.array_min(F.array_intersect("of_a.met", "of_b.met"))))
+    return met.select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -189,9 +226,10 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: in
     kept only then if it has none.
 
     Sets are named by 64-bit digests. Exact copies collapse to one set before
-    any comparison. Each bucket is first compared with its smallest set only;
-    what that leaves apart is then compared in full. Sizes and parity bits rule
-    out most pairs before their full sets are read.
+    any comparison. Each bucket is first compared with its smallest set only, and
+    what that leaves apart with a few more, so that large groups come together in
+    few comparisons. What is still apart is compared where sets have rare shingles
+    in common. Sizes and parity bits rule out most pairs before their full sets are read.
     """
     found = _grouped(docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text")), width, min_percent)
     kept = F.col("id").eqNullSafe(F.col("component_id"))
@@ -228,12 +266,20 @@ def _grouped(rows: DataFrame, width: int, min_percent: int) -> DataFrame:
     members = computed_once(_buckets(classes))
     traits = classes.select("set_key", F.struct("n_shingles", "parity").alias("traits"))
     wanted = members.select("set_key").join(classes.select("set_key", "text_key"), "set_key")
-    bodies = rows.select("text_key", "text").join(wanted.hint("shuffle_hash"), "text_key").dropDuplicates(["text_key"])
+    bodies = rows.select("text_key", "text").dropDuplicates(["text_key"]).join(wanted.hint("shuffle_hash"), "text_key")
     sets = computed_once(bodies.select("set_key", "text").mapInArrow(_sets(width), "set_key long, shingles array<long>"))
 
     links = computed_once(_similar(_with_smallest(members, traits, min_percent), sets, min_percent))
     components = connected_components(links)
-    more = _similar(_still_apart(members, traits, components, min_percent), sets, min_percent)
+    apart = computed_once(_shared_buckets(members.select("set_key", F.explode("buckets.bucket").alias("bucket")), components))
+    for turn in range(TURNS):
+        more = computed_once(_similar(_with_some(apart, traits, turn, min_percent), sets, min_percent))
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        components = connected_components(links)
+        apart = computed_once(_shared_buckets(apart.select("set_key", "bucket"), components))
+    more = _similar(_still_apart(apart, traits, sets, min_percent), sets, min_percent)
     components = connected_components(links.union(more))
     return _labelled(sketches, classes, components)
 

@@ -1,6 +1,7 @@
 import random
 import re
 
+from casecost.llm import near_dedup
 from casecost.llm.components import connected_components
 from casecost.llm.near_dedup import near_duplicate_groups, near_duplicates, without_near_duplicates
 
@@ -70,6 +71,24 @@ def test_groups_match_all_pairs(spark):
     assert {tuple(r) for r in got.collect()} == brute_force(docs)
 
 
+def test_large_group_needs_few_comparisons(spark, monkeypatch):
+    """Copies made up for the test, from lightly edited to barely alike, all of one text."""
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(5000)}" for _ in range(150)]
+    docs = []
+    for i in range(600):
+        edited = list(base)
+        for _ in range(rng.randrange(12)):
+            edited[rng.randrange(150)] = f"x{rng.randrange(5000)}"
+        docs.append((i, " ".join(edited)))
+    compared = []
+    similar = near_dedup._similar
+    monkeypatch.setattr(near_dedup, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string").repartition(4))
+    assert {tuple(r) for r in got.collect()} == brute_force(docs)
+    assert sum(compared) < 20 * len(docs)
+
+
 def test_missing_and_repeated_ids(spark):
     text = "the same seven words in every row"
     rows = [(None, text, 1), (5, text, 2), (5, text, 2), (3, text, 3), (None, "quite another text", 4), (None, None, 5)]
