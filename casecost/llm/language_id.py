@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecost.llm.words import Texts, mix, texts
@@ -87,6 +87,11 @@ class LanguageModel:
         return best, score, score < self.floors[best]
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text has a letter of any script; digits, signs and emoji are none."""
+    return F.coalesce(F.col(f"`{text}`").rlike(r"\p{L}"), F.lit(False))
+
+
 def learning_sample(rows: DataFrame, sample_rows: int) -> DataFrame:
     """About ``sample_rows`` different texts of each language in ``rows`` (``lang``, ``text``), or all if there are fewer.
 
@@ -109,15 +114,15 @@ def learn_languages(
     The sample depends on the rows' contents only, so a repeated run learns the
     same. Rows without a language, or whose text has no letter, teach nothing.
     """
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).filter("lang is not null and text is not null")
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).filter(F.col("lang").isNotNull() & has_letter("text"))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in texts(batch.column("text"), 1 << 18):
                 counts, letters = ngram_vectors(part)
-                has_letter = letters > 0
-                packed = [v.astype(np.float16).tobytes() for v in counts[has_letter]]
-                langs = batch.column("lang")[part.first :][: len(part)].filter(pa.array(has_letter))
+                filled = letters > 0
+                packed = [v.astype(np.float16).tobytes() for v in counts[filled]]
+                langs = batch.column("lang")[part.first :][: len(part)].filter(pa.array(filled))
                 yield pa.RecordBatch.from_arrays([langs, pa.array(packed, pa.binary())], ["lang", "vector"])
 
     learned = sorted(learning_sample(rows, sample_rows).mapInArrow(vectors, "lang string, vector binary").collect())
@@ -144,7 +149,8 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
 
     Only the text is looked at. A text without any letter, and a null one, has
     the language ``und``, score 0, and is rejected; other texts get the nearest
-    language even if they are rejected. Columns of these names are replaced.
+    language even if they are rejected, the first learned one if several are as
+    near. Texts are read whole, however long. Columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     added = {"lang_pred": F.lit(""), "score": F.lit(0.0), "rejected": F.lit(True)}
@@ -156,17 +162,23 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
         for batch in batches:
             for part in texts(batch.column(text), 1 << 18):
                 counts, letters = ngram_vectors(part)
-                has_letter = letters > 0
+                filled = letters > 0
                 best, score, far = known.predict(counts)
                 rows = batch.slice(part.first, len(part))
                 columns = {c: rows.column(c) for c in rows.schema.names} | {
-                    "lang_pred": pa.array(labels[np.where(has_letter, best, len(labels) - 1)], pa.string()),
-                    "score": pa.array(np.where(has_letter, score, 0.0), pa.float64()),
-                    "rejected": pa.array((far & (letters >= SHORT_LETTERS)) | ~has_letter),
+                    "lang_pred": pa.array(labels[np.where(filled, best, len(labels) - 1)], pa.string()),
+                    "score": pa.array(np.where(filled, score, 0.0), pa.float64()),
+                    "rejected": pa.array((far & (letters >= SHORT_LETTERS)) | ~filled),
                 }
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return out.mapInArrow(predict, out.schema)
+    named = out.mapInArrow(predict, out.schema)
+    worded = has_letter(text)
+    return named.withColumns({
+        "lang_pred": F.when(worded, F.col("lang_pred")).otherwise(UNKNOWN),
+        "score": F.when(worded, F.col("score")).otherwise(0.0),
+        "rejected": F.col("rejected") | ~worded,
+    })
 
 
 def held_out(doc_id: str, divisor: int, remainder: int):

@@ -21,6 +21,13 @@ def test_odd_texts(spark, data_dir):
     assert got[5].lang_pred == "en" and not got[5].rejected
 
 
+def test_only_letters_make_a_language(spark, data_dir):
+    model = learn_languages(spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet"))
+    rows = ["12 \u2014 7 \u2026 \u20ac5", "\U0001f600\U0001f680", "\u00ab\u00bb", "\u00e9", "\u6f22\u5b57", "\u0416", "the house " * 60_000]
+    got = [r.lang_pred for r in with_language(spark.createDataFrame([(t,) for t in rows], "text string").coalesce(1), model).collect()]
+    assert got[:3] == ["und"] * 3 and "und" not in got[3:] and got[6] == "en"
+
+
 def test_copies_count_once(spark):
     """Texts made up for the test, most of them copies."""
     rows = [("en", f"copied {i % 20} times") for i in range(4000)] + [("en", f"text number {i} of many") for i in range(380)] + [("de", "ein Text")] * 900
