@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from casecost.llm.words import SPACED, Texts, prefix_sums, texts
+from casecost.llm.words import SPACED, Texts, Words, prefix_sums, texts
 
 SEQUENCE_TOKENS = 4096
 MAX_SEGMENTS = 256
@@ -63,9 +63,13 @@ class WordTokenizer:
         self._keys = np.insert(self._keys, at, keys)
         self._ids = np.concatenate([self._ids, np.array(encoded.ids, dtype=np.uint32)])
 
+    def _split(self, part: Texts) -> Words:
+        """What is tokenized on its own."""
+        return part.words(SPACED)
+
     def encode(self, part: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin."""
-        words = part.words(SPACED)
+        words = self._split(part)
         keys, first, which = np.unique(words.keys, return_index=True, return_inverse=True)
         new = self._unknown(keys)
         if len(self._keys) + new.sum() > self._most:
