@@ -129,6 +129,7 @@ class Packer:
     def __post_init__(self) -> None:
         self._slots: list[Example | None] = [None] * self.choice
         self._demand = np.zeros((self.choice, 3))
+        self._again: list[Example] = []
         for slot in range(self.choice):
             self._refill(slot)
 
@@ -138,7 +139,7 @@ class Packer:
         self._demand[slot] = (left, 1, example.loss(left)) if example else np.inf
 
     def _refill(self, slot: int) -> None:
-        self._slots[slot] = next(self.examples, None)
+        self._slots[slot] = self._again.pop() if self._again else next(self.examples, None)
         self._measure(slot)
 
     def _take(self, slot: int, length: int, sequence: int, offset: int) -> Piece:
@@ -152,8 +153,9 @@ class Packer:
         return piece
 
     def sequences(self) -> Iterator[list[Piece]]:
-        """Pieces by sequence, each example's in order. The last tokens, too few
-        for a full sequence, go into sequences as long as powers of two."""
+        """Pieces by sequence, each example's in order. The last tokens, too few for a full
+        sequence, go into sequences as long as powers of two; so do the examples of a
+        sequence that reaches its other limits first."""
         number = 0
         while (left := self._demand[np.isfinite(self._demand[:, 0]), 0]).size:
             tokens = self.limits.tokens
@@ -178,8 +180,30 @@ class Packer:
             loss = self._slots[slot].loss(length)
             pieces.append(self._take(slot, length, number, offset))
             room -= (length, 1, loss)
+        if room[0] >= (LEAST_PIECE if tokens == self.limits.tokens else 1):
+            self._shorten(pieces, tokens - int(room[0]))
         return pieces
 
+    def _shorten(self, pieces: list[Piece], filled: int) -> None:
+        """End a sequence that other limits ended early at a power of two; what is beyond goes into later ones."""
+        beyond = filled - (1 << (filled.bit_length() - 1))
+        while beyond:
+            last = pieces[-1]
+            taken = min(beyond, last.length)
+            last.length -= taken
+            last.example.done -= taken
+            beyond -= taken
+            if not last.length:
+                pieces.pop()
+            slot = next((i for i, e in enumerate(self._slots) if e is last.example), None)
+            if slot is not None:
+                self._measure(slot)
+            elif not any(e is last.example for e in self._again):
+                self._again.append(last.example)
+        for slot in range(self.choice):
+            if self._slots[slot] is None and self._again:
+                self._refill(slot)
+
     def _largest_piece(self, room: np.ndarray) -> tuple[int, int]:
         """The example to cut, and how much of it still fits."""
         slot = int(np.argmax(np.where(np.isfinite(self._demand[:, 0]), self._demand[:, 0], -1)))

@@ -70,6 +70,14 @@ def test_limits_hold_together(spark, limits):
         assert share < 0.02
 
 
+@pytest.mark.parametrize("words", [(0, 3), (0, 20), (11, 12)])
+def test_very_short_texts_need_no_padding(spark, words):
+    rng = random.Random(6)
+    values = [" ".join(["word"] * rng.randrange(*words)) for _ in range(12_000)]
+    rows = pack(spark.createDataFrame(list(enumerate(values)), "doc_id long, text string").repartition(2), FILE).collect()
+    assert check(rows, expected_ids(values), Limits(), [0] * len(values)) < 0.02
+
+
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), FILE).count() == 0
 
