@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from casecost.llm.spelling import LOWERED, count_words, listed_grams, near_words, spelling_variants, word_grams
+from casecost.llm.spelling import count_words, listed_grams, near_words, spelling_variants
 
 
 def near(a, b):
@@ -54,18 +54,17 @@ def test_near_words_share_a_listed_gram_however_long_grams_are():
         b = a[:at] + rng.choice(("", "a", "z", a[at] + "b")) + a[at + 1 :]
         if len(b) < 7 or a == b:
             continue
-        parts = {g[: rng.randrange(3, 6)] for w in (a, b) for _, g in word_grams(w, {})}
-        frequent = {p[:q]: rng.randrange(20, 99) for p in parts for q in range(3, len(p) + 1) if rng.random() < 0.9}
-        longer = {m[i : i + q]: 50 for m in (f"^{a}$", f"^{b}$") for i in range(len(m)) for q in (3, 4, 5) if rng.random() < 0.7}
-        for known in ({}, frequent, longer):
+        rings = (f"{a}${a}", f"{b}${b}")
+        some, all_ = ({m[i : i + q]: rng.randrange(20, 99) for m in rings for i in range(len(m)) for q in range(3, 7) if rng.random() < share} for share in (0.7, 1))
+        for known in ({}, some, all_):
             assert {g for _, g in listed_grams(a, known)} & {g for _, g in listed_grams(b, known)}
 
 
 def test_words_of_whole_texts(spark):
     """Texts made up for the test: missing, empty, without letters and very long."""
-    rows = [None, "", "12 34 !", "CafÉteria cafÉteria; CAFETERIA under_scored", "longword " * 200_000, "x" * 1_500_000]
+    rows = [None, "", "12 34 !", "CafÉteria cafÉteria; CAFETERIA under_scored", "longword " * 200_000, "x" * 1_500_000, "é" * 700_000]
     got = count_words(spark.createDataFrame([(t, 1) for t in rows], "text string, n int"), least_count=1).collect()
-    assert {r.word: r.n for r in got} == {"cafÉteria": 2, "cafeteria": 1, "longword": 200_000, "x" * 1_500_000: 1}
+    assert {r.word: r.n for r in got} == {"cafÉteria": 2, "cafeteria": 1, "longword": 200_000, "x" * 1_500_000: 1, "é" * 700_000: 1}
 
 
 def test_nothing_to_group(spark):
@@ -76,6 +75,6 @@ def test_nothing_to_group(spark):
 def test_words_of_whole_table(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     texts = [r.text or "" for r in docs.select("text").collect()]
-    words = Counter(w.translate(LOWERED) for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", t))
+    words = Counter(re.sub("[A-Z]", lambda m: m[0].lower(), w) for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", t))
     counts = {w: n for w, n in words.items() if len(w) >= 7 and n > 1}
     assert {tuple(r) for r in spelling_variants(count_words(docs)).collect()} == brute_force(counts)
