@@ -117,3 +117,18 @@ def brl_text(x: Column | str) -> Column:
     rounded = F.round(F.abs(v), 2)
     sign = F.when((v < 0) & (rounded > 0), F.lit("-")).otherwise(F.lit(""))
     return F.when(v.isNotNull(), F.concat(sign, F.lit("R$ "), F.format_number(rounded, 2)))
+
+
+_CLOCK_START = "timestamp_ntz'1970-01-01 00:00:00'"
+
+
+def clock_micros(x: Column | str) -> Column:
+    """A zone-free timestamp as microseconds since 1970 by its own clock."""
+    return _elapsed_micros(F.expr(_CLOCK_START), x)
+
+
+def clock_time(micros: Column | str) -> Column:
+    """The timestamp that :func:`clock_micros` reads as ``micros``."""
+    days = F.floor(_c(micros) / F.lit(24 * MICROS_PER_HOUR)).cast("int")
+    seconds = ((_c(micros) - days.cast("long") * int(24 * MICROS_PER_HOUR)).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.expr(_CLOCK_START) + F.make_dt_interval(days, F.lit(0), F.lit(0), seconds)

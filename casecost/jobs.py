@@ -14,18 +14,20 @@ from __future__ import annotations
 import hashlib
 import uuid
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecost.functions.expressions import duration_hours, normalize_name, round_hours
-from casecost.operators import analytics, billing, cases, margin, materials, quality
+from casecost.operators import analytics, billing, case_materials, cases, margin, materials, quality, reconciliation, rooms
+from casecost.operators import missed_charges as missed
 from casecost.operators.relational import filter_in, filter_not_null, preview_report
 from casecost.params import ALL_TIME, ISSUE_OP, RETURN_OP, MarginAssumptions, Months, Period, ProfitRules
-from casecost.plans import history, reports
+from casecost.plans import drivers, history, reports
 from casecost.sources import sinks
 from casecost.sources.tables import SourceTables, parquet_tables, scan_table
-from casecost.sources.workspace import computed_once, source_version, work_path
+from casecost.sources.workspace import computed_once, work_path
 
 
 def _t(spark: SparkSession, source_dir: str):
@@ -405,6 +407,39 @@ def stay_episode_chains(spark: SparkSession, source_dir: str, link_hours: int =
     return analytics.stay_episode_chains(_t(spark, source_dir).admissions, link_hours)
 
 
+def operating_room_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rooms.operating_room_load(_t(spark, source_dir).surgeries)
+
+
+def case_material_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return case_materials.case_material_costs(t.surgeries, t.stock_moves, t.stock_requests, t.lookup("materials"))
+
+
+def missed_charges(spark: SparkSession, source_dir: str, min_share: Decimal = Decimal("0.8"), min_orders: int = 10) -> DataFrame:
+    t = _t(spark, source_dir)
+    return missed.missed_charges(t.surgeries, t.charges, min_share, min_orders)
+
+
+def monthly_charge_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return reconciliation.monthly_charge_reconciliation(t.charges, t.lookup("services"), t.surgeries)
+
+
+def case_cost_drivers(spark: SparkSession, source_dir: str, period=ALL_TIME, rules: ProfitRules = ProfitRules()) -> DataFrame:
+    return drivers.case_cost_drivers(_t(spark, source_dir), period, rules)
+
+
+def gain_change_drivers(spark: SparkSession, source_dir: str, base: Period | None = None, later: Period | None = None,
+                        rules: ProfitRules = ProfitRules()) -> DataFrame:
+    """Effects behind the change in gain; by default from the first calendar year of the surgeries to the last."""
+    t = _t(spark, source_dir)
+    if base is None or later is None:
+        years = history.yearly_periods(t.surgeries, "started_at") or [ALL_TIME]
+        base, later = base or years[0], later or years[-1]
+    return drivers.gain_change_drivers(t, base, later, rules)
+
+
 # ---------------------------------------------------------------- stored tables
 
 
@@ -426,9 +461,9 @@ def monthly_case_billing_backfill(spark: SparkSession, source_dir: str, first: d
     A later run computes only months not stored yet and those of ``rerun``.
     """
     t = _t(spark, source_dir)
-    first, last = history.month_range(t.surgeries, "started_at", first, last)
-    root = _out(spark, output, "backfill", "case_billing_" + _tag(source_version(spark, source_dir)))
-    return history.backfill(spark, root, Months(first, last),
+    months = history.month_range(t.surgeries, "started_at", first, last)
+    root = _out(spark, output, "backfill", "case_billing_" + _tag(source_dir.rstrip("/")))
+    return history.backfill(spark, root, months,
                             lambda a, b: reports.case_billing_frame(_derive_once(t), Months(a, b)), rerun)
 
 
@@ -441,11 +476,11 @@ def monthly_profitability_backfill(spark: SparkSession, source_dir: str, first:
     ``rules`` have months of their own, in another folder under ``output``.
     """
     t = _t(spark, source_dir)
-    first, last = history.month_range(t.surgeries, "started_at", first, last)
-    root = _out(spark, output, "backfill", "profitability_" + _tag(source_version(spark, source_dir))) + "/rules_" + _tag(rules)
+    months = history.month_range(t.surgeries, "started_at", first, last)
+    root = _out(spark, output, "backfill", "profitability_" + _tag(source_dir.rstrip("/"))) + "/rules_" + _tag(rules)
     cols = ["month", *reports.CASE_KEY, "physician", "procedure", "net_revenue", "total_costs",
             "total_gain", "anesthesia_levy", "rounded_hours", "revenue_per_hour"]
-    return history.backfill(spark, root, Months(first, last),
+    return history.backfill(spark, root, months,
                             lambda a, b: reports.case_profitability_frame(_derive_once(t, insured=False), Months(a, b), rules).select(*cols), rerun)
 
 
@@ -454,5 +489,5 @@ def case_billing_upsert(spark: SparkSession, source_dir: str, periods: list[Peri
     """Merge case billing runs, in order, into one persistent table keyed by case."""
     t = _t(spark, source_dir)
     periods = periods or history.yearly_periods(t.surgeries, "started_at")
-    root = _out(spark, output, "tables", "case_billing_" + _tag(source_version(spark, source_dir)))
+    root = _out(spark, output, "tables", "case_billing_" + _tag(source_dir.rstrip("/")))
     return history.upsert_case_billing(spark, t, periods, root)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,16 +66,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
-def source_version(spark: SparkSession, source_dir: str) -> str:
-    """Names a source folder and the state of the tables in it that are single files.
+def streamed_version(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> str:
+    """Names a source folder and the state of those of ``tables`` in it that are single files.
 
-    Tables that are folders grow by new files, and stored work goes on with them. A
-    single file only changes by being replaced, after which stored work starts anew.
+    Tables that are folders grow by new files, and streams go on with them. A single
+    file only changes by being replaced, after which streams of it start anew. Other
+    files in the folder don't matter.
     """
-    p, fs = _fs(spark, source_dir)
-    listed = fs.listStatus(p) if fs.exists(p) else []
-    files = sorted((s.getPath().getName(), s.getModificationTime(), s.getLen()) for s in listed if s.isFile())
-    return f"{source_dir.rstrip('/')}|{files}"
+    root = source_dir.rstrip("/")
+    files = [(t, stored_version(spark, path)) for t in sorted(tables) if is_file(spark, path := f"{root}/{t}.parquet")]
+    return f"{root}|{files}"
 
 
 def completed(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:

@@ -24,17 +24,21 @@ from casecost.operators import billing
 from casecost.operators.materials import priced_move_types
 from casecost.params import ALL_TIME, FIXED_BUCKETS, MONEY_SUM
 from casecost.sources.tables import parquet_tables
-from casecost.sources.workspace import source_version, work_path
+from casecost.sources.workspace import streamed_version, work_path
 from casecost.streaming.keyed import KeyedTable, read_table_stream, use_rocksdb_state
 
 BUCKETS = ["overnight", "hospital", "anesthesia", "surgery"]
 ORDER_GROUP = ["admission_id", "order_no", "order_series"]
 
 
+#: The tables each job reads as streams, where that isn't the charges alone.
+STREAMED = {"net_materials": ("stock_moves",), "case_billing": ("surgeries", "charges", "stock_moves")}
+
+
 def _root(spark: SparkSession, root: str | None, job: str, source_dir: str, *parts: object) -> str:
     if root:
         return root
-    tag = hashlib.sha1("|".join(map(str, [source_version(spark, source_dir), *parts])).encode()).hexdigest()[:12]
+    tag = hashlib.sha1("|".join(map(str, [streamed_version(spark, source_dir, STREAMED.get(job, ("charges",))), *parts])).encode()).hexdigest()[:12]
     return work_path(spark, "streams", f"{job}_{tag}")
 
 
