@@ -23,7 +23,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from casecost import jobs
-from casecost.params import Period, ProfitRules
+from casecost.params import MarginAssumptions, Period, ProfitRules
 from casecost.sources.sinks import export_report
 from casecost.streaming import jobs as streaming_jobs
 
@@ -40,9 +40,9 @@ def available() -> dict:
     return out
 
 
-def _rules(settings: list[str], levy_names: list[str] | None) -> ProfitRules:
-    changed: dict = {"levy_names": tuple(levy_names)} if levy_names else {}
-    kinds = {f.name: type(f.default) for f in fields(ProfitRules) if f.name != "levy_names"}
+def _changed(constants: type, settings: list[str], **changed: object) -> ProfitRules | MarginAssumptions:
+    """The report's constants, with those given as NAME=VALUE in place of the usual ones."""
+    kinds = {f.name: type(f.default) for f in fields(constants) if f.name != "levy_names"}
     for setting in settings:
         name, _, value = setting.partition("=")
         if name not in kinds:
@@ -51,17 +51,20 @@ def _rules(settings: list[str], levy_names: list[str] | None) -> ProfitRules:
             changed[name] = kinds[name](value)
         except ArithmeticError:
             raise ValueError(f"rule {name} needs a number, not {value!r}") from None
-    return ProfitRules(**changed)
+    return constants(**changed)
 
 
 def _job_arguments(args: argparse.Namespace, takes: set[str]) -> dict:
     """The options given, by the names of the job's parameters."""
     given = {}
     if args.rule or (args.levy_name and "levy_names" not in takes):
-        given["rules"] = _rules(args.rule, args.levy_name)
+        given["rules"] = _changed(ProfitRules, args.rule, levy_names=tuple(args.levy_name or ()))
     elif args.levy_name:
         given["levy_names"] = args.levy_name
-    for name, value in (("first", args.first_month), ("last", args.last_month), ("rerun", args.rerun_month)):
+    if args.assumption:
+        given["assumptions"] = _changed(MarginAssumptions, args.assumption)
+    months = {"first": args.first_month, "last": args.last_month, "rerun": args.rerun_month, "months": args.month}
+    for name, value in months.items():
         if value:
             given[name] = value
     if args.storage:
@@ -81,6 +84,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--first-month", type=date.fromisoformat, help="first month of a backfill (any day of it)")
     parser.add_argument("--last-month", type=date.fromisoformat)
     parser.add_argument("--rerun-month", type=date.fromisoformat, action="append", help="compute a stored month again")
+    parser.add_argument("--month", type=date.fromisoformat, action="append", help="a month to close (any day of it, repeatable)")
+    parser.add_argument("--assumption", action="append", default=[], metavar="NAME=VALUE", help="a constant of the margin report")
     parser.add_argument("--levy-name", action="append", help="physician who owes the anesthesia levy (repeatable)")
     parser.add_argument("--rule", action="append", default=[], metavar="NAME=VALUE", help="a constant of the profitability report")
     parser.add_argument("--storage")

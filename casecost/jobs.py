@@ -24,7 +24,7 @@ from casecost.operators import analytics, billing, case_materials, cases, margin
 from casecost.operators import missed_charges as missed
 from casecost.operators.relational import filter_in, filter_not_null, preview_report
 from casecost.params import ALL_TIME, ISSUE_OP, RETURN_OP, MarginAssumptions, Months, Period, ProfitRules
-from casecost.plans import drivers, history, reports
+from casecost.plans import closing, drivers, history, reports
 from casecost.sources import sinks
 from casecost.sources.tables import SourceTables, parquet_tables, scan_table
 from casecost.sources.workspace import computed_once, work_path
@@ -106,7 +106,7 @@ def profitability_run_history(spark: SparkSession, source_dir: str, periods: lis
                               rules: ProfitRules = ProfitRules(), output_root: str | None = None) -> DataFrame:
     """Store one profitability run per period under one root, then read all runs back."""
     t = _t(spark, source_dir)
-    root = _out(spark, output_root, "runs", "history_" + uuid.uuid4().hex[:12])
+    root = _out(spark, output_root, "runs", "closed" + uuid.uuid4().hex[:12])
     for p in periods or history.yearly_periods(t.surgeries, "started_at"):
         df = reports.case_profitability(t, p, rules)
         sinks.export_run(df, root, sinks.fresh_run_time(spark, root))
@@ -484,6 +484,20 @@ def monthly_profitability_backfill(spark: SparkSession, source_dir: str, first:
                             lambda a, b: reports.case_profitability_frame(_derive_once(t, insured=False), Months(a, b), rules).select(*cols), rerun)
 
 
+def month_close(spark: SparkSession, source_dir: str, months: list[date] | None = None, rules: ProfitRules = ProfitRules(),
+                assumptions: MarginAssumptions = MarginAssumptions(), output: str | None = None) -> DataFrame:
+    """Close calendar months (by default all in which surgeries started) and return the control totals."""
+    t = _t(spark, source_dir)
+    if months is None:
+        closed = history.month_range(t.surgeries, "started_at", None, None)
+        months = closed.months() if closed else []
+    root = _out(spark, output, "closed", _tag(source_dir.rstrip("/"), rules, assumptions))
+    totals = closing.close_months(spark, lambda: _derive_once(t), months, root, rules, assumptions)
+    if totals is None:
+        return spark.createDataFrame([], "month date, report string, measure string, rows long, total decimal(38,11)")
+    return totals.select(*closing.TOTAL_COLUMNS)
+
+
 def case_billing_upsert(spark: SparkSession, source_dir: str, periods: list[Period] | None = None,
                         output: str | None = None) -> DataFrame:
     """Merge case billing runs, in order, into one persistent table keyed by case."""

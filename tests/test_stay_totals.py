@@ -98,3 +98,31 @@ def test_case_billing_adds_up_from_its_parts(spark, source):
     assert normalised(got) == normalised(expected)
     first = [(r[0] is not None, r[0] or 0) for r in got]
     assert first == sorted(first)
+
+
+@pytest.mark.parametrize("period", [ALL_TIME, HALF_YEAR], ids=["all", "half_year"])
+def test_charge_totals(spark, source, period):
+    labels = {(r.service_type, r.service_code): r.label for r in read(spark, source, "services")}
+    amounts = []
+    for r in read(spark, source, "charges"):
+        if r.executed_at is not None and (period is ALL_TIME or FIRST <= r.executed_at < AFTER):
+            key = r.admission_id, r.order_no, r.order_series, r.service_code, labels.get((r.service_type, r.service_code))
+            amounts.append((key, None if None in (r.quantity, r.price) else r.quantity * r.price))
+    got = {tuple(r)[:5]: r.amount for r in jobs.charge_totals(spark, source, period).collect()}
+    assert got == summed(amounts) and got
+
+
+def test_stay_materials_detail(spark, source):
+    prices = {r.material_id: r.avg_price for r in read(spark, source, "materials")}
+    stays = {(r.request_series, r.request_no): (stay_number(r.admission_ref), r.patient_id) for r in read(spark, source, "stock_requests")}
+    sums, values = defaultdict(lambda: {"S2": Decimal(0), "E4": Decimal(0)}), []
+    for m in read(spark, source, "stock_moves"):
+        request = m.request_series, m.request_no
+        if m.moved_at is None or m.op_type not in ("S2", "E4") or m.material_id not in prices or request not in stays:
+            continue
+        key, price = (*stays[request], m.material_id), prices[m.material_id]
+        sums[key][m.op_type] += m.quantity or 0
+        values.append((key, None if None in (m.quantity, price) else m.quantity * price * (1 if m.op_type == "S2" else -1)))
+    got = {(r.admission_id, r.patient_id, r.material_id): (r.issued, r.returned, r.net_value) for r in jobs.stay_materials_detail(spark, source).collect()}
+    nets = summed(values)
+    assert got == {k: (q["S2"], q["E4"], nets[k]) for k, q in sums.items()}

@@ -1,5 +1,6 @@
 """Stored outputs: run folders, run history, monthly backfill and merged tables."""
 
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from casecost import jobs
 from casecost.params import Months, Period, ProfitRules
-from casecost.plans import history, reports
+from casecost.plans import closing, history, reports
 from casecost.sources import sinks
 from casecost.sources.tables import parquet_tables
-from casecost.sources.workspace import work_root
+from casecost.sources.workspace import streamed_version, work_root
 from golden import write_golden
 
 
@@ -141,3 +142,50 @@ def test_currency_tags_survive_parquet(spark, tmp_path):
     back = spark.read.parquet(path)
     assert back.schema["amount"].metadata.get("currency") == "BRL"
     assert sinks.format_report(back, ["id"]).collect()[0]["amount"] == "R$ 12.50"
+
+
+def test_closed_months_hold_reports_and_totals(spark, data_dir, tmp_path):
+    source, root = str(data_dir / "sf0.001"), str(tmp_path / "closed")
+    months = [date(2024, 5, 9), date(2024, 3, 1), date(2024, 5, 1), date(1999, 1, 1)]
+    totals = [tuple(r) for r in jobs.month_close(spark, source, months, output=root).orderBy("month", "report", "measure").collect()]
+    assert len(totals) == 3 * 31 and all(rows == 0 == total for month, _, _, rows, total in totals if month.year == 1999)
+    t = parquet_tables(spark, source)
+    for name, report in (("case_billing", reports.case_billing), ("case_profitability", reports.case_profitability), ("admission_margin", reports.admission_margin)):
+        may = report(t, Period(date(2024, 5, 1), date(2024, 5, 31), whole_end_day=True))
+        stored = closing.stored_report(spark, root, name, date(2024, 5, 1)).select(*may.columns)
+        assert stored.exceptAll(may).isEmpty() and stored.count() == may.count() > 0
+        for _, _, measure, rows, total in (x for x in totals if x[:2] == (date(2024, 5, 1), name)):
+            assert (rows, total) == (may.count(), may.agg(F.sum(measure)).first()[0])
+    assert [tuple(r) for r in jobs.month_close(spark, source, months[:1], output=root).orderBy("report", "measure").collect()] == totals[-31:]
+    assert len(sinks.read_months(spark, f"{root}/totals", [date(2024, 3, 1), date(2024, 5, 1)]).collect()) == 62
+
+
+def test_stored_work_outlives_other_files_and_new_extracts(spark, tmp_path):
+    source = tmp_path / "hospital"
+    write_golden(spark, str(source))
+    cases = parquet_tables(spark, str(source)).surgeries.select(F.to_date("started_at")).distinct().orderBy(F.col("to_date(started_at)")).collect()
+    first, second = (Period(d, d, True) for d in (cases[0][0], cases[-1][0]))
+    before = jobs.case_billing_upsert(spark, str(source), [first]).count()
+    (source / "notes.txt").write_text("unrelated")
+    merged = jobs.case_billing_upsert(spark, str(source), [second])
+    assert 0 < before < merged.count() and {r.last_period_start for r in merged.collect()} == {first.start, second.start}
+    before = streamed_version(spark, str(source), ["charges"])
+    (source / "more.txt").write_text("unrelated")
+    assert streamed_version(spark, str(source), ["charges"]) == before
+
+
+def test_backfill_has_a_partition_for_each_month(spark, data_dir, tmp_path):
+    out = tmp_path / "months"
+    got = jobs.monthly_case_billing_backfill(spark, str(data_dir / "sf0.001"), date(2024, 3, 1), date(2024, 5, 1), output=str(out))
+    assert {p.name for p in out.glob("*/month=*")} == {f"month={m}" for m in ("2024-03-01", "2024-04-01", "2024-05-01")}
+    assert got.schema["month"].dataType.simpleString() == "date"
+
+
+def test_no_surgeries_give_no_months(spark, tmp_path):
+    source = str(tmp_path / "empty")
+    write_golden(spark, source)
+    parquet_tables(spark, source).surgeries.limit(0).write.parquet(f"{source}/none")
+    shutil.move(f"{source}/surgeries.parquet", f"{source}/before")
+    shutil.move(f"{source}/none", f"{source}/surgeries.parquet")
+    for job in (jobs.monthly_case_billing_backfill, jobs.monthly_profitability_backfill, jobs.month_close):
+        assert job(spark, source, output=str(tmp_path / job.__name__)).count() == 0
