@@ -174,15 +174,17 @@ def _shared_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _with_some(apart: DataFrame, traits: DataFrame, turn: int, min_percent: int) -> DataFrame:
-    """Pairs of each set outside a bucket's largest component and a few sets of that bucket.
+    """Pairs of each set outside a bucket's largest component and PICKED sets of its buckets.
 
-    These few are those with the smallest hashes within the largest component and
-    outside it, so that buckets with much the same members name the same ones.
+    Buckets name those with the smallest hashes within the largest component and outside
+    it, so that buckets with much the same members name the same ones. What these
+    comparisons miss is left to :func:`_still_apart`.
     """
     hashes = [F.xxhash64("set_key", F.lit(turn * PICKED + k)) for k in range(PICKED)]
     picked = apart.groupBy("bucket", "largest").agg(F.array(*[F.min_by("set_key", h) for h in hashes]).alias("some"))
     picked = picked.groupBy("bucket").agg(F.array_distinct(F.flatten(F.collect_list("some"))).alias("some"))
-    met = apart.filter("not largest").join(picked, "bucket").groupBy("set_key", "component").agg(F.array_distinct(F.flatten(F.collect_list("some"))).alias("some"))
+    named = F.array_sort(F.array_distinct(F.flatten(F.collect_list("some"))))
+    met = apart.filter("not largest").join(picked, "bucket").groupBy("set_key").agg(F.slice(named, 1, PICKED).alias("some"))
     pairs = met.select(F.col("set_key").alias("b"), F.explode("some").alias("a")).filter("a <> b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = pairs.join(traits.toDF("b", "of_b"), "b").join(traits.toDF("a", "of_a"), "a")
@@ -197,7 +199,7 @@ def _still_apart(apart: DataFrame, traits: DataFrame, sets: DataFrame, min_perce
     their shingles occur in all others here together. A pair is made only in the
     first bucket that both are in.
     """
-    whole = apart.groupBy("set_key").agg(F.any_value("component").alias("component"), F.bool_or(~F.col("largest")).alias("outside"), F.collect_list("bucket").alias("met"))
+    whole = apart.groupBy("set_key").agg(F.any_value("component").alias("component"), F.bool_or(~F.col("largest")).alias("outside"), F.collect_list("bucket").alias("buckets"))
     held = whole.join(sets, "set_key").select("set_key", "outside", F.explode("shingles").alias("shingle"))
     uses = held.groupBy("shingle").agg(F.count("*").alias("uses")).filter("uses > 1").select("shingle")
     common = held.filter("outside").join(uses, "shingle").groupBy("set_key").agg(F.count("*").alias("common"))
@@ -205,11 +207,14 @@ def _still_apart(apart: DataFrame, traits: DataFrame, sets: DataFrame, min_perce
     alone = whole.filter("outside").join(traits, "set_key").join(common, "set_key", "left")
     alone = alone.filter(F.coalesce("common", F.lit(0)) * 100 < F.col("n_shingles") * min_percent).select("set_key")
     rows = whole.join(alone, "set_key", "left_anti").join(traits, "set_key")
-    rows = rows.select("set_key", "outside", F.struct("component", "n_shingles", "parity", "met").alias("of"), F.explode("met").alias("bucket"))
+    # Half of each bucket's name tells buckets of two sets apart, and halves what is shuffled.
+    short = F.transform("buckets", lambda b: b.bitwiseAND(0x7FFFFFFF).cast("int")).alias("met")
+    rows = rows.withColumn("met", short)
+    rows = rows.select("set_key", "outside", F.struct("component", "n_shingles", "parity", "met").alias("of"), F.explode("buckets").alias("bucket"))
     one = rows.filter("outside").select("bucket", F.col("set_key").alias("a"), F.col("of").alias("of_a"))
     two = rows.select("bucket", F.col("set_key").alias("b"), F.col("of").alias("of_b"), F.col("outside").alias("out_b"))
     met = one.join(two, "bucket").filter("of_a.component <> of_b.component and (a < b or not out_b)")
-    met = met.filter(_may_be_similar("of_a", "of_b", min_percent) & (F.col("bucket") == F.array_min(F.array_intersect("of_a.met", "of_b.met"))))
+    met = met.filter(_may_be_similar("of_a", "of_b", min_percent) & (F.col("bucket").bitwiseAND(0x7FFFFFFF).cast("int") == F.array_min(F.array_intersect("of_a.met", "of_b.met"))))
     return met.select("a", "b")
 
 
