@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecost.functions.expressions import duration_hours, normalize_name, round_hours
-from casecost.operators import analytics, billing, case_materials, cases, margin, materials, quality, reconciliation, rooms
+from casecost.operators import analytics, billing, case_materials, cases, margin, materials, quality, reconciliation, returns, rooms, tariffs
 from casecost.operators import missed_charges as missed
 from casecost.operators.relational import filter_in, filter_not_null, preview_report
 from casecost.params import ALL_TIME, ISSUE_OP, RETURN_OP, MarginAssumptions, Months, Period, ProfitRules
-from casecost.plans import closing, drivers, history, reports
+from casecost.plans import closing, drivers, effects, faults, forecast, history, reports
 from casecost.sources import sinks
 from casecost.sources.tables import SourceTables, parquet_tables, scan_table
 from casecost.sources.workspace import computed_once, work_path
@@ -440,6 +440,34 @@ def gain_change_drivers(spark: SparkSession, source_dir: str, base: Period | Non
     return drivers.gain_change_drivers(t, base, later, rules)
 
 
+def case_gain_effects(spark: SparkSession, source_dir: str, period=ALL_TIME, rules: ProfitRules = ProfitRules(), shrink: float = 10.0) -> DataFrame:
+    return effects.case_gain_effects(_t(spark, source_dir), period, rules, shrink)
+
+
+def case_revenue_forecast(spark: SparkSession, source_dir: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
+    return forecast.case_revenue_forecast(_t(spark, source_dir), cutoff)
+
+
+def report_fault_impact(spark: SparkSession, source_dir: str, period=ALL_TIME, rules: ProfitRules = ProfitRules()) -> DataFrame:
+    return faults.report_fault_impact(_t(spark, source_dir), period, rules)
+
+
+def underpriced_charges(spark: SparkSession, source_dir: str, min_lines: int = 10) -> DataFrame:
+    t = _t(spark, source_dir)
+    return tariffs.underpriced_charges(t.charges, t.service_orders, min_lines)
+
+
+def returns_after_surgery(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    t = _t(spark, source_dir)
+    return returns.returns_after_surgery(t.admissions, t.surgeries, t.lookup("services"), t.charges, t.stock_moves, t.stock_requests, t.lookup("materials"), days)
+
+
+def physician_material_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    header = reports.case_header(t, patient=False)
+    return case_materials.physician_material_use(header, t.stock_moves, t.stock_requests, t.lookup("materials"))
+
+
 # ---------------------------------------------------------------- stored tables
 
 

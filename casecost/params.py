@@ -150,6 +150,19 @@ class Months:
 ALL_TIME = Period(None, None)
 
 
+@dataclass(frozen=True)
+class AnyTime:
+    """Every row, also those without a time."""
+
+    grain: tuple[str, ...] = field(default=(), init=False)
+
+    def restrict(self, df: DataFrame, ts: str) -> DataFrame:
+        return df
+
+
+ANY_TIME = AnyTime()
+
+
 @dataclass(frozen=True)
 class ProfitRules:
     """Constants of the case profitability report."""

@@ -36,7 +36,8 @@ def case_header(t: SourceTables, scope=ALL_TIME, patient: bool = True) -> DataFr
     )
 
 
-def _zero(cols: list[str]) -> dict:
+def zeros(cols: list[str]) -> dict:
+    """Missing totals of the given columns as 0."""
     return {c: zero_if_null(c).cast(MONEY_SUM) for c in cols}
 
 
@@ -58,7 +59,7 @@ def _with_buckets(t: SourceTables, scope, extended: bool, patient: bool = True)
     make = billing.extended_buckets if extended else billing.billing_buckets
     buckets = make(t.charges, t.lookup("services"), t.derived.get("surgical_keys", t.surgeries), scope)
     names = BUCKETS + (EXTRA if extended else [])
-    return attach_order_totals(header, buckets, scope.grain).withColumns(_zero(names))
+    return attach_order_totals(header, buckets, scope.grain).withColumns(zeros(names))
 
 
 def _stay_totals(t: SourceTables, scope, with_insured: bool) -> list[tuple[DataFrame, tuple[str, ...]]]:
@@ -86,7 +87,7 @@ def case_billing_frame(t: SourceTables, scope=ALL_TIME) -> DataFrame:
     df = _with_buckets(t, scope, extended=False)
     for totals, grain in _stay_totals(t, scope, with_insured=True):
         df = attach_stay_totals(df, totals, grain)
-    df = df.withColumns(_zero(["materials", "insured_services"]))
+    df = df.withColumns(zeros(["materials", "insured_services"]))
     return df.select(*scope.grain, *CASE_KEY, *HEADER_COLUMNS, *BUCKETS, "materials", "insured_services")
 
 
@@ -118,7 +119,7 @@ def case_profitability_frame(t: SourceTables, scope=ALL_TIME, rules: ProfitRules
     df = _with_buckets(t, scope, extended=True)
     for totals, grain in _stay_totals(t, scope, with_insured=False):
         df = attach_stay_totals(df, totals, grain)
-    df = df.withColumns(_zero(["materials"]))
+    df = df.withColumns(zeros(["materials"]))
     return apply_profit_rules(df, rules)
 
 
