@@ -207,14 +207,15 @@ def _still_apart(apart: DataFrame, traits: DataFrame, sets: DataFrame, min_perce
     alone = whole.filter("outside").join(traits, "set_key").join(common, "set_key", "left")
     alone = alone.filter(F.coalesce("common", F.lit(0)) * 100 < F.col("n_shingles") * min_percent).select("set_key")
     rows = whole.join(alone, "set_key", "left_anti").join(traits, "set_key")
-    # Half of each bucket's name tells buckets of two sets apart, and halves what is shuffled.
-    short = F.transform("buckets", lambda b: b.bitwiseAND(0x7FFFFFFF).cast("int")).alias("met")
-    rows = rows.withColumn("met", short)
-    rows = rows.select("set_key", "outside", F.struct("component", "n_shingles", "parity", "met").alias("of"), F.explode("buckets").alias("bucket"))
+    # Half of each bucket's name tells buckets of two sets apart. With each bucket go only the
+    # names before it: a pair that shares one of them was made there.
+    named = F.array_sort(F.transform("buckets", lambda b: F.struct(b.bitwiseAND(0x7FFFFFFF).cast("int").alias("name"), b.alias("bucket"))))
+    rows = rows.withColumn("named", named).select("*", F.posexplode("named").alias("place", "at"))
+    rows = rows.select("set_key", "outside", F.struct("component", "n_shingles", "parity", F.slice("named.name", F.lit(1), F.col("place")).alias("before")).alias("of"), "at.bucket")
     one = rows.filter("outside").select("bucket", F.col("set_key").alias("a"), F.col("of").alias("of_a"))
     two = rows.select("bucket", F.col("set_key").alias("b"), F.col("of").alias("of_b"), F.col("outside").alias("out_b"))
     met = one.join(two, "bucket").filter("of_a.component <> of_b.component and (a < b or not out_b)")
-    met = met.filter(_may_be_similar("of_a", "of_b", min_percent) & (F.col("bucket").bitwiseAND(0x7FFFFFFF).cast("int") == F.array_min(F.array_intersect("of_a.met", "of_b.met"))))
+    met = met.filter(_may_be_similar("of_a", "of_b", min_percent) & ~F.arrays_overlap("of_a.before", "of_b.before"))
     return met.select("a", "b")
 
 
@@ -281,12 +282,15 @@ def _grouped(rows: DataFrame, width: int, min_percent: int) -> DataFrame:
         more = computed_once(_similar(_with_some(apart, traits, turn, min_percent), sets, min_percent))
         if more.isEmpty():
             break
-        links = links.union(more)
-        components = connected_components(links)
+        components = _joined(components, more)
         apart = computed_once(_shared_buckets(apart.select("set_key", "bucket"), components))
     more = _similar(_still_apart(apart, traits, sets, min_percent), sets, min_percent)
-    components = connected_components(links.union(more))
-    return _labelled(sketches, classes, components)
+    return _labelled(sketches, classes, _joined(components, more))
+
+
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links; one link to its smallest member stands for each set already in one."""
+    return connected_components(components.toDF("a", "b").union(links))
 
 
 def _labelled(sketches: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
