@@ -189,3 +189,12 @@ def test_no_surgeries_give_no_months(spark, tmp_path):
     shutil.move(f"{source}/none", f"{source}/surgeries.parquet")
     for job in (jobs.monthly_case_billing_backfill, jobs.monthly_profitability_backfill, jobs.month_close):
         assert job(spark, source, output=str(tmp_path / job.__name__)).count() == 0
+
+
+def test_margin_report_is_stored_once_and_packed(spark, data_dir, tmp_path):
+    out = tmp_path / "margin"
+    rows = jobs.admission_margin(spark, str(data_dir / "sf0.001"), output=str(out))
+    parts = [p.name for p in out.glob("part-*")]
+    assert parts and all(p.endswith(".csv.gz") for p in parts)
+    stored = spark.read.option("header", True).csv(str(out))
+    assert stored.columns == rows.columns and stored.count() == rows.count() > 0
