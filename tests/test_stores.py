@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from casecost import jobs
@@ -198,3 +199,14 @@ def test_margin_report_is_stored_once_and_packed(spark, data_dir, tmp_path):
     assert parts and all(p.endswith(".csv.gz") for p in parts)
     stored = spark.read.option("header", True).csv(str(out))
     assert stored.columns == rows.columns and stored.count() == rows.count() > 0
+
+
+def test_monthly_files_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    """Spark sorts rows by partition unless tasks may keep more files open than there are partitions."""
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(int(spark.conf.get(setting))), write(self, path)))
+    months, before = [date(2024, m, 1) for m in (1, 2, 3)], spark.conf.get(setting)
+    rows = spark.createDataFrame([(m, i) for i in range(4) for m in months], "month date, i long")
+    sinks.write_months(spark, lambda first, last: rows, months, str(tmp_path))
+    assert seen == [4] and spark.conf.get(setting) == before
+    assert sinks.read_months(spark, str(tmp_path), months).exceptAll(rows).isEmpty()
