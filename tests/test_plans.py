@@ -98,3 +98,10 @@ def test_net_materials_aggregates_before_the_requisition_join(tables, no_size_br
     physical = plan.split("\n\n")[0]
     assert len(re.findall(r"(?<!Broadcast)Exchange", physical)) == 3
     assert physical.index("SortMergeJoin") < physical.rindex("HashAggregate")
+
+
+def test_fault_impact_reads_and_shuffles_charge_lines_once(tables):
+    from casecost.plans.faults import report_fault_impact
+
+    plan = plan_of(report_fault_impact(tables))
+    assert len(_scans(plan, "charges")) == len(_scans(plan, "stock_moves")) == 1
