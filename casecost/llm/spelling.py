@@ -16,7 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecost.sources.workspace import computed_once
@@ -85,8 +85,12 @@ def frequent_grams(words: DataFrame) -> dict[str, int]:
     grams = words.agg(F.sum(F.length("word") + 1).alias("n")).first().n or 0
     limit = max(LONG_LIST, grams // DICTIONARY)
     ring, places = F.concat("word", F.lit("$"), "word"), F.sequence(F.lit(1), F.length("word") + 1)
-    cut = [F.transform(places, lambda p, q=q: F.substring(ring, p, F.lit(q))) for q in range(SHORTEST, LONGEST)]
-    found = words.select(F.explode(F.concat(*cut)).alias("gram")).groupBy("gram").count()
+
+    def cut(length: int) -> Column:
+        return F.transform(places, lambda place: F.substring(ring, place, F.lit(length)))
+
+    cuts = [cut(length) for length in range(SHORTEST, LONGEST)]
+    found = words.select(F.explode(F.concat(*cuts)).alias("gram")).groupBy("gram").count()
     return {r.gram: r["count"] for r in found.filter(F.col("count") > limit).collect()}
 
 

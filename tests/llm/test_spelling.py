@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from casecost.llm.spelling import count_words, listed_grams, near_words, spelling_variants
+from casecost.llm.spelling import count_words, frequent_grams, listed_grams, near_words, spelling_variants
 
 
 def near(a, b):
@@ -46,6 +46,13 @@ def test_variants_match_all_pairs(spark):
     assert {tuple(r) for r in got.collect()} == brute_force(counts)
 
 
+def test_frequent_grams_are_those_that_many_words_hold(spark):
+    words = list(invented_words())
+    held = Counter(f"{w}${w}"[i : i + q] for w in words for i in range(len(w) + 1) for q in range(3, 7))
+    got = frequent_grams(spark.createDataFrame([(w,) for w in words], "word string"))
+    assert got == {g: n for g, n in held.items() if n > 16} and {len(g) for g in got} >= {3, 4}
+
+
 def test_near_words_share_a_listed_gram_however_long_grams_are():
     rng = random.Random(9)
     for _ in range(3000):
