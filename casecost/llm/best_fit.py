@@ -98,11 +98,28 @@ def best_fit(counts: dict[int, int], tokens: int = SEQUENCE_TOKENS) -> list[Plac
     return plan
 
 
+def _narrow(ids: np.ndarray) -> bytes:
+    """Token ids in two bytes each where all of them fit, else in four."""
+    return ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes()
+
+
+def _widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with ``token_ids`` from :func:`_narrow` in four bytes each."""
+    for batch in batches:
+        at = batch.schema.get_field_index("token_ids")
+        pieces = zip(batch.column("length").to_pylist(), batch.column(at).to_pylist(), strict=True)
+        ids = [np.frombuffer(own, "<u2").astype("<u4").tobytes() if len(own) == 2 * length else own for length, own in pieces]
+        yield batch.set_column(at, "token_ids", pa.array(ids, pa.binary()))
+
+
 _PIECES = "piece int, start long, length int, token_ids binary, task int, rank long"
 
 
 def _pieces(docs: DataFrame, tokenizer: str, doc_id: str, text: str, tokens: int, end_id: int) -> DataFrame:
-    """Each text's pieces, with their task and their rank among its pieces of the same length."""
+    """Each text's pieces, with their task and their rank among its pieces of the same length.
+
+    They are stored and shuffled, so their ids take as few bytes as :func:`_narrow` needs.
+    """
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     names = ["doc_id", *(x.split()[0] for x in _PIECES.split(", "))]
     kinds = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int64()]
@@ -114,11 +131,11 @@ def _pieces(docs: DataFrame, tokenizer: str, doc_id: str, text: str, tokens: int
                 ids, bounds = known.encode(part)
                 owners, out = [], []
                 for row in range(len(part)):
-                    own = np.append(ids[bounds[row] : bounds[row + 1]], end_id).astype("<u4")
+                    own = np.append(ids[bounds[row] : bounds[row + 1]], end_id)
                     start, length = 0, len(own) % tokens or tokens
                     for piece in range(-(-len(own) // tokens)):
                         owners.append(part.first + row)
-                        out.append((piece, start, length, own[start : start + length].tobytes(), task, seen[length]))
+                        out.append((piece, start, length, _narrow(own[start : start + length]), task, seen[length]))
                         seen[length] += 1
                         start, length = start + length, tokens
                 columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
@@ -152,10 +169,11 @@ def pack_whole(
     ranked = pieces.join(before, ["length", "task"]).withColumn("rank", F.col("rank") + F.col("before"))
     placed = ranked.join(F.broadcast(places.withColumnRenamed("length", "of")), (F.col("length") == F.col("of")) & within)
     nth = F.col("rank") - F.col("first_rank")
-    return placed.select(
+    placed = placed.select(
         "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "token_ids",
         (F.col("sequence_id") + F.floor(nth / F.col("each"))).alias("sequence_id"), (F.col("place") + nth % F.col("each") * F.col("length")).alias("offset"),
     )
+    return placed.mapInArrow(_widened, placed.schema)
 
 
 def packed_whole_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from casecost.llm.best_fit import TOKENIZER_FILE, SpacedTokenizer, best_fit, pack_whole, packed_whole_documents
+from casecost.llm.best_fit import TOKENIZER_FILE, SpacedTokenizer, _pieces, best_fit, pack_whole, packed_whole_documents
 from casecost.llm.words import texts
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), TOKENIZER_FILE)
@@ -95,3 +95,15 @@ def test_odd_texts(spark):
     got = pack_whole(docs, FILE).selectExpr("*", "crc32(token_ids) as ids_crc32").collect()
     check_pieces(got, {i: t for i, t, _ in rows})
     assert pack_whole(docs.filter("doc_id < 0"), FILE).count() == 0
+
+
+@needs_tokenizer
+def test_stored_ids_take_two_bytes_where_they_fit(spark):
+    """Texts made up for the test; one ends with an id that needs more than two bytes."""
+    docs = spark.createDataFrame([(1, "a few words of text"), (2, None), (3, "word " * 5000)], "doc_id long, text string")
+    for end_id, width in ((0, 2), (70_000, 4)):
+        last = _pieces(docs, FILE, "doc_id", "text", 2048, end_id).groupBy("doc_id").agg({"piece": "max"}).toDF("doc_id", "piece")
+        stored = _pieces(docs, FILE, "doc_id", "text", 2048, end_id).join(last, ["doc_id", "piece"]).collect()
+        assert [len(r.token_ids) for r in stored] == [width * r.length for r in stored]
+        ends = {r.doc_id: r.token_ids[-4:] for r in pack_whole(docs, FILE, end_id=end_id).join(last, ["doc_id", "piece"]).collect()}
+        assert ends == dict.fromkeys((1, 2, 3), end_id.to_bytes(4, "little"))
