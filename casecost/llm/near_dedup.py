@@ -30,6 +30,8 @@ MIN_PERCENT = 75
 COLLECTION, ROWS = 16, 3
 #: 64-bit words of parity bits kept for each set.
 PARITY_WORDS = 16
+#: Buckets with more sets are divided by second keys where that leaves fewer pairs.
+WIDE = 1000
 #: How often, and with how many more sets of a bucket's largest component and of
 #: the rest, sets still apart from it are compared before rare shingles decide.
 TURNS, PICKED = 1, 6
@@ -118,27 +120,31 @@ def _sets(width: int):
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """Each set's buckets, of all tables, that hold other sets too: ``set_key`` and
-    ``buckets``, a list of at most ``COLLECTION ** 2`` with each one's smallest set.
+    """Each set's buckets that hold other sets too: ``set_key`` and ``buckets``, a list with each one's smallest set.
 
-    Two sets share a pair of partial keys only if they share the first, so pairs
-    are formed only for sets whose first key another set has too. Buckets with
-    the same members are kept once.
+    Two sets share a table only if they share a partial key of the first collection,
+    so one bucket for each such key has all tables' pairs, in a sixteenth of the rows.
+    Whether two sets share a second key too is seen when they meet. Only where most
+    don't, which would make a wide bucket costly, is it divided by second keys.
     """
     first = classes.select("set_key", F.posexplode("first").alias("i", "key"))
-    shared = first.groupBy("i", "key").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).filter("low <> high")
-    found = first.join(shared, ["i", "key"]).groupBy("set_key").agg(F.collect_list(F.xxhash64("i", "key")).alias("firsts"))
-    members = (
-        found.join(classes.select("set_key", "second"), "set_key")
-        .select("set_key", "second", F.explode("firsts").alias("one"))
-        .select("set_key", "one", F.posexplode("second").alias("j", "two"))
-        .select(F.xxhash64("one", "j", "two").alias("bucket"), "set_key")
-    )
-    whole = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("set_key").alias("low"), F.bit_xor("set_key").alias("all"), F.bit_xor(F.xxhash64("set_key")).alias("mixed")
-    )
-    once = whole.filter("size > 1").groupBy("size", "low", "all", "mixed").agg(F.min("bucket").alias("bucket"))
-    return members.join(once.select("bucket", "low"), "bucket").groupBy("set_key").agg(F.collect_list(F.struct("bucket", "low")).alias("buckets"))
+    shared = first.groupBy("i", "key").agg(F.min("set_key").alias("low"), F.count("*").alias("size")).filter("size > 1")
+    found = first.join(shared, ["i", "key"]).select("set_key", F.xxhash64("i", "key").alias("bucket"), "low", "size")
+    found = computed_once(found)
+
+    def parts(rows: DataFrame) -> DataFrame:
+        both = rows.select("set_key", "bucket").join(classes.select("set_key", "second"), "set_key")
+        return both.select("set_key", "bucket", F.posexplode("second").alias("j", "two")).select("set_key", "bucket", F.xxhash64("bucket", "j", "two").alias("part"))
+
+    sizes = parts(found.filter(F.col("size") > WIDE)).groupBy("bucket", "part").agg(F.count("*").cast("double").alias("size"))
+    divided = sizes.groupBy("bucket").agg(F.sum(F.col("size") * F.col("size")).alias("pairs"), (F.sum("size") / COLLECTION).alias("all"))
+    divided = computed_once(divided.filter("pairs * 2 < all * all").select("bucket"))
+    rows = found.select("set_key", "bucket", "low")
+    if not divided.isEmpty():
+        members = parts(found.join(divided, "bucket", "left_semi"))
+        lows = members.groupBy("part").agg(F.min("set_key").alias("low"), F.count("*").alias("size")).filter("size > 1")
+        rows = rows.join(divided, "bucket", "left_anti").union(members.join(lows, "part").select("set_key", "part", "low"))
+    return rows.groupBy("set_key").agg(F.collect_list(F.struct("bucket", "low")).alias("buckets"))
 
 
 def _may_be_similar(a: str, b: str, min_percent: int) -> Column:
@@ -191,8 +197,8 @@ def _with_some(apart: DataFrame, traits: DataFrame, turn: int, min_percent: int)
     return pairs.filter(_may_be_similar("of_a", "of_b", min_percent)).select("a", "b")
 
 
-def _still_apart(apart: DataFrame, traits: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs that meet in a bucket, are in different components and may be similar.
+def _still_apart(apart: DataFrame, classes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs that share a table, are in different components and may be similar.
 
     Sets outside a bucket's largest component are compared with the others there.
     Left out are those that can't be similar to any: fewer than ``min_percent`` of
@@ -203,7 +209,7 @@ def _still_apart(apart: DataFrame, traits: DataFrame, sets: DataFrame, min_perce
     held = whole.join(sets, "set_key").select("set_key", "outside", F.explode("shingles").alias("shingle"))
     uses = held.groupBy("shingle").agg(F.count("*").alias("uses")).filter("uses > 1").select("shingle")
     common = held.filter("outside").join(uses, "shingle").groupBy("set_key").agg(F.count("*").alias("common"))
-    traits = traits.select("set_key", F.col("traits.*"))
+    traits = classes.select("set_key", "n_shingles", "parity", "second")
     alone = whole.filter("outside").join(traits, "set_key").join(common, "set_key", "left")
     alone = alone.filter(F.coalesce("common", F.lit(0)) * 100 < F.col("n_shingles") * min_percent).select("set_key")
     rows = whole.join(alone, "set_key", "left_anti").join(traits, "set_key")
@@ -211,11 +217,12 @@ def _still_apart(apart: DataFrame, traits: DataFrame, sets: DataFrame, min_perce
     # names before it: a pair that shares one of them was made there.
     named = F.array_sort(F.transform("buckets", lambda b: F.struct(b.bitwiseAND(0x7FFFFFFF).cast("int").alias("name"), b.alias("bucket"))))
     rows = rows.withColumn("named", named).select("*", F.posexplode("named").alias("place", "at"))
-    rows = rows.select("set_key", "outside", F.struct("component", "n_shingles", "parity", F.slice("named.name", F.lit(1), F.col("place")).alias("before")).alias("of"), "at.bucket")
+    rows = rows.select("set_key", "outside", F.struct("component", "n_shingles", "parity", "second", F.slice("named.name", F.lit(1), F.col("place")).alias("before")).alias("of"), "at.bucket")
     one = rows.filter("outside").select("bucket", F.col("set_key").alias("a"), F.col("of").alias("of_a"))
     two = rows.select("bucket", F.col("set_key").alias("b"), F.col("of").alias("of_b"), F.col("outside").alias("out_b"))
     met = one.join(two, "bucket").filter("of_a.component <> of_b.component and (a < b or not out_b)")
-    met = met.filter(_may_be_similar("of_a", "of_b", min_percent) & ~F.arrays_overlap("of_a.before", "of_b.before"))
+    tables = F.arrays_overlap("of_a.second", "of_b.second") & ~F.arrays_overlap("of_a.before", "of_b.before")
+    met = met.filter(_may_be_similar("of_a", "of_b", min_percent) & tables)
     return met.select("a", "b")
 
 
@@ -284,7 +291,7 @@ def _grouped(rows: DataFrame, width: int, min_percent: int) -> DataFrame:
             break
         components = _joined(components, more)
         apart = computed_once(_shared_buckets(apart.select("set_key", "bucket"), components))
-    more = _similar(_still_apart(apart, traits, sets, min_percent), sets, min_percent)
+    more = _similar(_still_apart(apart, classes, sets, min_percent), sets, min_percent)
     return _labelled(sketches, classes, _joined(components, more))
 
 

@@ -89,6 +89,21 @@ def test_large_group_needs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 20 * len(docs)
 
 
+def buckets(spark, texts):
+    rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "id long, text_key long, text string")
+    found = near_dedup._buckets(rows.mapInArrow(near_dedup._sketch(5), f"id long, {near_dedup._SKETCH}"))
+    return [[b.bucket for b in r.buckets] for r in found.collect()]
+
+
+def test_near_copies_meet_in_few_buckets(spark):
+    """Copies of one text made up for the test: most tables hold each of them, and few buckets stand for all."""
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(f"x{rng.randrange(5000)}" if rng.random() < 0.03 else w for w in base) for _ in range(300)]
+    found = buckets(spark, texts)
+    assert len(found) > 250 and max(map(len, found)) <= near_dedup.COLLECTION
+
+
 def test_missing_and_repeated_ids(spark):
     text = "the same seven words in every row"
     rows = [(None, text, 1), (5, text, 2), (5, text, 2), (3, text, 3), (None, "quite another text", 4), (None, None, 5)]
