@@ -147,14 +147,16 @@ def near_words(words: DataFrame) -> DataFrame:
             kinds = (pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.string())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["word", "bits", "letters", "place", "gram"])
 
-    lists = computed_once(words.select("word").repartition(tasks, "word").mapInArrow(listed, "word string, bits long, letters int, place int, gram string"))
+    # Lists are made twice rather than stored: they take far more room than the words they come from.
+    lists = words.select("word").repartition(tasks, "word").mapInArrow(listed, "word string, bits long, letters int, place int, gram string")
     # A gram behind an inserted letter begins one place later in the longer word.
     moves = [(0, 0), (1, 0), (1, 1)]
     sought = F.explode(F.array(*[F.struct((F.col("letters") + n).alias("letters"), (F.col("place") + p).alias("place")) for n, p in moves]))
     asked = lists.select(F.col("word").alias("a"), F.col("bits").alias("of_a"), F.col("letters").alias("own"), "gram", sought.alias("at"))
-    key = ["gram", "letters", "place"]
-    asked = asked.select("a", "of_a", "own", "gram", "at.*").repartition(tasks, *key)
-    met = asked.join(lists.withColumnRenamed("word", "b").repartition(tasks, *key), key)
+    # One number stands for gram, letters and place; what meets by chance is told apart by the comparison.
+    asked = asked.select("a", "of_a", "own", F.xxhash64("gram", "at.letters", "at.place").alias("key"))
+    listed_under = lists.select(F.col("word").alias("b"), "bits", "letters", F.xxhash64("gram", "letters", "place").alias("key"))
+    met = asked.repartition(tasks, "key").join(listed_under.repartition(tasks, "key"), "key")
     return met.filter("bit_count(of_a ^ bits) <= 2 and (own < letters or a < b) and levenshtein(a, b, 1) = 1").select("a", "b").distinct()
 
 

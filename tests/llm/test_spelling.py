@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+from casecost.llm import spelling
 from casecost.llm.spelling import count_words, frequent_grams, listed_grams, near_words, spelling_variants
 
 
@@ -46,6 +47,16 @@ def test_variants_match_all_pairs(spark):
     assert {tuple(r) for r in got.collect()} == brute_force(counts)
 
 
+def test_lists_of_grams_are_not_stored(spark, monkeypatch):
+    """They take many times the room of the words."""
+    stored = []
+    monkeypatch.setattr(spelling, "computed_once", lambda df: stored.append(df.columns) or df)
+    words = ["corridor", "coridor", "surgery", "surgeryy", "anesthesia"]
+    got = near_words(spark.createDataFrame([(w,) for w in words], "word string"))
+    assert {frozenset(r) for r in got.collect()} == {frozenset(words[:2]), frozenset(words[2:4])}
+    assert not stored
+
+
 def test_frequent_grams_are_those_that_many_words_hold(spark):
     words = list(invented_words())
     held = Counter(f"{w}${w}"[i : i + q] for w in words for i in range(len(w) + 1) for q in range(3, 7))
