@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 from casecost.llm import near_dedup
 from casecost.llm.components import connected_components
@@ -90,9 +91,11 @@ def test_large_group_needs_few_comparisons(spark, monkeypatch):
 
 
 def buckets(spark, texts):
+    """Each text's buckets, by its place."""
     rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "id long, text_key long, text string")
-    found = near_dedup._buckets(rows.mapInArrow(near_dedup._sketch(5), f"id long, {near_dedup._SKETCH}"))
-    return [[b.bucket for b in r.buckets] for r in found.collect()]
+    sketches = rows.mapInArrow(near_dedup._sketch(5), f"id long, {near_dedup._SKETCH}")
+    found = near_dedup._buckets(sketches).join(sketches.select("id", "set_key"), "set_key").collect()
+    return {r.id: {b.bucket for b in r.buckets} for r in found}
 
 
 def test_near_copies_meet_in_few_buckets(spark):
@@ -101,7 +104,23 @@ def test_near_copies_meet_in_few_buckets(spark):
     base = [f"w{i}" for i in range(150)]
     texts = [" ".join(f"x{rng.randrange(5000)}" if rng.random() < 0.03 else w for w in base) for _ in range(300)]
     found = buckets(spark, texts)
-    assert len(found) > 250 and max(map(len, found)) <= near_dedup.COLLECTION
+    assert len(found) > 250 and max(map(len, found.values())) <= near_dedup.COLLECTION
+
+
+def test_wide_buckets_of_different_texts_are_divided(spark, monkeypatch):
+    """Texts made up for the test: all begin with the same notice, and some have a near copy."""
+    rng = random.Random(8)
+    texts = [" ".join([*(f"n{i}" for i in range(20)), *(f"w{rng.randrange(9000)}" for _ in range(28))]) for _ in range(1500)]
+    texts += [f"{t} more" for t in texts[:40]]
+
+    def comparisons(found):
+        return sum(n * n for n in Counter(b for some in found.values() for b in some).values())
+
+    whole = buckets(spark, texts)
+    monkeypatch.setattr(near_dedup, "WIDE", 30)
+    divided = buckets(spark, texts)
+    assert comparisons(divided) < comparisons(whole)
+    assert all(divided[i] & divided[1500 + i] for i in range(40))
 
 
 def test_missing_and_repeated_ids(spark):
